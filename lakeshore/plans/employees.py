@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import latest_by_key
+from lakeshore.sources.checked import accepted, load_checked, read_lines_after_header
 from lakeshore.sources.keyed import upsert, write_keyed
 from lakeshore.tables import read_table
 
@@ -134,6 +135,28 @@ def department_slice(spark: SparkSession, data_dir: str, department: str = "Engi
             .select("department", "lastname", "years_with_company", "employee_id"))
 
 
+# Columns of a bulk-loaded employee line, in file order.
+LOAD_SCHEMA = ("employee_id bigint, department string, lastname string, years_with_company int, "
+               "hiredate date, jobtitle string, salary decimal(38,0), managerid bigint")
+
+
+def checked_load(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Bulk-load delimited employee lines (first line of each file is the header).
+
+    Returns the accepted rows; see ``checked_load_parts`` for the rejects and
+    the counts.
+    """
+    return accepted(checked_load_parts(spark, path, sep))
+
+
+def checked_load_parts(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Every line parsed, with ``reason`` set on the rejected ones."""
+    from pyspark.sql import types as T
+
+    schema = T._parse_datatype_string(LOAD_SCHEMA)
+    return load_checked(read_lines_after_header(spark, path), schema, sep, required=["employee_id"])
+
+
 _CURRENT_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY written_at DESC NULLS LAST,

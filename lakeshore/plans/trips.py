@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.relational import count_by, summarize_by
-from lakeshore.sources.files import write_parquet
+from lakeshore.operators.relational import count_by, secondary_sort, summarize_by
+from lakeshore.sources.files import read_csv_typed, write_parquet
 from lakeshore.tables import read_table
 
 # Month, day and year of an ``M/D/YYYY H:MM`` date.
@@ -62,6 +62,35 @@ def total_sort(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     return df
 
 
+# Declared schema of trip CSV files, applied by position.
+TRIP_CSV_SCHEMA = ("trip_id bigint, duration int, start_date string, start_station string, start_terminal bigint, "
+                   "end_date string, end_station string, end_terminal bigint, bike_no int, "
+                   "subscriber_type string, zip_code int")
+
+
+def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Trip CSV files (header line, RFC 4180 quoting) read with the declared schema.
+
+    Empty cells and cells that do not parse as their column's type are NULL;
+    the rest of such a row is kept.
+    """
+    return read_csv_typed(spark, path, TRIP_CSV_SCHEMA, header=True)
+
+
+def monthly_sorted(readings: DataFrame, year: str = "year", month: str = "month", value: str = "value",
+                   out: str | None = None) -> DataFrame:
+    """Secondary sort: per ``YYYY-MM`` key, every value ascending; keys ascending.
+
+    With ``out``, writes ``key<TAB>v1,v2,...`` text lines.
+    """
+    key = F.format_string("%04d-%02d", F.col(year).cast("int"), F.col(month).cast("int"))
+    df = secondary_sort(readings, key, value, "year_month", "durations")
+    if out:
+        df.select(F.concat_ws("\t", "year_month", F.array_join(F.transform("durations", lambda x: x.cast("string")), ",")).alias("value")) \
+            .write.mode("overwrite").text(out)
+    return df
+
+
 TRIPS_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM trips"
 
 DURATION_SUMMARY_SQL = """

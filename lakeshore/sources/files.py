@@ -107,7 +107,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
-        .options(header=header, escape='"', quoteAll=False, emptyValue='""')
+        .options(header=header, escape='"', quoteAll=False, emptyValue='""',
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path))
 
 
