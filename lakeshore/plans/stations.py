@@ -172,3 +172,67 @@ c AS (SELECT v, COUNT(*) AS n FROM (SELECT p AS v FROM t UNION ALL SELECT q FROM
 SELECT s.id, COALESCE(c.n, 0) AS count FROM (SELECT DISTINCT station_id AS id FROM stations) s
 LEFT JOIN c ON s.id = c.v
 """
+
+
+def _pagerank_sql(reset: float = 0.15, iterations: int = 3) -> str:
+    steps = []
+    for i in range(1, iterations + 1):
+        steps.append(f"""r{i} AS (SELECT v.id, {reset} + {1 - reset} * COALESCE(x.s, 0) AS r FROM v LEFT JOIN
+      (SELECT p.dst, SUM(p.p * r{i - 1}.r) AS s FROM p JOIN r{i - 1} ON p.src = r{i - 1}.id GROUP BY p.dst) x
+      ON v.id = x.dst)""")
+    return f"""
+WITH v AS (SELECT DISTINCT station_id AS id FROM stations),
+e AS (SELECT src, dst, COUNT(*) AS w FROM {_VALID} GROUP BY src, dst),
+o AS (SELECT src, SUM(w) AS n FROM e GROUP BY src),
+p AS (SELECT e.src, e.dst, e.w / o.n AS p FROM e JOIN o ON e.src = o.src),
+r0 AS (SELECT id, 1.0 AS r FROM v),
+{", ".join(steps)}
+SELECT id, r * (SELECT COUNT(*) FROM v) / (SELECT SUM(r) FROM r{iterations}) AS pagerank FROM r{iterations}
+"""
+
+
+def _label_propagation_sql(rounds: int = 5) -> str:
+    steps = []
+    for i in range(1, rounds + 1):
+        steps.append(f"""l{i} AS (SELECT l.id, COALESCE(b.label, l.label) AS label FROM l{i - 1} l LEFT JOIN (
+      SELECT v2, label FROM (SELECT v2, label, row_number() OVER (PARTITION BY v2 ORDER BY n DESC, label) AS rn
+        FROM (SELECT s.v2, x.label, SUM(s.w) AS n FROM s JOIN l{i - 1} x ON s.u = x.id GROUP BY s.v2, x.label))
+      WHERE rn = 1) b ON l.id = b.v2)""")
+    return f"""
+WITH v AS (SELECT DISTINCT station_id AS id FROM stations),
+e AS (SELECT src, dst, COUNT(*) AS w FROM {_VALID} GROUP BY src, dst),
+s AS (SELECT src AS u, dst AS v2, w FROM e UNION ALL SELECT dst, src, w FROM e),
+l0 AS (SELECT id, id AS label FROM v),
+{", ".join(steps)}
+SELECT id, label FROM l{rounds}
+"""
+
+
+PAGERANK_SQL = _pagerank_sql()
+LABEL_PROPAGATION_SQL = _label_propagation_sql()
+
+SHORTEST_PATHS_SQL = f"""
+WITH RECURSIVE v AS (SELECT DISTINCT station_id AS id FROM stations),
+pairs AS (SELECT DISTINCT src, dst FROM {_VALID}),
+d(x, landmark, dist) AS (
+  SELECT id, id, 0 FROM v WHERE id IN (50, 76)
+  UNION
+  SELECT pairs.src, d.landmark, d.dist + 1 FROM d JOIN pairs ON pairs.dst = d.x
+  WHERE d.dist < (SELECT COUNT(*) FROM v)),
+best AS (SELECT x, landmark, MIN(dist) AS dist FROM d GROUP BY x, landmark)
+SELECT v.id, COALESCE(map_from_entries(list(struct_pack(k := best.landmark, v := CAST(best.dist AS INTEGER)))
+         FILTER (WHERE best.landmark IS NOT NULL)), MAP {{}}) AS distances
+FROM v LEFT JOIN best ON v.id = best.x GROUP BY v.id
+"""
+
+BFS_PATHS_SQL = f"""
+WITH e AS (SELECT trip_id, src, dst FROM {_VALID} WHERE src <> dst),
+p1 AS (SELECT [a.src, a.dst] AS vertices, [a.trip_id] AS trip_ids FROM e a WHERE a.src = 50 AND a.dst = 76),
+p2 AS (SELECT [a.src, a.dst, b.dst] AS vertices, [a.trip_id, b.trip_id] AS trip_ids
+       FROM e a JOIN e b ON a.dst = b.src WHERE a.src = 50 AND b.dst = 76),
+p3 AS (SELECT [a.src, a.dst, b.dst, c.dst] AS vertices, [a.trip_id, b.trip_id, c.trip_id] AS trip_ids
+       FROM e a JOIN e b ON a.dst = b.src JOIN e c ON b.dst = c.src WHERE a.src = 50 AND c.dst = 76)
+SELECT * FROM p1
+UNION ALL SELECT * FROM p2 WHERE NOT EXISTS (SELECT 1 FROM p1)
+UNION ALL SELECT * FROM p3 WHERE NOT EXISTS (SELECT 1 FROM p1) AND NOT EXISTS (SELECT 1 FROM p2)
+"""
