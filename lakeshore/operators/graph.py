@@ -311,17 +311,22 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = _freeze(ids.select("id", F.col("id").alias("component")))
     for _ in range(max_rounds):
         low = (und.join(labels, und.b == labels.id).groupBy("a").agg(F.min("component").alias("m")))
-        new = labels.join(low, labels.id == low.a, "left").select(
-            "id", F.least(F.col("component"), F.coalesce("m", F.col("component"))).alias("component"))
-        new = _freeze(new)
-        moved = new.join(labels.withColumnRenamed("component", "old"), "id").filter(
-            F.col("component") != F.col("old"))
-        labels = new
-        if moved.isEmpty():
+        new = _freeze(labels.join(low, labels.id == low.a, "left").select(
+            "id", F.least(F.col("component"), F.coalesce("m", F.col("component"))).alias("component"),
+            F.coalesce(F.col("m") < F.col("component"), F.lit(False)).alias("_moved")))
+        labels = new.select("id", "component")
+        if new.filter("_moved").isEmpty():
             return labels
     raise RuntimeError("components did not settle within max_rounds")
 
 
+def component_sizes(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """``(id, component, component_size)`` for every vertex."""
+    comps = connected_components(vertices, edges, max_rounds)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comps.join(sizes, "component").select("id", "component", "component_size")
+
+
 def spanning_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """A breadth-first spanning tree per component, rooted at its smallest id.
 

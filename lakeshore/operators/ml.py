@@ -50,10 +50,20 @@ def seeded_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> tup
     """
     checkpoint_root(df.sparkSession)
     drawn = df.withColumn("_u", F.rand(seed)).checkpoint(eager=True)
-    cut = drawn.approxQuantile("_u", [train_share], 1e-6)[0]
+    cut = drawn.approxQuantile("_u", [train_share], 1e-4)[0]
     return (drawn.filter(F.col("_u") <= cut).drop("_u"), drawn.filter(F.col("_u") > cut).drop("_u"))
 
 
+def keyed_split(df: DataFrame, key: str | list[str], train_share: float = 0.7,
+                seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Split by a hash of key columns: a row's side depends only on its key and
+    the seed, never on partitioning or row order, so reruns agree exactly."""
+    keys = [key] if isinstance(key, str) else list(key)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(1_000_000))
+    cut = int(round(train_share * 1_000_000))
+    return df.filter(bucket < cut), df.filter(bucket >= cut)
+
+
 def classifier(kind: str, seed: int = 42, trees: int = 1, depth: int = 5):
     """``naive_bayes`` (multinomial), ``decision_tree`` (Gini) or ``random_forest``."""
     if kind == "naive_bayes":

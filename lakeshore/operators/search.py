@@ -76,20 +76,31 @@ def term(p: DataFrame, field: str, word: str) -> DataFrame:
     return p.filter((F.col("field") == field) & (F.col("term") == toks[0])).select("doc_id", "tf", "field_len")
 
 
+def _positions_by_term(p: DataFrame, field: str, words: Sequence[str]) -> DataFrame:
+    """Per document, a map from each of ``words`` it holds in ``field`` to its positions.
+
+    One filtered pass over the postings and one grouping per document.
+    """
+    hits = p.filter((F.col("field") == field) & F.col("term").isin(*sorted(set(words))))
+    return hits.groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("pos"))
+
+
 def phrase(p: DataFrame, field: str, text: str) -> DataFrame:
     """Documents holding the phrase's tokens at consecutive positions: ``(doc_id)``."""
     words = query_tokens(text)
     if not words:
         return p.filter(F.lit(False)).select("doc_id")
-    starts = None
-    for i, w in enumerate(words):
-        hits = p.filter((F.col("field") == field) & (F.col("term") == w)).select(
-            "doc_id", F.transform("positions", lambda x: x - F.lit(i)).alias(f"s{i}"))
-        starts = hits if starts is None else starts.join(hits, "doc_id")
-    common = F.col("s0")
-    for i in range(1, len(words)):
-        common = F.array_intersect(common, F.col(f"s{i}"))
-    return starts.filter(F.size(common) > 0).select("doc_id")
+    per_doc = _positions_by_term(p, field, words)
+    first = F.coalesce(F.col("pos")[words[0]], F.array().cast("array<int>"))
+
+    def continues(start: Column) -> Column:
+        ok = F.lit(True)
+        for i, w in enumerate(words[1:], start=1):
+            ok = ok & F.coalesce(F.array_contains(F.col("pos")[w], start + F.lit(i)), F.lit(False))
+        return ok
+
+    return per_doc.filter(F.exists(first, continues)).select("doc_id")
 
 
 def near(p: DataFrame, field: str, first: str, second: str, slop: int = 2) -> DataFrame:
@@ -97,10 +108,11 @@ def near(p: DataFrame, field: str, first: str, second: str, slop: int = 2) -> Da
     a, b = query_tokens(first), query_tokens(second)
     if len(a) != 1 or len(b) != 1:
         return p.filter(F.lit(False)).select("doc_id")
-    pa = p.filter((F.col("field") == field) & (F.col("term") == a[0])).select("doc_id", F.col("positions").alias("pa"))
-    pb = p.filter((F.col("field") == field) & (F.col("term") == b[0])).select("doc_id", F.col("positions").alias("pb"))
-    close = F.exists("pa", lambda x: F.exists("pb", lambda y: (x != y) & (F.abs(y - x - 1) <= slop)))
-    return pa.join(pb, "doc_id").filter(close).select("doc_id")
+    per_doc = _positions_by_term(p, field, [a[0], b[0]])
+    pa = F.coalesce(F.col("pos")[a[0]], F.array().cast("array<int>"))
+    pb = F.coalesce(F.col("pos")[b[0]], F.array().cast("array<int>"))
+    close = F.exists(pa, lambda x: F.exists(pb, lambda y: (x != y) & (F.abs(y - x - 1) <= slop)))
+    return per_doc.filter(close).select("doc_id")
 
 
 def fuzzy_edits(word: str, similarity: float) -> int:
@@ -155,6 +167,24 @@ def value_range(docs: DataFrame, id_col: str, value: Column, lo: float | None =
 Clause = tuple[str, str]
 
 
+def clause_hits(p: DataFrame, clauses: Sequence[tuple]) -> DataFrame:
+    """Postings rows matching any of the clauses, tagged with the clause.
+
+    ``clauses`` holds ``(index, group, field, word, boost)`` tuples. The
+    clause table is a literal whose size is bounded by the query, so it is
+    broadcast, and the postings are read once whatever the clause count.
+    Output: ``(doc_id, idx, grp, boost, tf, field_len)``, a row per clause a
+    document matches (a repeated clause matches twice).
+    """
+    spark = p.sparkSession
+    rows = []
+    for idx, grp, field, word, boost in clauses:
+        toks = query_tokens(word)
+        rows.append((idx, grp, field, toks[0] if len(toks) == 1 else None, float(boost)))
+    table = spark.createDataFrame(rows, "idx int, grp int, field string, term string, boost double")
+    return p.join(F.broadcast(table), ["field", "term"]).select("doc_id", "idx", "grp", "boost", "tf", "field_len")
+
+
 def boolean(p: DataFrame, clauses: Sequence[Clause | Sequence[Clause]], mode: str = "all") -> DataFrame:
     """Documents satisfying an all-of (or any-of) expression of term clauses.
 
@@ -166,14 +196,12 @@ def boolean(p: DataFrame, clauses: Sequence[Clause | Sequence[Clause]], mode: st
     for g, member in enumerate(clauses):
         group = [member] if isinstance(member, tuple) else list(member)
         for field, word in group:
-            leaves.append(term(p, field, word).select("doc_id", F.lit(g).alias("_g")))
+            leaves.append((len(leaves), g, field, word, 1.0))
     if not leaves:
         raise ValueError("no clauses")
-    hits = leaves[0]
-    for h in leaves[1:]:
-        hits = hits.union(h)
+    hits = clause_hits(p, leaves)
     per_doc = hits.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("matched"),
-                                         F.count_distinct("_g").alias("_groups"))
+                                         F.count_distinct("grp").alias("_groups"))
     need = len(clauses) if mode == "all" else 1
     return per_doc.filter(F.col("_groups") >= need).select("doc_id", "matched")
 
@@ -182,6 +210,21 @@ def _n_docs(docs: DataFrame) -> Column:
     return docs.select(F.count(F.lit(1)).cast("double")).scalar()
 
 
+def boosted(p: DataFrame, docs: DataFrame, clauses: Sequence[tuple[str, str, float]]) -> DataFrame:
+    """Relevance over weighted term clauses; scores add. Ordered by score, then id.
+
+    Document frequencies come from the same single pass over the postings.
+    """
+    hits = clause_hits(p, [(i, i, f, w, b) for i, (f, w, b) in enumerate(clauses)])
+    dfs = hits.groupBy("idx").agg(F.count(F.lit(1)).cast("double").alias("df"))
+    idf = F.lit(1.0) + F.log(_n_docs(docs) / (F.col("df") + F.lit(1.0)))
+    score = F.col("boost") * F.sqrt(F.col("tf").cast("double")) * idf * idf / F.sqrt(
+        F.col("field_len").cast("double"))
+    scored = hits.join(dfs, "idx").select("doc_id", score.alias("score"))
+    return (scored.groupBy("doc_id").agg(F.sum("score").alias("score"))
+            .orderBy(F.desc("score"), F.asc("doc_id")))
+
+
 def scored_term(p: DataFrame, docs: DataFrame, field: str, word: str, boost: float = 1.0) -> DataFrame:
     """``(doc_id, score)`` of one clause under TF-IDF."""
     hits = term(p, field, word)
@@ -192,16 +235,6 @@ def scored_term(p: DataFrame, docs: DataFrame, field: str, word: str, boost: flo
     return hits.select("doc_id", score.alias("score"))
 
 
-def boosted(p: DataFrame, docs: DataFrame, clauses: Sequence[tuple[str, str, float]]) -> DataFrame:
-    """Relevance over weighted term clauses; scores add. Ordered by score, then id."""
-    parts = [scored_term(p, docs, f, w, b) for f, w, b in clauses]
-    hits = parts[0]
-    for h in parts[1:]:
-        hits = hits.union(h)
-    return (hits.groupBy("doc_id").agg(F.sum("score").alias("score"))
-            .orderBy(F.desc("score"), F.asc("doc_id")))
-
-
 def page(hits: DataFrame, start: int = 0, rows: int = 10) -> DataFrame:
     """One ranked page of ``(doc_id, score)`` hits plus ``num_found`` on every row."""
     total = hits.select(F.count(F.lit(1))).scalar()

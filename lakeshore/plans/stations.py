@@ -134,6 +134,13 @@ def bfs_paths(spark: SparkSession, data_dir: str, source: int = 50, target: int
     return df
 
 
+def components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of stations (trip direction ignored): each station's
+    group, named by its smallest id, and the group's size."""
+    v, e = _graph(spark, data_dir)
+    return graph.component_sizes(v, e)
+
+
 def spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A breadth-first spanning tree over each connected group of stations."""
     v, e = _graph(spark, data_dir)
@@ -236,3 +243,11 @@ SELECT * FROM p1
 UNION ALL SELECT * FROM p2 WHERE NOT EXISTS (SELECT 1 FROM p1)
 UNION ALL SELECT * FROM p3 WHERE NOT EXISTS (SELECT 1 FROM p1) AND NOT EXISTS (SELECT 1 FROM p2)
 """
+
+COMPONENTS_SQL = f"""
+WITH RECURSIVE v AS (SELECT DISTINCT station_id AS id FROM stations),
+u AS (SELECT src AS a, dst AS b FROM {_VALID} WHERE src <> dst UNION SELECT dst, src FROM {_VALID} WHERE src <> dst),
+r(x, y) AS (SELECT id, id FROM v UNION SELECT r.x, u.b FROM r JOIN u ON u.a = r.y),
+c AS (SELECT x AS id, MIN(y) AS component FROM r GROUP BY x)
+SELECT id, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM c
+"""

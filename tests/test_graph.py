@@ -159,3 +159,25 @@ def test_spanning_forest_laws(spark):
         else:
             assert r.parent in adj[x] and rows[r.parent].depth == r.depth - 1
     assert {x: rows[x].depth for x in vs}[10] == 2
+
+
+def test_component_sizes_match_union_find(spark):
+    vs, es = random_multigraph(21, n=14, m=9)
+    parent = {x: x for x in vs}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in es:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = defaultdict(list)
+    for x in vs:
+        groups[find(x)].append(x)
+    want = {x: (min(g), len(g)) for g in groups.values() for x in g}
+    v, e = make(spark, vs, es)
+    got = {r.id: (r.component, r.component_size) for r in graph.component_sizes(v, e).collect()}
+    assert got == want

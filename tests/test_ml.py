@@ -60,3 +60,12 @@ def test_classifiers_beat_majority_on_separable_data(spark):
         pred = ml.positive_probability(ml.classifier(kind).fit(train).transform(test))
         assert ml.class_metrics(pred)["accuracy"] >= 0.9
         assert ml.auc(pred) >= 0.9
+
+
+def test_keyed_split_depends_only_on_the_key(spark):
+    df = spark.range(2000).withColumn("k", F.col("id") % 500)
+    a_train, a_test = ml.keyed_split(df.repartition(3), "k", 0.7, seed=9)
+    b_train, b_test = ml.keyed_split(df.repartition(11).orderBy(F.rand()), "k", 0.7, seed=9)
+    assert sorted(r.id for r in a_train.collect()) == sorted(r.id for r in b_train.collect())
+    assert a_train.join(a_test, "k").count() == 0
+    assert 0.6 < a_train.count() / 2000 < 0.8

@@ -59,6 +59,8 @@ CASES = [
     (stations.pagerank, stations.PAGERANK_SQL),
     (stations.label_propagation, stations.LABEL_PROPAGATION_SQL),
     (stations.bfs_paths, stations.BFS_PATHS_SQL),
+    (stations.components, stations.COMPONENTS_SQL),
+    (films.genre_facets, films.GENRE_FACETS_SQL),
     (films.film_postings, films.POSTINGS_SQL),
     (films.term_search, films.TERM_SEARCH_SQL),
     (films.phrase_search, films.PHRASE_SEARCH_SQL),
