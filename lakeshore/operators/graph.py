@@ -26,6 +26,13 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out
+
+
 # ---------------------------------------------------------------- building
 
 
@@ -184,18 +191,21 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[in
     marks = spark.createDataFrame([(int(x),) for x in landmarks], "landmark bigint")
     level = ids.join(marks, ids.id == marks.landmark).select(
         F.col("id").alias("v"), "landmark", F.lit(0).alias("d"))
-    dist = _freeze(level)
-    frontier = dist
+    levels = [_freeze(level)]
     for step in range(1, max_rounds + 1):
+        # Every level is a checkpoint, so the union of the levels found so far
+        # has a short lineage and is never rewritten.
+        seen = _union(levels).select("v", "landmark")
+        frontier = levels[-1]
         nxt = (frontier.join(pairs, frontier.v == pairs.dst).select(F.col("src").alias("v"), "landmark")
-               .distinct().join(dist, ["v", "landmark"], "left_anti").withColumn("d", F.lit(step)))
+               .distinct().join(seen, ["v", "landmark"], "left_anti").withColumn("d", F.lit(step)))
         nxt = _freeze(nxt)
         if nxt.isEmpty():
             break
-        dist = _freeze(dist.union(nxt))
-        frontier = nxt
+        levels.append(nxt)
     else:
         raise RuntimeError("shortest paths did not settle within max_rounds")
+    dist = _union(levels)
     entries = F.collect_list(F.when(F.col("landmark").isNotNull(),
                                     F.struct(F.col("landmark").cast("bigint"), F.col("d").cast("int"))))
     per = ids.join(dist, ids.id == dist.v, "left").groupBy("id").agg(entries.alias("_e"))
@@ -263,16 +273,14 @@ def bfs_paths(vertices: DataFrame, edges: DataFrame, source: int, target: int, m
     pairs = _freeze(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     start = ids.filter(F.col("id") == F.lit(source)).select(F.col("id").alias("v"))
     levels = [_freeze(start)]
-    seen = levels[0]
     length = None
     for step in range(1, max_length + 1):
         nxt = (levels[-1].join(pairs, levels[-1].v == pairs.src).select(F.col("dst").alias("v")).distinct()
-               .join(seen, "v", "left_anti"))
+               .join(_union(levels), "v", "left_anti"))
         nxt = _freeze(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt)
-        seen = _freeze(seen.union(nxt))
         if not nxt.filter(F.col("v") == F.lit(target)).isEmpty():
             length = step
             break
@@ -338,19 +346,18 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
     und = _freeze(undirected_pairs(edges))
     level = comps.filter(F.col("id") == F.col("component")).select(
         "id", F.lit(None).cast("bigint").alias("parent"), F.lit(0).alias("depth"))
-    seen = _freeze(level)
-    frontier = seen
+    levels = [_freeze(level)]
     for depth in range(1, max_rounds + 1):
-        nxt = (frontier.select(F.col("id").alias("a")).join(und, "a")
+        nxt = (levels[-1].select(F.col("id").alias("a")).join(und, "a")
                .select(F.col("b").alias("id"), F.col("a").alias("p"))
-               .join(seen, "id", "left_anti")
+               .join(_union(levels).select("id"), "id", "left_anti")
                .groupBy("id").agg(F.min("p").alias("parent"))
                .withColumn("depth", F.lit(depth)))
         nxt = _freeze(nxt)
         if nxt.isEmpty():
             break
-        seen = _freeze(seen.union(nxt))
-        frontier = nxt
+        levels.append(nxt)
+    seen = _union(levels)
     return comps.join(seen, "id").select(
         "id", F.col("component").cast("bigint"), F.col("depth").cast("int"), F.col("parent").cast("bigint"))
 
