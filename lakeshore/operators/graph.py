@@ -309,23 +309,56 @@ def bfs_paths(vertices: DataFrame, edges: DataFrame, source: int, target: int, m
         F.array(*[F.col(f"e{i}").cast("bigint") for i in range(length)]).alias("edge_ids"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.filter(F.col("a") != F.col("b")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a vertex to the vertex's smallest neighbour."""
+    low = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return _symmetric(e.join(low, "a").filter(F.col("b") > F.col("a"))
+                      .select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    smaller = e.filter(F.col("b") < F.col("a"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    linked = smaller.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = low.select("a", F.col("m").alias("b"))
+    return _symmetric(linked.union(own))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
     """``(id, component)``: the smallest id of each undirected component.
 
-    Minimum-label propagation, one hop per round, until no label changes.
+    Alternating large-star and small-star rounds turn every component into a
+    star around its smallest vertex; the number of rounds grows with the
+    logarithm of the component size, not with its diameter. Each round is a
+    few aggregations and joins over the edge list and ends in a checkpoint.
     """
     ids = vertices.select("id").distinct()
-    und = _freeze(undirected_pairs(edges))
-    labels = _freeze(ids.select("id", F.col("id").alias("component")))
+    e = _freeze(_symmetric(undirected_pairs(edges).select("a", "b")))
     for _ in range(max_rounds):
-        low = (und.join(labels, und.b == labels.id).groupBy("a").agg(F.min("component").alias("m")))
-        new = _freeze(labels.join(low, labels.id == low.a, "left").select(
-            "id", F.least(F.col("component"), F.coalesce("m", F.col("component"))).alias("component"),
-            F.coalesce(F.col("m") < F.col("component"), F.lit(False)).alias("_moved")))
-        labels = new.select("id", "component")
-        if new.filter("_moved").isEmpty():
-            return labels
-    raise RuntimeError("components did not settle within max_rounds")
+        e = _freeze(_small_star(_freeze(_large_star(e))))
+        # A star: every edge joins a vertex without smaller neighbours to a
+        # vertex whose only neighbour it is.
+        deg = e.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("b").alias("lo"))
+        roots = deg.filter(F.col("lo") > F.col("a")).select(F.col("a").alias("r"))
+        leaves = deg.filter((F.col("n") == 1) & (F.col("lo") < F.col("a"))).select(
+            F.col("a").alias("l"), F.col("lo").alias("r"))
+        bad = (e.filter(F.col("a") < F.col("b"))
+               .join(roots, F.col("a") == F.col("r"), "left_anti")
+               .union(e.filter(F.col("a") < F.col("b")).join(
+                   leaves, (F.col("b") == F.col("l")) & (F.col("a") == F.col("r")), "left_anti")))
+        if bad.isEmpty():
+            break
+    else:
+        raise RuntimeError("components did not settle within max_rounds")
+    parent = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
+    return (ids.join(parent, ids.id == parent.a, "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def component_sizes(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -181,3 +181,13 @@ def test_component_sizes_match_union_find(spark):
     v, e = make(spark, vs, es)
     got = {r.id: (r.component, r.component_size) for r in graph.component_sizes(v, e).collect()}
     assert got == want
+
+
+def test_components_on_a_long_chain_and_a_shuffled_path(spark):
+    n = 300
+    order = list(range(n))
+    random.Random(4).shuffle(order)
+    chain = [(order[i], order[i + 1]) for i in range(n - 1)]
+    v, e = make(spark, list(range(n)) + [1000, 1001], chain + [(1001, 1000)])
+    got = {r.id: r.component for r in graph.connected_components(v, e).collect()}
+    assert got == {**{x: 0 for x in range(n)}, 1000: 1000, 1001: 1000}
