@@ -341,7 +341,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ids = vertices.select("id").distinct()
     e = _freeze(_symmetric(undirected_pairs(edges).select("a", "b")))
     for _ in range(max_rounds):
-        e = _freeze(_small_star(_freeze(_large_star(e))))
+        e = _freeze(_small_star(_large_star(e)))
         # A star: every edge joins a vertex without smaller neighbours to a
         # vertex whose only neighbour it is.
         deg = e.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("b").alias("lo"))

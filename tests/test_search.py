@@ -41,6 +41,7 @@ def test_phrase_never_spans_values(spark):
 
 
 def test_near_reversed_pair_costs_two(spark):
+    # Made-up film names for the test.
     d = docs(spark, [("1", "The Chronicles of Prydain", None, None), ("2", "A Song of Ice and Fire", None, None),
                      ("3", "of the", None, None)])
     p = search.postings(d, "id", FIELDS)
