@@ -29,6 +29,18 @@ def year_month(date: Column | str) -> Column:
     return F.format_string("%04d-%02d", date_part(date, "year"), date_part(date, "month"))
 
 
+def start_hour(date: Column | str) -> Column:
+    """Hour (0-23) of an ``M/D/YYYY H:MM`` text date."""
+    c = F.col(date) if isinstance(date, str) else date
+    return F.regexp_extract(c, r" (\d{1,2}):\d{2}$", 1).try_cast("int")
+
+
+def hourly_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips per start hour of day and subscriber type."""
+    df = read_table(spark, data_dir, "trips").distinct()
+    return count_by(df.withColumn("hour", start_hour("start_date")), ["hour", "subscriber_type"], "trips")
+
+
 def deduplicated(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per distinct trips row (all 11 columns compared, NULLs equal)."""
     df = read_table(spark, data_dir, "trips").distinct()
@@ -105,4 +117,10 @@ SELECT printf('%04d-%02d', CAST(regexp_extract(start_date, '^(\\d{1,2})/(\\d{1,2
 FROM (SELECT DISTINCT * FROM trips) GROUP BY 1, 2
 """
 
+HOURLY_BY_SUBSCRIBER_SQL = r"""
+SELECT TRY_CAST(NULLIF(regexp_extract(start_date, ' (\d{1,2}):\d{2}$', 1), '') AS INTEGER) AS hour,
+       subscriber_type, COUNT(*) AS trips
+FROM (SELECT DISTINCT * FROM trips) GROUP BY 1, 2
+"""
+
 TOTAL_SORT_SQL = "SELECT * FROM trips ORDER BY duration, trip_id"

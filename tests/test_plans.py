@@ -60,6 +60,8 @@ CASES = [
     (stations.label_propagation, stations.LABEL_PROPAGATION_SQL),
     (stations.bfs_paths, stations.BFS_PATHS_SQL),
     (stations.components, stations.COMPONENTS_SQL),
+    (trips.hourly_by_subscriber, trips.HOURLY_BY_SUBSCRIBER_SQL),
+    (movie_ratings.rating_histogram, movie_ratings.RATING_HISTOGRAM_SQL),
     (films.genre_facets, films.GENRE_FACETS_SQL),
     (films.film_postings, films.POSTINGS_SQL),
     (films.term_search, films.TERM_SEARCH_SQL),
