@@ -29,6 +29,16 @@ def year_month(date: Column | str) -> Column:
     return F.format_string("%04d-%02d", date_part(date, "year"), date_part(date, "month"))
 
 
+def distinct_trips(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct trips, projected to ``columns``.
+
+    Rows sharing a ``trip_id`` are exact copies, so de-duplicating on the id
+    over the needed columns equals removing exact repeats, while the shuffle
+    carries only those columns; copies collapse inside each task first.
+    """
+    return read_table(spark, data_dir, "trips").select("trip_id", *columns).dropDuplicates(["trip_id"])
+
+
 def start_hour(date: Column | str) -> Column:
     """Hour (0-23) of an ``M/D/YYYY H:MM`` text date."""
     c = F.col(date) if isinstance(date, str) else date
@@ -37,7 +47,7 @@ def start_hour(date: Column | str) -> Column:
 
 def hourly_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips per start hour of day and subscriber type."""
-    df = read_table(spark, data_dir, "trips").distinct()
+    df = distinct_trips(spark, data_dir, ["start_date", "subscriber_type"])
     return count_by(df.withColumn("hour", start_hour("start_date")), ["hour", "subscriber_type"], "trips")
 
 
@@ -51,13 +61,13 @@ def deduplicated(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def duration_summary_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and minimum, maximum and mean duration per start terminal."""
-    df = read_table(spark, data_dir, "trips").distinct()
+    df = distinct_trips(spark, data_dir, ["start_terminal", "duration"])
     return summarize_by(df, "start_terminal", "duration", "duration", "n_trips")
 
 
 def monthly_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips per calendar month and subscriber type."""
-    df = read_table(spark, data_dir, "trips").distinct()
+    df = distinct_trips(spark, data_dir, ["start_date", "subscriber_type"])
     return count_by(df.withColumn("year_month", year_month("start_date")),
                     ["year_month", "subscriber_type"], "trips")
 
