@@ -92,9 +92,15 @@ def rows(records):
     return sorted((tuple(norm(v) for v in r) for r in records), key=repr)
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    folder = os.path.join(data_root, "sf0.001")
+def _folders():
+    return ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=_folders())
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
