@@ -7,7 +7,7 @@ import pytest
 
 from lakeshore.plans import employees, films, lines, movie_ratings, olympic, stations, survey, trips
 
-JOBS = [olympic.medals_by_country, olympic.shooting_triples, movie_ratings.top11_action_ratings,
+JOBS = [olympic.medals_by_country, olympic.shooting_triples, movie_ratings.top_ratings_in_genre,
         movie_ratings.male_action_drama_high_ratings, movie_ratings.genre_rating_summary,
         movie_ratings.rating_genre_matrix_product, employees.current_state, employees.department_slice,
         trips.deduplicated, trips.monthly_by_subscriber, survey.keyed_self_join, survey.nth,
@@ -28,7 +28,7 @@ def test_plan_has_no_python_or_cartesian_steps(spark, data_root, job):
 
 
 def test_top_k_jobs_use_per_task_top_k(spark, data_root):
-    for job in (movie_ratings.top11_action_ratings, survey.nth):
+    for job in (movie_ratings.top_ratings_in_genre, survey.nth):
         plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "TakeOrderedAndProject" in plan
 

@@ -17,7 +17,7 @@ CASES = [
     (olympic.shooting_triples, olympic.SHOOTING_TRIPLES_SQL),
     (movie_ratings.action_drama_movies, movie_ratings.ACTION_DRAMA_MOVIES_SQL),
     (movie_ratings.five_star_ratings, movie_ratings.FIVE_STAR_RATINGS_SQL),
-    (movie_ratings.top11_action_ratings, movie_ratings.TOP11_ACTION_RATINGS_SQL),
+    (movie_ratings.top_ratings_in_genre, movie_ratings.TOP_RATINGS_IN_GENRE_SQL),
     (movie_ratings.male_action_drama_high_ratings, movie_ratings.MALE_ACTION_DRAMA_HIGH_RATINGS_SQL),
     (movie_ratings.latest_ratings, movie_ratings.LATEST_RATINGS_SQL),
     (movie_ratings.movie_rating_summary, movie_ratings.MOVIE_RATING_SUMMARY_SQL),
