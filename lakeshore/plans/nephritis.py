@@ -52,6 +52,14 @@ def random_forest(spark: SparkSession, data_dir: str, seed: int = 42, trees: int
     return predictions(spark, data_dir, "random_forest", seed, trees)
 
 
+def test_auc(spark: SparkSession, data_dir: str, kind: str, seed: int = 42, trees: int = 1) -> DataFrame:
+    """One classifier's area under the ROC curve and accuracy on its test rows."""
+    train, test = prepared_split(spark, data_dir, seed)
+    pred = _predict(kind, train, test, seed, trees)
+    return spark.createDataFrame([(kind, ml.auc(pred), ml.class_metrics(pred)["accuracy"])],
+                                 "model string, auc double, accuracy double")
+
+
 def model_auc(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Area under the ROC curve and accuracy of the three classifiers on the same test rows."""
     train, test = prepared_split(spark, data_dir, seed)

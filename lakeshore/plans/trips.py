@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import count_by, secondary_sort, summarize_by
+from lakeshore.sources.catalog import save_table
 from lakeshore.sources.files import read_csv_typed, write_parquet
 from lakeshore.tables import read_table
 
@@ -51,10 +52,17 @@ def hourly_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(df.withColumn("hour", start_hour("start_date")), ["hour", "subscriber_type"], "trips")
 
 
-def deduplicated(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """One row per distinct trips row (all 11 columns compared, NULLs equal)."""
+def deduplicated(spark: SparkSession, data_dir: str, out: str | None = None,
+                 name: str | None = None) -> DataFrame:
+    """One row per distinct trips row (all 11 columns compared, NULLs equal).
+
+    With ``name`` the rows are stored as a catalog table (at ``out`` when
+    given); with only ``out`` as a Parquet folder.
+    """
     df = read_table(spark, data_dir, "trips").distinct()
-    if out:
+    if name:
+        save_table(df, name, out)
+    elif out:
         write_parquet(df, out)
     return df
 

@@ -98,3 +98,9 @@ def test_spanning_forest_on_the_station_graph(spark, data):
     for r in rows.values():
         if r.parent is not None:
             assert rows[r.parent].depth == r.depth - 1 and rows[r.parent].component == r.component
+
+
+def test_single_model_auc_report_matches_the_comparison(spark, data):
+    table = {r.model: r.auc for r in nephritis.model_auc(spark, data).collect()}
+    one = nephritis.test_auc(spark, data, "decision_tree").first()
+    assert one.model == "decision_tree" and abs(one.auc - table["decision_tree"]) < 1e-12

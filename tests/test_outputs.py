@@ -118,3 +118,11 @@ def test_stored_postings_serve_searches(spark, data, scratch):
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, stored.collect()))
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "term" in plan
+
+
+def test_deduplicated_trips_as_a_catalog_table(spark, data, scratch):
+    import uuid
+
+    name = f"trips_{uuid.uuid4().hex[:8]}"
+    df = trips.deduplicated(spark, data, out=f"{scratch}/tt", name=name)
+    assert spark.table(name).count() == df.count() == spark.read.parquet(f"{data}/trips.parquet").distinct().count()
