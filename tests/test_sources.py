@@ -99,3 +99,19 @@ def test_jdbc_import_export_round_trip(spark, scratch):
 def test_socket_stream_is_defined_without_opening_a_port(spark):
     df = batches.stream_socket(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value"]
+
+
+def test_delimited_lines_for_null_lists_and_items(spark):
+    df = spark.createDataFrame([(None, None), (["a", None], "x")], "g array<string>, t string")
+    got = [r.value for r in files.delimited_lines(df).collect()]
+    assert got == ["\\N,\\N", "a\x02\\N,x"]
+
+
+def test_typed_csv_reads_quoted_multiline_values(spark, scratch):
+    with open(f"{scratch}/q.csv", "w") as fh:
+        fh.write('id,comment\n1,"two\nlines, and ""quotes"""\n2,\n')
+    rows = spark.read.options(header=True, multiLine=True, escape='"').schema("id int, comment string") \
+        .csv(f"{scratch}/q.csv").collect()
+    assert [tuple(r) for r in rows] == [(1, 'two\nlines, and "quotes"'), (2, None)]
+    strings = files.read_csv_strings(spark, f"{scratch}/q.csv").collect()
+    assert [tuple(r) for r in strings] == [("1", 'two\nlines, and "quotes"'), ("2", None)]

@@ -42,3 +42,16 @@ def test_lines_table_numbers_batches_in_arrival_order(spark, scratch):
     stage(src, [("b", ["x", "x"]), ("a", [" ", ""])])
     got = sorted(tuple(r) for r in jobs.lines_table(spark, src).collect())
     assert got == [("a", 1, ""), ("a", 1, " "), ("b", 0, "x"), ("b", 0, "x")]
+
+
+def test_replayed_batch_replaces_its_output(spark, scratch):
+    from lakeshore.streaming import batches
+
+    out = f"{scratch}/out"
+    first = spark.createDataFrame([("f1", "a b")], "file_name string, line string")
+    batches.write_batch(batches.word_counts(first), out, 0)
+    batches.write_batch(batches.word_counts(spark.createDataFrame([("f2", "c")], "file_name string, line string")),
+                        out, 1)
+    batches.write_batch(batches.word_counts(first), out, 0)
+    got = sorted((r.batch, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "a", 1), (0, "b", 1), (1, "c", 1)]
