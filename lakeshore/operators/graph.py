@@ -36,6 +36,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- building
 
 
+def build_graph(vertices: DataFrame, edges: DataFrame, id_col: str = "id", src: str = "src",
+                dst: str = "dst") -> tuple[DataFrame, DataFrame]:
+    """Vertex and edge tables with keys renamed to ``id``, ``src`` and ``dst``.
+
+    Exact duplicate rows are removed from both; parallel edges that differ in
+    any attribute remain.
+    """
+    v = vertices.withColumnRenamed(id_col, "id").distinct()
+    e = edges.withColumnsRenamed({src: "src", dst: "dst"}).distinct()
+    return v, e
+
+
 def valid_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges whose two ends are both vertices (NULL ends dropped)."""
     ids = vertices.select(F.col("id").alias("_id")).distinct()

@@ -50,15 +50,13 @@ def station_graph(spark: SparkSession, data_dir: str, out: str | None = None) ->
     With ``out``, writes ``out/vertices`` and ``out/edges``, each one CSV file
     with a header. Returns the vertex table.
     """
-    s = read_table(spark, data_dir, "stations").distinct()
-    vertices = s.select(F.col("station_id").alias("id"), "name",
-                        join_fields(",", double_text("lat"), double_text("long")).alias("coords"),
+    v, e = graph.build_graph(read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "trips"),
+                             "station_id", "start_terminal", "end_terminal")
+    vertices = v.select("id", "name", join_fields(",", double_text("lat"), double_text("long")).alias("coords"),
                         "dockcount", "landmark", "installation")
     if out:
-        edges = (read_table(spark, data_dir, "trips").distinct()
-                 .withColumnsRenamed({"start_terminal": "src", "end_terminal": "dst"}))
         write_csv(vertices, f"{out}/vertices", header=True, single_file=True)
-        write_csv(edges, f"{out}/edges", header=True, single_file=True)
+        write_csv(e, f"{out}/edges", header=True, single_file=True)
     return vertices
 
 
