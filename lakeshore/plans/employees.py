@@ -93,6 +93,13 @@ def lastname_prefix(spark: SparkSession, data_dir: str, prefix: str = "G") -> Da
     return cur.filter(F.col("lastname").startswith(prefix)).select("lastname")
 
 
+def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current employees per department (NULL department its own group), largest first."""
+    cur = current_writes(_writes(spark, data_dir))
+    return (cur.groupBy("department").agg(F.count(F.lit(1)).alias("employees"))
+            .orderBy(F.desc("employees"), F.asc_nulls_last("department")))
+
+
 def compound_key_table(writes: DataFrame) -> DataFrame:
     """Table keyed by (department, lastname, years_with_company).
 
@@ -202,3 +209,5 @@ SELECT gender, employee_id, department, firstname, lastname, b_mon, b_day, b_yea
      salary DESC NULLS LAST, managerid DESC NULLS LAST) AS rn
   FROM employee_writes WHERE gender IS NOT NULL AND employee_id IS NOT NULL) WHERE rn = 1
 """
+
+DEPARTMENT_HEADCOUNT_SQL = f"SELECT department, COUNT(*) AS employees FROM ({_CURRENT_SQL}) GROUP BY department"

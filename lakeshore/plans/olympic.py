@@ -55,6 +55,22 @@ def shooting_triples(spark: SparkSession, data_dir: str, sport: str = "Shooting"
     return _write(distinct_by(df, ["country", "year", "total"], where=F.col("sport") == sport), out)
 
 
+def medal_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Gold, silver, bronze and recorded total per country, ordered like a medal
+    table: golds, then silvers, then bronzes, descending; then country."""
+    df = _olympic(spark, data_dir).groupBy("country").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("gold", "silver", "bronze", "total")])
+    ordered = df.orderBy(F.desc_nulls_last("gold"), F.desc_nulls_last("silver"), F.desc_nulls_last("bronze"),
+                         F.asc_nulls_last("country"))
+    return _write(ordered, out)
+
+
+MEDAL_TABLE_SQL = """
+SELECT country, CAST(SUM(gold) AS BIGINT) AS gold, CAST(SUM(silver) AS BIGINT) AS silver,
+       CAST(SUM(bronze) AS BIGINT) AS bronze, CAST(SUM(total) AS BIGINT) AS total
+FROM olympic GROUP BY country
+"""
+
 SWIMMING_MEDALS_BY_COUNTRY_SQL = """
 SELECT country, CAST(SUM(total) AS BIGINT) AS medals
 FROM olympic WHERE sport = 'Swimming' GROUP BY country

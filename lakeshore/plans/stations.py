@@ -86,6 +86,20 @@ def sink_ratio(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     return _csv(graph.sink_ratio(trip_edges(spark, data_dir)), out)
 
 
+def busiest_routes(spark: SparkSession, data_dir: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """The ``k`` busiest (start, end) station pairs by distinct trips, ties by ids.
+
+    Trips are counted per pair inside each task before the shuffle, and only
+    ``k`` pairs per task reach the final merge.
+    """
+    pairs = graph.weighted_pairs(trip_edges(spark, data_dir).filter(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()))
+    best = (pairs.select(F.col("src").alias("start_terminal"), F.col("dst").alias("end_terminal"),
+                         F.col("w").alias("trips"))
+            .orderBy(F.desc("trips"), "start_terminal", "end_terminal").limit(k))
+    return _csv(best, out)
+
+
 def three_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed three-trip walks among stations with their multiplicity."""
     _, e = _graph(spark, data_dir)
@@ -249,3 +263,9 @@ r(x, y) AS (SELECT id, id FROM v UNION SELECT r.x, u.b FROM r JOIN u ON u.a = r.
 c AS (SELECT x AS id, MIN(y) AS component FROM r GROUP BY x)
 SELECT id, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM c
 """
+
+BUSIEST_ROUTES_SQL = f"""
+SELECT src AS start_terminal, dst AS end_terminal, COUNT(*) AS trips FROM {_EDGES}
+WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst
+ORDER BY trips DESC, start_terminal, end_terminal LIMIT 10
+"""

@@ -60,6 +60,9 @@ CASES = [
     (stations.label_propagation, stations.LABEL_PROPAGATION_SQL),
     (stations.bfs_paths, stations.BFS_PATHS_SQL),
     (stations.components, stations.COMPONENTS_SQL),
+    (stations.busiest_routes, stations.BUSIEST_ROUTES_SQL),
+    (olympic.medal_table, olympic.MEDAL_TABLE_SQL),
+    (employees.department_headcount, employees.DEPARTMENT_HEADCOUNT_SQL),
     (trips.hourly_by_subscriber, trips.HOURLY_BY_SUBSCRIBER_SQL),
     (movie_ratings.rating_histogram, movie_ratings.RATING_HISTOGRAM_SQL),
     (films.genre_facets, films.GENRE_FACETS_SQL),
