@@ -41,7 +41,9 @@ def state_union_abroad(spark: SparkSession, data_dir: str, state: str = "AL",
     """One state's rows followed by every row from outside ``home``, ordered by country."""
     df = _survey(spark, data_dir)
     both = df.filter(F.col("state") == state).union(df.filter(F.col("country") != home))
-    ordered = both.orderBy("country")
+    # Order within a country is free; the extra keys let the range partitioner
+    # split a country that holds most of the rows.
+    ordered = both.orderBy("country", "timestamp", "age")
     if out:
         write_csv(ordered, out, header=True, single_file=True)
     return ordered

@@ -17,7 +17,8 @@ def read_lines_after_header(spark: SparkSession, path: str) -> DataFrame:
 
     The CSV reader drops a file's first line only in the task that reads the
     start of that file, so large files still split across tasks. Quoting and
-    separators are switched off so each line arrives whole.
+    separators are switched off so each line arrives whole (a line holding
+    the control character U+0001 is cut there). Blank lines are skipped.
     """
     return (spark.read.schema("value string")
             .options(header=True, sep="\u0001", quote="\u0000", escape="\u0000", comment="\u0000",
