@@ -386,24 +386,31 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
     Direction and multiplicity are ignored. One row per vertex: ``component``,
     ``depth`` (hops from the root) and ``parent`` (the smallest neighbour one
     level up; NULL for the root).
+
+    One synchronous loop does both jobs: every vertex starts as its own root
+    and each round adopts the smallest root held by a neighbour when it is
+    smaller than its own. The component's smallest id spreads one hop per
+    round, so the round in which a vertex adopts it is its depth, and the
+    neighbours holding it then are exactly those one level up. The loop ends
+    when no root changes, after (largest depth + 1) rounds.
     """
-    comps = connected_components(vertices, edges, max_rounds)
     und = _freeze(undirected_pairs(edges))
-    level = comps.filter(F.col("id") == F.col("component")).select(
-        "id", F.lit(None).cast("bigint").alias("parent"), F.lit(0).alias("depth"))
-    levels = [_freeze(level)]
+    state = _freeze(vertices.select("id").distinct().select(
+        "id", F.col("id").alias("component"), F.lit(0).alias("depth"), F.lit(None).cast("bigint").alias("parent")))
     for depth in range(1, max_rounds + 1):
-        nxt = (levels[-1].select(F.col("id").alias("a")).join(und, "a")
-               .select(F.col("b").alias("id"), F.col("a").alias("p"))
-               .join(_union(levels).select("id"), "id", "left_anti")
-               .groupBy("id").agg(F.min("p").alias("parent"))
-               .withColumn("depth", F.lit(depth)))
-        nxt = _freeze(nxt)
-        if nxt.isEmpty():
+        offers = (und.join(state.select(F.col("id").alias("b"), F.col("component").alias("r")), "b")
+                  .groupBy("a").agg(F.min(F.struct("r", "b")).alias("o")))
+        moved = F.coalesce(F.col("o.r") < F.col("component"), F.lit(False))
+        new = _freeze(state.join(offers, state.id == offers.a, "left").select(
+            "id",
+            F.when(moved, F.col("o.r")).otherwise(F.col("component")).alias("component"),
+            F.when(moved, F.lit(depth)).otherwise(F.col("depth")).alias("depth"),
+            F.when(moved, F.col("o.b")).otherwise(F.col("parent")).alias("parent"),
+            moved.alias("_moved")))
+        state = new.drop("_moved")
+        if new.filter("_moved").isEmpty():
             break
-        levels.append(nxt)
-    seen = _union(levels)
-    return comps.join(seen, "id").select(
-        "id", F.col("component").cast("bigint"), F.col("depth").cast("int"), F.col("parent").cast("bigint"))
-
-
+    else:
+        raise RuntimeError("spanning forest did not settle within max_rounds")
+    return state.select("id", F.col("component").cast("bigint"), F.col("depth").cast("int"),
+                        F.col("parent").cast("bigint"))

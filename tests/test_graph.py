@@ -191,3 +191,42 @@ def test_components_on_a_long_chain_and_a_shuffled_path(spark):
     v, e = make(spark, list(range(n)) + [1000, 1001], chain + [(1001, 1000)])
     got = {r.id: r.component for r in graph.connected_components(v, e).collect()}
     assert got == {**{x: 0 for x in range(n)}, 1000: 1000, 1001: 1000}
+
+
+def test_spanning_forest_depths_are_bfs_distances_from_the_smallest_id(spark):
+    vs, es = random_multigraph(8, n=40, m=45)
+    adj = defaultdict(set)
+    for a, b in es:
+        if a != b:
+            adj[a].add(b)
+            adj[b].add(a)
+    want = {}
+    for x in vs:
+        if x in want:
+            continue
+        seen = {x: 0}
+        q = deque([x])
+        while q:
+            u = q.popleft()
+            for w in adj[u]:
+                if w not in seen:
+                    seen[w] = seen[u] + 1
+                    q.append(w)
+        root = min(seen)
+        dist = {root: 0}
+        q = deque([root])
+        while q:
+            u = q.popleft()
+            for w in sorted(adj[u]):
+                if w not in dist:
+                    dist[w] = dist[u] + 1
+                    q.append(w)
+        for w, d in dist.items():
+            want[w] = (root, d)
+    v, e = make(spark, vs, es)
+    rows = {r.id: r for r in graph.spanning_forest(v, e).collect()}
+    assert {k: (r.component, r.depth) for k, r in rows.items()} == want
+    for k, r in rows.items():
+        if r.parent is not None:
+            assert r.parent in adj[k] and want[r.parent][1] == r.depth - 1
+            assert r.parent == min(w for w in adj[k] if want[w][1] == r.depth - 1)
