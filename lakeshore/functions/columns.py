@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = r"^[+-]?[0-9]+$"
+_WHOLE = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +21,7 @@ def to_int(c: Column | str, trim: bool = True) -> Column:
     """Text to a 32-bit integer; NULL for blanks, decimals, letters or overflow."""
     c = _col(c)
     if trim:
-        c = F.regexp_replace(c, r"^\s+|\s+$", "")
+        c = F.regexp_replace(c, r"^\s+|\s+\z", "")
     return F.when(whole_number(c), c.try_cast("int"))
 
 
@@ -29,7 +29,7 @@ def to_bigint(c: Column | str, trim: bool = False) -> Column:
     """Text to a 64-bit integer; NULL unless the text is a whole number in range."""
     c = _col(c)
     if trim:
-        c = F.regexp_replace(c, r"^\s+|\s+$", "")
+        c = F.regexp_replace(c, r"^\s+|\s+\z", "")
     return F.when(whole_number(c), c.try_cast("bigint"))
 
 

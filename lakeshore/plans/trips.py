@@ -43,7 +43,7 @@ def distinct_trips(spark: SparkSession, data_dir: str, columns: list[str]) -> Da
 def start_hour(date: Column | str) -> Column:
     """Hour (0-23) of an ``M/D/YYYY H:MM`` text date."""
     c = F.col(date) if isinstance(date, str) else date
-    return F.regexp_extract(c, r" (\d{1,2}):\d{2}$", 1).try_cast("int")
+    return F.regexp_extract(c, r" (\d{1,2}):\d{2}\z", 1).try_cast("int")
 
 
 def hourly_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,14 +30,14 @@ def read_lines_after_header(spark: SparkSession, path: str) -> DataFrame:
 def _parse(cell: Column, dt: T.DataType) -> tuple[Column, Column]:
     """(typed value, is-valid) for one non-empty cell."""
     if isinstance(dt, (T.LongType, T.IntegerType)):
-        v = F.when(cell.rlike(r"^[+-]?[0-9]+$"), cell.try_cast(dt))
+        v = F.when(cell.rlike(r"^[+-]?[0-9]+\z"), cell.try_cast(dt))
         return v, v.isNotNull()
     if isinstance(dt, T.DateType):
         v = F.to_date(F.try_to_timestamp(cell, F.lit("yyyy-MM-dd")))
-        return v, v.isNotNull() & cell.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        return v, v.isNotNull() & cell.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     if isinstance(dt, T.DecimalType):
         digits = dt.precision - dt.scale
-        ok = cell.rlike(rf"^[+-]?[0-9]{{1,{digits}}}$") if dt.scale == 0 else cell.try_cast(dt).isNotNull()
+        ok = cell.rlike(rf"^[+-]?[0-9]{{1,{digits}}}\z") if dt.scale == 0 else cell.try_cast(dt).isNotNull()
         return F.when(ok, cell.try_cast(dt)), ok
     return cell, F.lit(True)
 

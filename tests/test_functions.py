@@ -19,6 +19,8 @@ def test_space_split_follows_java_split(spark):
     assert one(spark, space_split("s"), "") == [""]
     assert one(spark, space_split("s"), "   ") == []
     assert one(spark, space_split("s"), "a\tb c") == ["a\tb", "c"]
+    assert one(spark, space_split("s"), " \n") == ["", "\n"]
+    assert one(spark, space_split("s"), "a \n ") == ["a", "\n"]
 
 
 def test_normalize_deletes_punctuation_and_lowercases(spark):
@@ -40,6 +42,8 @@ def test_to_int_is_lenient(spark):
                                "s string")
     got = [r[0] for r in df.select(to_int("s")).collect()]
     assert got == [20, 40, None, 31, None, None, None, -1500]
+    tail = spark.createDataFrame([("12\n",), ("7\n8",)], "s string").select(to_int("s", trim=False)).collect()
+    assert [r[0] for r in tail] == [None, None]
     mean = df.limit(3).select(F.avg(to_int("s")), F.count(F.lit(1))).first()
     assert mean[0] == 30 and mean[1] == 3
 
