@@ -55,3 +55,17 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     batches.write_batch(batches.word_counts(first), out, 0)
     got = sorted((r.batch, r.word, r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, "a", 1), (0, "b", 1), (1, "c", 1)]
+
+
+def test_plain_text_files_take_their_own_names(spark, scratch):
+    src = f"{scratch}/txt"
+    os.makedirs(src)
+    for i, (name, body) in enumerate([("one.txt", "a b a\n\n"), ("two.txt", "a c\n")]):
+        with open(f"{src}/{name}", "w") as fh:
+            fh.write(body)
+        os.utime(f"{src}/{name}", (1_600_000_000 + i, 1_600_000_000 + i))
+    got = sorted(tuple(r) for r in jobs.word_count_per_batch(spark, src, fmt="text").collect())
+    assert got == [("one.txt", "", 1), ("one.txt", "a", 2), ("one.txt", "b", 1), ("two.txt", "a", 1),
+                   ("two.txt", "c", 1)]
+    table = sorted(tuple(r) for r in jobs.lines_table(spark, src, fmt="text").collect())
+    assert table == [("one.txt", 0, ""), ("one.txt", 0, "a b a"), ("two.txt", 1, "a c")]
