@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import latest_by_key
 from lakeshore.sources.checked import accepted, load_checked, read_lines_after_header
-from lakeshore.sources.keyed import upsert, write_keyed
+from lakeshore.sources.keyed import merge_keyed_table, save_keyed_table, upsert, write_keyed
 from lakeshore.tables import read_table
 
 # Columns of an employee write, in table order.
@@ -50,6 +50,28 @@ def merge_writes(state: DataFrame, writes: DataFrame) -> DataFrame:
                   ["employee_id"], order)
 
 
+# Order deciding the latest write: written_at, then the other columns in table order.
+WRITE_ORDER = ["written_at"] + [c for c in WRITE_COLUMNS if c not in ("employee_id", "written_at")]
+
+
+def store_state(spark: SparkSession, data_dir: str, name: str, buckets: int = 64,
+                location: str | None = None) -> DataFrame:
+    """Store the current writes as a catalog table bucketed by employee id."""
+    state = current_writes(_writes(spark, data_dir)).select(*WRITE_COLUMNS)
+    return save_keyed_table(state, name, ["employee_id"], buckets, location)
+
+
+def merge_into_store(name: str, writes: DataFrame, new_name: str, buckets: int = 64,
+                     location: str | None = None) -> DataFrame:
+    """Merge new writes into a stored bucketed state table as ``new_name``.
+
+    Only the new writes are shuffled; the stored table is joined bucket by
+    bucket.
+    """
+    ok = writes.filter(F.col("employee_id").isNotNull()).select(*WRITE_COLUMNS)
+    return merge_keyed_table(name, ok, ["employee_id"], WRITE_ORDER, new_name, buckets, location)
+
+
 def current_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per employee id with its current department, title, salary and so on.
 

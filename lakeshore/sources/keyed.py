@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import latest_by_key
 
@@ -31,3 +32,48 @@ def upsert(base: DataFrame | None, updates: DataFrame, keys: Sequence[str],
 def write_keyed(df: DataFrame, path: str) -> None:
     """Store a keyed table as Parquet, replacing the folder."""
     df.write.mode("overwrite").parquet(path)
+
+
+def save_keyed_table(df: DataFrame, name: str, keys: Sequence[str], buckets: int,
+                     location: str | None = None) -> DataFrame:
+    """Store a keyed table as a catalog table bucketed and sorted by its key.
+
+    Later merges join new writes to it bucket by bucket, so the stored rows
+    are never shuffled again.
+    """
+    w = df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).mode("errorifexists")
+    if location:
+        w = w.option("path", location)
+    w.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def merged_rows(table: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of a bucketed keyed table after merging ``updates`` (not yet stored).
+
+    The writes are first reduced to one row per key (only they are shuffled),
+    then full-outer-joined to the stored table on the key; per key the row
+    that is greater in ``order`` and then in the other columns wins, exactly
+    as ``upsert`` decides.
+    """
+    spark = updates.sparkSession
+    base = spark.table(table)
+    cols = base.columns
+    keys = list(keys)
+    rest = [c for c in cols if c not in keys]
+    latest = upsert(None, updates.select(*cols), keys, order)
+    rank = [*order, *[c for c in rest if c not in order]]
+    sb = F.struct(*[F.col(f"b.{c}") for c in rank])
+    su = F.struct(*[F.col(f"u.{c}") for c in rank])
+    take_u = F.col("b._present").isNull() | (F.col("u._present").isNotNull() & (su > sb))
+    joined = base.withColumn("_present", F.lit(True)).alias("b").join(
+        latest.withColumn("_present", F.lit(True)).alias("u"), keys, "full_outer")
+    return joined.select(*keys, *[F.when(take_u, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
+                                  for c in rest]).select(*cols)
+
+
+def merge_keyed_table(table: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str],
+                      new_name: str, buckets: int, location: str | None = None) -> DataFrame:
+    """Merge new writes into a bucketed keyed table, storing the result as ``new_name``
+    bucketed the same way (see ``merged_rows``)."""
+    return save_keyed_table(merged_rows(table, updates, keys, order), new_name, keys, buckets, location)

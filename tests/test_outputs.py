@@ -126,3 +126,39 @@ def test_deduplicated_trips_as_a_catalog_table(spark, data, scratch):
     name = f"trips_{uuid.uuid4().hex[:8]}"
     df = trips.deduplicated(spark, data, out=f"{scratch}/tt", name=name)
     assert spark.table(name).count() == df.count() == spark.read.parquet(f"{data}/trips.parquet").distinct().count()
+
+
+def test_bucketed_store_merge_equals_a_full_upsert(spark, data, scratch):
+    import uuid
+
+    writes = spark.read.parquet(f"{data}/employee_writes.parquet")
+    early = writes.filter(F.col("written_at") < F.lit("2020-07-01").cast("timestamp_ntz"))
+    late = writes.filter(~(F.col("written_at") < F.lit("2020-07-01").cast("timestamp_ntz")))
+    first, second = f"emp_{uuid.uuid4().hex[:8]}", f"emp_{uuid.uuid4().hex[:8]}"
+    stored = employees.current_writes(early).select(*employees.WRITE_COLUMNS)
+    from lakeshore.sources.keyed import save_keyed_table
+
+    save_keyed_table(stored, first, ["employee_id"], 8, f"{scratch}/s1")
+    merged = employees.merge_into_store(first, late.unionByName(early.limit(5)), second, 8, f"{scratch}/s2")
+    want = employees.current_writes(writes).select(*employees.WRITE_COLUMNS)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_merge_shuffles_only_the_new_writes(spark, scratch):
+    import uuid
+
+    from lakeshore.sources.keyed import merged_rows, save_keyed_table
+
+    name = f"kt_{uuid.uuid4().hex[:8]}"
+    base = spark.range(5000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("t"), F.lit("old").alias("v"))
+    save_keyed_table(base, name, ["k"], 8, f"{scratch}/kt")
+    upd = spark.range(40).select((F.col("id") * 3).alias("k"), F.lit(99).cast("long").alias("t"),
+                                 F.lit("new").alias("v"))
+    merged = merged_rows(name, upd, ["k"], ["t"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    scan = [ln for ln in plan.splitlines() if "FileScan" in ln][0]
+    assert "Bucketed: true" in scan
+    above_scan = plan.split(scan.strip())[0].splitlines()
+    assert merged.filter("v = 'new'").count() == 40 and merged.count() == 5000
+    assert sum("Exchange" in ln for ln in plan.splitlines()) >= 1
+    assert not any("Exchange" in ln and "k#" in ln for ln in above_scan[-2:])
