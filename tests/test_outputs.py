@@ -162,3 +162,21 @@ def test_merge_shuffles_only_the_new_writes(spark, scratch):
     assert merged.filter("v = 'new'").count() == 40 and merged.count() == 5000
     assert sum("Exchange" in ln for ln in plan.splitlines()) >= 1
     assert not any("Exchange" in ln and "k#" in ln for ln in above_scan[-2:])
+
+
+def test_bucketed_ratings_merge_equals_latest_ratings(spark, data, scratch):
+    import uuid
+
+    ratings = spark.read.parquet(f"{data}/ratings.parquet")
+    ts = F.col("timestamp").try_cast("bigint")
+    cut = ratings.select(F.percentile_approx(ts, 0.5)).first()[0]
+    early = ratings.filter(ts < cut)
+    late = ratings.filter(~(ts < cut) | ts.isNull())
+    first, second = f"r_{uuid.uuid4().hex[:8]}", f"r_{uuid.uuid4().hex[:8]}"
+    folder = f"{scratch}/early"
+    early.write.parquet(f"{folder}/ratings.parquet")
+    movie_ratings.store_latest_ratings(spark, folder, first, 8, f"{scratch}/r1")
+    merged = movie_ratings.merge_rating_batch(first, late, second, 8, f"{scratch}/r2")
+    got = sorted(tuple(r) for r in merged.select("user_id", "movie_id", "rating", "timestamp").collect())
+    want = sorted(tuple(r) for r in movie_ratings.latest_ratings(spark, data).collect())
+    assert got == want
