@@ -39,3 +39,12 @@ def test_word_count_and_secondary_sort_with_a_hot_value(spark):
         F.lit("2020-02")).alias("k"), (F.col("id") % 7).cast("int").alias("v"))
     out = {r.key: r["values"] for r in secondary_sort(readings, F.col("k"), "v", "key", "values").collect()}
     assert out["2020-01"] == sorted(i % 7 for i in range(0, 20000, 3))
+
+
+def test_salted_matrix_product_equals_the_plain_one(spark):
+    a = skewed(spark, 6000).select(F.col("id").alias("i"), F.col("k").alias("j"), (F.col("t") - 50.0).alias("v"))
+    b = spark.range(1000).select((F.col("id") % 20).alias("j"), (F.col("id") % 13).alias("k"),
+                                 (F.col("id") % 5 - 2.0).alias("v"))
+    plain = {(r.i, r.k): r.v for r in matmul(a, b).collect()}
+    salted = {(r.i, r.k): r.v for r in matmul(a, b, salt=7).collect()}
+    assert plain == salted and len(plain) > 1000
