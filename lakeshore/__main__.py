@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--master", default="local[*]")
     ap.add_argument("--show", type=int, default=20)
     ap.add_argument("params", nargs="*", help="key=value keyword arguments")
-    args = ap.parse_args(argv)
+    args = ap.parse_intermixed_args(argv)
 
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"lakeshore.plans.{module_name}"), func_name)

@@ -180,3 +180,13 @@ def test_bucketed_ratings_merge_equals_latest_ratings(spark, data, scratch):
     got = sorted(tuple(r) for r in merged.select("user_id", "movie_id", "rating", "timestamp").collect())
     want = sorted(tuple(r) for r in movie_ratings.latest_ratings(spark, data).collect())
     assert got == want
+
+
+def test_command_line_runner_writes_a_job(spark, data, scratch):
+    from lakeshore.__main__ import main
+
+    main(["olympic.country_medals_by_year", data, "--out", f"{scratch}/cli", "country='India'"])
+    got = sorted(read_lines(f"{scratch}/cli"))
+    want = sorted(f"{r.year},{r.medals if r.medals is not None else chr(92) + 'N'}"
+                  for r in olympic.country_medals_by_year(spark, data, country="India").collect())
+    assert got == want
