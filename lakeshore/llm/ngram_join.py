@@ -24,12 +24,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.word_hashes import mixed, word_hashes
 from lakeshore.operators.graph import connected_components
 from lakeshore.session import checkpoint_root
 
@@ -44,13 +44,6 @@ BATCH_ROWS = 4000
 _STEP, _ABSENT, _PREFIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread the bits of unsigned 64-bit values."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
-
-
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of each text's word n-grams, and where each text's start.
 
@@ -58,19 +51,9 @@ def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer than ``n`` words has its whole sequence as one n-gram; a null
     text or one without words has none.
     """
-    texts = pc.ascii_lower(pc.fill_null(texts, ""))
-    for space in "\t\n\v\f\r":
-        texts = pc.replace_substring(texts, space, " ")
-    split = pc.split_pattern(texts, " ")
-    coded = split.flatten().dictionary_encode()
-    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(vocabulary, categorize=False) if len(vocabulary) else np.zeros(0, np.uint64)
-    codes = coded.indices.to_numpy()
-    is_word = (vocabulary != "")[codes] if len(vocabulary) else np.zeros(0, bool)
-    offsets = split.offsets.to_numpy()
-    counts = np.concatenate([[0], np.cumsum(is_word)])[offsets - offsets[0]]
+    hashes, counts = word_hashes(pc.ascii_lower(texts))
     sizes = np.diff(counts)
-    words = np.concatenate([hashes[codes[is_word]], np.zeros(n, np.uint64)])
+    words = np.concatenate([hashes, np.zeros(n, np.uint64)])
     position = np.arange(counts[-1]) - np.repeat(counts[:-1], sizes)
     left = np.repeat(sizes, sizes) - position
     starts = np.flatnonzero((left >= n) | (position == 0))
