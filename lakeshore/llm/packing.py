@@ -189,7 +189,7 @@ def cut_pieces(docs: DataFrame, ids: str = "ids", capacity: int = CAPACITY, end_
             .withColumn("length", (F.length(ids) / 4).cast("long")).drop("_at"))
 
 
-def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY, salts: int = 256) -> DataFrame:
+def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY, salts: int = 32) -> DataFrame:
     """``pieces`` with the sequence and offset of each: ``sequence_id`` and ``offset``.
 
     ``length`` must lie between 1 and ``capacity``. Offsets start at 0 and leave no
