@@ -5,9 +5,10 @@ fragments, and every document's set is cut with it.
 
 *Candidates.* Two sets that link differ in few n-grams. With more fragments than
 that, at least one non-empty fragment is the same in both, so only documents that
-share a whole fragment are compared. Common passages seldom fill a fragment by
-themselves, so they bring few candidates. The number of fragments follows the
-size of the sets.
+share a whole fragment are compared. The number of fragments follows the size of the
+sets. Documents that share no more than a common passage can meet here too. The sizes
+of 64 fragments rule most of them out: where these differ by more in total than two
+linking sets can, the pair is dropped.
 
 *Counting.* Each fragment of a candidate pair is intersected by itself, and the
 partial overlaps are summed per pair.
@@ -26,13 +27,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.word_hashes import mixed, word_hashes
 from lakeshore.operators.graph import connected_components
 from lakeshore.session import checkpoint_root
 
+#: Fragments whose sizes make a set's profile; 64 takes the top six bits of a hash.
+PROFILE = 64
 #: Fragments into which candidate pairs are cut for counting.
 COUNTED_FRAGMENTS = 8
 #: Most document keys that are broadcast; beyond it, texts are fetched by a shuffle join.
@@ -139,9 +142,12 @@ def _sketches(n: int, percent: int):
                 order = order[new[owners[order]]]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owners[order], minlength=len(keys)))])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signatures[order].view(np.int64)))
+                places = np.repeat(np.arange(len(keys)), np.diff(bounds)) * PROFILE + (grams >> np.uint64(58)).astype(np.int64)
+                profile = np.bincount(places, minlength=len(keys) * PROFILE).clip(max=32767).astype(np.int16)
+                profiles = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * PROFILE, pa.int32()), pa.array(profile))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(keys), lists],
-                    ["doc_id", "n_grams", "set_key", "signatures"])
+                    [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(keys), profiles, lists],
+                    ["doc_id", "n_grams", "set_key", "profile", "signatures"])
     return run
 
 
@@ -163,6 +169,17 @@ def _fragments(n: int):
     return run
 
 
+def may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can link, by their sizes ``n_a`` and ``n_b`` and their profiles.
+
+    No pair that links is lost: fragments differ in at least as many n-grams as in size.
+    """
+    total = F.col("n_a") + F.col("n_b")
+    most = total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)
+    apart = F.aggregate(F.zip_with("profile_a", "profile_b", lambda a, b: F.abs(a.cast("int") - b.cast("int"))), F.lit(0), lambda a, b: a + b)
+    return (F.abs(F.col("n_a") - F.col("n_b")) <= most) & (apart <= most)
+
+
 def counted_links(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set keys whose Jaccard similarity reaches ``percent``."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
@@ -198,9 +215,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sketches = docs.mapInArrow(
-        _sketches(n, percent), "doc_id long, n_grams long, set_key long, signatures array<long>").checkpoint()
+        _sketches(n, percent), "doc_id long, n_grams long, set_key long, profile array<short>, signatures array<long>").checkpoint()
     members = sketches.select("doc_id", "n_grams", "set_key")
-    sizes = members.groupBy("set_key").agg(F.first("n_grams").alias("n_grams"))
+    sets = sketches.where(F.size("signatures") > 0).groupBy("set_key").agg(F.first("n_grams").alias("n"), F.first("profile").alias("profile")).checkpoint()
+    side_a, side_b = (sets.toDF(side, f"n_{side}", f"profile_{side}") for side in "ab")
 
     by_signature = Window.partitionBy("signature")
     shared = (sketches.select("set_key", F.explode("signatures").alias("signature"))
@@ -210,27 +228,48 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Distinct pairs whose sizes allow a link."""
-        sized = (pairs.distinct().join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b"))
-        return sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").checkpoint()
+        return pairs.distinct().join(side_a, "a").join(side_b, "b").where(may_link(percent)).select("a", "b").checkpoint()
 
     def connected(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         return connected_components(ends, links.toDF("src", "dst")).toDF("set_key", "class")
 
-    first = likely(shared.where("set_key > low").select(F.col("low").alias("a"), F.col("set_key").alias("b")))
-    links = counted_links(docs, members, first, n, percent).checkpoint()
-    classes = connected(links)
-
+    def apart(rows: DataFrame, classes: DataFrame, key: str, other: str) -> DataFrame:
+        """Rows whose two sets are not connected yet."""
+        for column in (key, other):
+            rows = rows.join(classes.toDF(column, f"class_{column}"), column, "left").withColumn(
+                f"class_{column}", F.coalesce(f"class_{column}", column))
+        return rows.where(f"class_{key} <> class_{other}")
+
+    # Every set is compared with the group's smallest member that it shares most
+    # fragments with, then with the other smallest ones, and at last with all members:
+    # each time only where the two are not connected yet.
+    low_pairs = shared.where("set_key > low").groupBy("low", "set_key").count().checkpoint()
+    closest = low_pairs.groupBy("set_key").agg(F.max(F.struct("count", "low")).alias("best")).select(
+        F.col("best.low").alias("a"), F.col("set_key").alias("b"))
+    tested = likely(closest)
+    links = counted_links(docs, members, tested, n, percent).checkpoint()
+    classes = connected(links).checkpoint()
+
+    def compared(pairs: DataFrame) -> None:
+        nonlocal tested, links, classes
+        pairs = likely(pairs.join(tested, ["a", "b"], "left_anti"))
+        if pairs.isEmpty():
+            return
+        tested = tested.union(pairs)
+        more = counted_links(docs, members, pairs, n, percent).checkpoint()
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = connected(links).checkpoint()
+
+    compared(apart(low_pairs, classes, "low", "set_key").select(F.col("low").alias("a"), F.col("set_key").alias("b")))
     classed = shared.select("signature", "set_key").distinct().join(classes, "set_key", "left").select(
         "signature", "set_key", F.coalesce("class", "set_key").alias("class"))
     open_groups = (classed.select("*", F.min("class").over(by_signature).alias("low"), F.max("class").over(by_signature).alias("high"))
                    .where("low < high").drop("low", "high").checkpoint())
-    left, right = (open_groups.toDF("signature", side, f"class_{side}") for side in "ab")
-    rest = likely(left.join(right, "signature").where("a < b and class_a <> class_b").select("a", "b")
-                  .join(first, ["a", "b"], "left_anti"))
-    more = counted_links(docs, members, rest, n, percent).checkpoint()
-    if not more.isEmpty():
-        classes = connected(links.union(more))
+    left, right = (open_groups.toDF("signature", side, f"class_{side}").join(profiles, side)
+                   for side, profiles in (("a", side_a), ("b", side_b)))
+    compared(left.join(right, "signature").where((F.expr("a < b and class_a <> class_b")) & may_link(percent)).select("a", "b"))
 
     joined = members.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")).checkpoint()
     names = joined.where("n_grams > 0").groupBy("class").agg(F.min("doc_id").alias("name"))
