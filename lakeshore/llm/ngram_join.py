@@ -3,20 +3,19 @@
 All n-grams have one global order, that of their hashes. It is cut into
 fragments, and every document's set is cut with it.
 
-*Candidates.* Two sets that link differ in few n-grams. With more fragments than
-that, at least one non-empty fragment is the same in both, so only documents that
-share a whole fragment are compared. The number of fragments follows the size of the
-sets. Documents that share no more than a common passage can meet here too. The sizes
-of 64 fragments rule most of them out: where these differ by more in total than two
-linking sets can, the pair is dropped.
+*Candidates.* The first fragment of a set is its prefix. It is long enough that two
+sets that link share several n-grams in it, so n-grams that very many sets have in
+their prefix may be passed over, unless a set has too many of those. Documents with no
+more than a common passage in common seldom meet that way. The sizes of 64 fragments
+rule out most others: where these differ by more in total than two linking sets can,
+the pair is dropped.
 
 *Counting.* Each fragment of a candidate pair is intersected by itself, and the
 partial overlaps are summed per pair.
 
-Documents with equal sets are one vertex, and the members of a shared fragment are
-first compared with its smallest member only. Remaining pairs are compared where
-their members are not connected yet. So a large group of copies never becomes all
-of its pairs, and no component is lost.
+Documents with equal sets are one vertex, and sets are compared only while they are
+not connected by other links. So a large group of copies never becomes all of its
+pairs, and no component is lost.
 """
 
 from __future__ import annotations
@@ -40,11 +39,13 @@ PROFILE = 64
 COUNTED_FRAGMENTS = 8
 #: Most document keys that are broadcast; beyond it, texts are fetched by a shuffle join.
 BROADCAST_KEYS = 1_000_000
-#: Sizes in one class differ by this factor at most; it must exceed 1 / similarity.
-CLASS_WIDTH = 1.65
+#: N-grams in the prefix of more sets than this are passed over where that loses nothing.
+COMMON = 10
+#: New links that are worth another round of draws.
+FEW = 1000
 BATCH_ROWS = 4000
 
-_STEP, _ABSENT, _PREFIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
+_STEP, _ABSENT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,49 +81,23 @@ def set_keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
                      for a, b in zip(bounds, bounds[1:], strict=False)], np.int64)
 
 
-def fragment_signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of which every two linking, unequal sets share one, and the index
-    of the set of each.
+def shared_in_prefix(size):
+    """N-grams that a set of some size and its partners of that size or more have in
+    common in their prefixes, if they link and overlap in as many."""
+    return F.floor(size / 20) + 3 if isinstance(size, Column) else size // 20 + 3
 
-    Sets of size class ``c`` are cut as class ``c`` and, where a linking set can be
-    in the next class, as ``c + 1`` too. Sets up to size ``m`` that link differ in at
-    most ``2m(100 - percent) / (100 + percent)`` n-grams, so cutting them into more
-    fragments leaves some equal ones. Fragments empty on both sides could use up the
-    spare ones; a set with that many empty fragments also gives the n-grams of its
-    prefix, of which linking sets share one in any case.
+
+def prefixes(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of each set's prefix, and how many sets' prefixes come before each.
+
+    A set of ``n`` that links shares at least ``n * percent / 100`` n-grams. The k-th of
+    them has all the later ones behind it, so it is among the first
+    ``n - n * percent / 100 + k`` on both sides.
     """
-    tops = np.unique(np.floor(CLASS_WIDTH ** np.arange(1, 64)).clip(max=2 ** 40).astype(np.int64))
     sizes = np.diff(bounds)
-    own = np.searchsorted(tops, sizes)
-    next_too = np.searchsorted(tops, sizes * 100 // percent) > own
-    found, owners = [], []
-    for up in (0, 1):
-        level = own + up
-        differ = 2 * tops[level] * (100 - percent) // (100 + percent)
-        spare = 2 + differ // 16
-        cuts = differ + 1 + spare
-        used = np.flatnonzero((differ > 0) & (sizes > 0) & (next_too | (up == 0)))
-        if not len(used):
-            continue
-        lengths = sizes[used]
-        owner = np.repeat(used, lengths)
-        at = np.repeat(bounds[used] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        values = grams[at]
-        fragment = ((values >> np.uint64(32)) * cuts[owner].astype(np.uint64)) >> np.uint64(32)
-        first = np.ones(len(values), bool)
-        first[1:] = (fragment[1:] != fragment[:-1]) | (owner[1:] != owner[:-1])
-        heads = np.flatnonzero(first)
-        sums = np.add.reduceat(mixed(values), heads)
-        found.append(mixed(sums + fragment[heads] * _STEP + level[owner[heads]].astype(np.uint64) * _ABSENT))
-        owners.append(owner[heads])
-        empty = cuts - np.bincount(owner[heads], minlength=len(sizes))
-        for i in used[empty[used] > spare[used]]:
-            prefix = sizes[i] - -(-sizes[i] * percent // 100) + 1
-            found.append(mixed(grams[bounds[i]:bounds[i] + prefix] + _PREFIX))
-            owners.append(np.full(prefix, i))
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(owners)
+    lengths = np.minimum(sizes, sizes + sizes * -percent // 100 + shared_in_prefix(sizes) + 1)
+    position = np.arange(len(grams)) - np.repeat(bounds[:-1], sizes)
+    return grams[position < np.repeat(lengths, sizes)], np.concatenate([[0], np.cumsum(lengths)])
 
 
 def _sketches(n: int, percent: int):
@@ -133,21 +108,21 @@ def _sketches(n: int, percent: int):
                 batch = whole.slice(at, BATCH_ROWS)
                 grams, bounds = gram_sets(batch["text"], n)
                 keys = set_keys(grams, bounds)
-                signatures, owners = fragment_signatures(grams, bounds, percent)
+                prefix, ends = prefixes(grams, bounds, percent)
                 new = np.zeros(len(keys), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
                 new &= ~np.fromiter((key in seen for key in keys.tolist()), bool, len(keys))
                 seen = set() if len(seen) > 1_000_000 else seen | set(keys.tolist())
-                order = np.argsort(owners, kind="stable")
-                order = order[new[owners[order]]]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owners[order], minlength=len(keys)))])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signatures[order].view(np.int64)))
+                lengths = np.diff(ends)
+                prefix = prefix[np.repeat(new, lengths)]
+                ends = np.concatenate([[0], np.cumsum(lengths * new)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix.view(np.int64)))
                 places = np.repeat(np.arange(len(keys)), np.diff(bounds)) * PROFILE + (grams >> np.uint64(58)).astype(np.int64)
                 profile = np.bincount(places, minlength=len(keys) * PROFILE).clip(max=32767).astype(np.int16)
                 profiles = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * PROFILE, pa.int32()), pa.array(profile))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(keys), profiles, lists],
-                    ["doc_id", "n_grams", "set_key", "profile", "signatures"])
+                    ["doc_id", "n_grams", "set_key", "profile", "prefix"])
     return run
 
 
@@ -210,21 +185,25 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     others but never names a component unless all its members' ids are null. Other
     columns are ignored.
     """
-    if CLASS_WIDTH * percent <= 100:
-        raise ValueError("percent is too low for the size classes")
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sketches = docs.mapInArrow(
-        _sketches(n, percent), "doc_id long, n_grams long, set_key long, profile array<short>, signatures array<long>").checkpoint()
+        _sketches(n, percent), "doc_id long, n_grams long, set_key long, profile array<short>, prefix array<long>").checkpoint()
     members = sketches.select("doc_id", "n_grams", "set_key")
-    sets = sketches.where(F.size("signatures") > 0).groupBy("set_key").agg(F.first("n_grams").alias("n"), F.first("profile").alias("profile")).checkpoint()
+    sets = sketches.where(F.size("prefix") > 0).groupBy("set_key").agg(F.first("n_grams").alias("n"), F.first("profile").alias("profile")).checkpoint()
     side_a, side_b = (sets.toDF(side, f"n_{side}", f"profile_{side}") for side in "ab")
 
-    by_signature = Window.partitionBy("signature")
-    shared = (sketches.select("set_key", F.explode("signatures").alias("signature"))
-              .select("signature", "set_key", F.min("set_key").over(by_signature).alias("low"),
-                      F.max("set_key").over(by_signature).alias("high"))
-              .where("low < high").select("signature", "set_key", "low").checkpoint())
+    by_gram = Window.partitionBy("gram")
+    met = (sketches.select("set_key", F.explode("prefix").alias("gram"))
+           .select("gram", "set_key", F.count("*").over(by_gram).alias("members")).where("members > 1").checkpoint())
+    # A linking pair has so many n-grams in both prefixes. Only if as many of a set's are
+    # common could all of them be, on both sides; such sets still meet in common n-grams.
+    least = F.least(shared_in_prefix(F.floor(F.col("n") * percent / 100)), F.ceil(F.col("n") * percent / 100))
+    crowded = met.where(F.col("members") > COMMON)
+    exposed = crowded.select("gram", "set_key").distinct().groupBy("set_key").count().join(sets.select("set_key", "n"), "set_key").where(
+        F.col("count") >= least).select("set_key")
+    still = crowded.join(exposed, "set_key", "left_semi")
+    shared = met.where(F.col("members") <= COMMON).unionByName(still).select("gram", "set_key").distinct().checkpoint()
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Distinct pairs whose sizes allow a link."""
@@ -234,42 +213,44 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         return connected_components(ends, links.toDF("src", "dst")).toDF("set_key", "class")
 
-    def apart(rows: DataFrame, classes: DataFrame, key: str, other: str) -> DataFrame:
-        """Rows whose two sets are not connected yet."""
-        for column in (key, other):
-            rows = rows.join(classes.toDF(column, f"class_{column}"), column, "left").withColumn(
-                f"class_{column}", F.coalesce(f"class_{column}", column))
-        return rows.where(f"class_{key} <> class_{other}")
-
-    # Every set is compared with the group's smallest member that it shares most
-    # fragments with, then with the other smallest ones, and at last with all members:
-    # each time only where the two are not connected yet.
-    low_pairs = shared.where("set_key > low").groupBy("low", "set_key").count().checkpoint()
-    closest = low_pairs.groupBy("set_key").agg(F.max(F.struct("count", "low")).alias("best")).select(
-        F.col("best.low").alias("a"), F.col("set_key").alias("b"))
-    tested = likely(closest)
-    links = counted_links(docs, members, tested, n, percent).checkpoint()
-    classes = connected(links).checkpoint()
-
-    def compared(pairs: DataFrame) -> None:
+    spark = docs.sparkSession
+    tested = links = spark.createDataFrame([], "a long, b long")
+    classes = spark.createDataFrame([], "set_key long, class long")
+
+    def compared(pairs: DataFrame) -> bool:
+        """Count the pairs that are new; whether a good part of them link."""
         nonlocal tested, links, classes
-        pairs = likely(pairs.join(tested, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            return
+        pairs = likely(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).join(tested, ["a", "b"], "left_anti"))
+        number = pairs.count()
+        if not number:
+            return False
         tested = tested.union(pairs)
         more = counted_links(docs, members, pairs, n, percent).checkpoint()
-        if not more.isEmpty():
-            links = links.union(more)
-            classes = connected(links).checkpoint()
-
-    compared(apart(low_pairs, classes, "low", "set_key").select(F.col("low").alias("a"), F.col("set_key").alias("b")))
-    classed = shared.select("signature", "set_key").distinct().join(classes, "set_key", "left").select(
-        "signature", "set_key", F.coalesce("class", "set_key").alias("class"))
-    open_groups = (classed.select("*", F.min("class").over(by_signature).alias("low"), F.max("class").over(by_signature).alias("high"))
-                   .where("low < high").drop("low", "high").checkpoint())
-    left, right = (open_groups.toDF("signature", side, f"class_{side}").join(profiles, side)
+        if more.isEmpty():
+            return False
+        links = links.union(more)
+        classes = connected(links).checkpoint()
+        return more.count() > max(FEW, number // 10)
+
+    def unconnected() -> DataFrame:
+        """The sets under each n-gram where these are not all connected yet."""
+        classed = shared.join(classes, "set_key", "left").select("gram", "set_key", F.coalesce("class", "set_key").alias("class"))
+        return (classed.select("*", F.min("class").over(by_gram).alias("low"), F.max("class").over(by_gram).alias("high"))
+                .where("low < high").select("gram", "set_key", "class").distinct().checkpoint())
+
+    # Under each n-gram one set is drawn, and each set is compared with the drawn one that
+    # it shares most n-grams with. While that connects many, it is repeated with other
+    # draws; then all pairs that are not connected are compared.
+    turn, going, groups = 0, True, unconnected()
+    while going:
+        drawn = F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "class")).over(by_gram)
+        near = groups.withColumn("drawn", drawn).where("drawn.class <> class").groupBy("set_key", F.col("drawn.set_key").alias("other")).count()
+        going = compared(near.groupBy("set_key").agg(F.max(F.struct("count", "other")).alias("best")).select(
+            F.col("set_key").alias("a"), F.col("best.other").alias("b")))
+        turn, groups = turn + 1, unconnected()
+    left, right = (groups.toDF("gram", side, f"class_{side}").join(profiles, side)
                    for side, profiles in (("a", side_a), ("b", side_b)))
-    compared(left.join(right, "signature").where((F.expr("a < b and class_a <> class_b")) & may_link(percent)).select("a", "b"))
+    compared(left.join(right, "gram").where(F.expr("a < b and class_a <> class_b") & may_link(percent)).select("a", "b"))
 
     joined = members.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")).checkpoint()
     names = joined.where("n_grams > 0").groupBy("class").agg(F.min("doc_id").alias("name"))
