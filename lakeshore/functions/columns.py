@@ -57,5 +57,5 @@ def ratio(a: Column | str, b: Column | str, integer: bool = False) -> Column:
     """``a / b`` as a true division (NULL for a zero divisor), or truncating."""
     a, b = _col(a), _col(b)
     if integer:
-        return F.when(b != 0, (a.cast("double") / b.cast("double")).cast("bigint"))
+        return F.when(b != 0, F.call_function("div", a.cast("bigint"), b.cast("bigint")))
     return F.try_divide(a.cast("double"), b.cast("double"))

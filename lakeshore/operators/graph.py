@@ -14,12 +14,16 @@ one round, not the whole job, and the plan stays the same size each round.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.session import checkpoint_root
 
+#: Levels of a search that are kept apart before they are merged into one table.
+MERGE_LEVELS = 16
+
 
 def _freeze(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -189,8 +193,7 @@ def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- traversals
 
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[int],
-                   max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[int]) -> DataFrame:
     """Hop distance from every vertex to each landmark, following edge direction.
 
     Breadth-first search runs backwards from all landmarks at once, one round
@@ -204,9 +207,8 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[in
     level = ids.join(marks, ids.id == marks.landmark).select(
         F.col("id").alias("v"), "landmark", F.lit(0).alias("d"))
     levels = [_freeze(level)]
-    for step in range(1, max_rounds + 1):
-        # Every level is a checkpoint, so the union of the levels found so far
-        # has a short lineage and is never rewritten.
+    for step in count(1):
+        # Every level is a checkpoint; they are merged now and then, so the plan stays short.
         seen = _union(levels).select("v", "landmark")
         frontier = levels[-1]
         nxt = (frontier.join(pairs, frontier.v == pairs.dst).select(F.col("src").alias("v"), "landmark")
@@ -215,8 +217,8 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[in
         if nxt.isEmpty():
             break
         levels.append(nxt)
-    else:
-        raise RuntimeError("shortest paths did not settle within max_rounds")
+        if len(levels) > MERGE_LEVELS:
+            levels = [_freeze(_union(levels[:-1])), nxt]
     dist = _union(levels)
     entries = F.collect_list(F.when(F.col("landmark").isNotNull(),
                                     F.struct(F.col("landmark").cast("bigint"), F.col("d").cast("int"))))
@@ -342,7 +344,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _symmetric(linked.union(own))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id of each undirected component.
 
     Alternating large-star and small-star rounds turn every component into a
@@ -352,7 +354,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     ids = vertices.select("id").distinct()
     e = _freeze(_symmetric(undirected_pairs(edges).select("a", "b")))
-    for _ in range(max_rounds):
+    while True:
         e = _freeze(_small_star(_large_star(e)))
         # A star: every edge joins a vertex without smaller neighbours to a
         # vertex whose only neighbour it is.
@@ -366,21 +368,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                    leaves, (F.col("b") == F.col("l")) & (F.col("a") == F.col("r")), "left_anti")))
         if bad.isEmpty():
             break
-    else:
-        raise RuntimeError("components did not settle within max_rounds")
     parent = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
     return (ids.join(parent, ids.id == parent.a, "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
-def component_sizes(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def component_sizes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component, component_size)`` for every vertex."""
-    comps = connected_components(vertices, edges, max_rounds)
+    comps = connected_components(vertices, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select("id", "component", "component_size")
 
 
-def spanning_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def spanning_forest(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """A breadth-first spanning tree per component, rooted at its smallest id.
 
     Direction and multiplicity are ignored. One row per vertex: ``component``,
@@ -397,7 +397,7 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
     und = _freeze(undirected_pairs(edges))
     state = _freeze(vertices.select("id").distinct().select(
         "id", F.col("id").alias("component"), F.lit(0).alias("depth"), F.lit(None).cast("bigint").alias("parent")))
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         offers = (und.join(state.select(F.col("id").alias("b"), F.col("component").alias("r")), "b")
                   .groupBy("a").agg(F.min(F.struct("r", "b")).alias("o")))
         moved = F.coalesce(F.col("o.r") < F.col("component"), F.lit(False))
@@ -410,7 +410,5 @@ def spanning_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
         state = new.drop("_moved")
         if new.filter("_moved").isEmpty():
             break
-    else:
-        raise RuntimeError("spanning forest did not settle within max_rounds")
     return state.select("id", F.col("component").cast("bigint"), F.col("depth").cast("int"),
                         F.col("parent").cast("bigint"))

@@ -9,15 +9,17 @@ from collections.abc import Sequence
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes, \
     RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator, \
-    MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import FeatureHasher, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.session import checkpoint_root
+#: Bins of the seeded split's draw.
+SPLIT_BINS = 10_000
+#: Rounds after which k-means counts as not settling.
+KMEANS_ROUNDS = 100_000
 
 
 def hash_features(df: DataFrame, columns: Sequence[str], size: int = 1024, out: str = "features") -> DataFrame:
@@ -43,15 +45,22 @@ def label_indexer(df: DataFrame, column: str, out: str = "label", invalid: str =
 def seeded_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Split rows into training and test sets with a fixed seed.
 
-    Each row draws a seeded uniform number, frozen by a reliable checkpoint
-    so that both sides see the same draw even after a lost executor; the cut
-    is the draw's ``train_share`` quantile, so the training share is exact up
-    to ties rather than binomially spread.
+    A row's draw is a hash of the seed, its columns and its number among equal
+    rows, so the split does not depend on partitioning or row order. The cut is
+    the draw's ``train_share`` quantile over ``SPLIT_BINS`` bins, which makes
+    the training share exact up to one bin.
     """
-    checkpoint_root(df.sparkSession)
-    drawn = df.withColumn("_u", F.rand(seed)).checkpoint(eager=True)
-    cut = drawn.approxQuantile("_u", [train_share], 1e-4)[0]
-    return (drawn.filter(F.col("_u") <= cut).drop("_u"), drawn.filter(F.col("_u") > cut).drop("_u"))
+    content = F.xxhash64(*df.columns)
+    copy = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+    drawn = df.withColumn("_content", content).withColumn("_bin", F.pmod(
+        F.xxhash64(F.lit(seed), "_content", copy), F.lit(SPLIT_BINS))).drop("_content")
+    counts = sorted((row._bin, row["count"]) for row in drawn.groupBy("_bin").count().collect())
+    wanted, cut = round(train_share * sum(number for _, number in counts)), 0
+    for place, number in counts:
+        if wanted < number / 2:
+            break
+        wanted, cut = wanted - number, place + 1
+    return drawn.filter(F.col("_bin") < cut).drop("_bin"), drawn.filter(F.col("_bin") >= cut).drop("_bin")
 
 
 def keyed_split(df: DataFrame, key: str | list[str], train_share: float = 0.7,
@@ -71,7 +80,8 @@ def classifier(kind: str, seed: int = 42, trees: int = 1, depth: int = 5):
     if kind == "decision_tree":
         return DecisionTreeClassifier(maxDepth=depth, impurity="gini", seed=seed)
     if kind == "random_forest":
-        return RandomForestClassifier(numTrees=trees, maxDepth=depth, impurity="gini", seed=seed)
+        # A single tree has no others to average with, so it sees every training row.
+        return RandomForestClassifier(numTrees=trees, maxDepth=depth, impurity="gini", seed=seed, bootstrap=trees > 1)
     raise ValueError(f"unknown classifier {kind!r}")
 
 
@@ -87,12 +97,17 @@ def auc(predictions: DataFrame, score: str = "p1", label: str = "label") -> floa
 
 
 def class_metrics(predictions: DataFrame, label: str = "label") -> dict[str, float]:
-    """Accuracy and weighted precision, recall and F1 over predictions."""
-    out = {}
-    for name, metric in [("accuracy", "accuracy"), ("weighted_precision", "weightedPrecision"),
-                         ("weighted_recall", "weightedRecall"), ("weighted_f1", "f1")]:
-        ev = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction", metricName=metric)
-        out[name] = float(ev.evaluate(predictions))
+    """Accuracy and weighted precision, recall and F1, from one count of label and prediction pairs."""
+    pairs = {(row[0], row[1]): row[2] for row in predictions.groupBy(label, "prediction").count().collect()}
+    total, right = sum(pairs.values()), sum(number for (a, b), number in pairs.items() if a == b)
+    out = {"accuracy": right / total, "weighted_precision": 0.0, "weighted_recall": 0.0, "weighted_f1": 0.0}
+    for kind in {a for a, _ in pairs}:
+        hit = pairs.get((kind, kind), 0)
+        actual = sum(number for (a, _), number in pairs.items() if a == kind)
+        predicted = sum(number for (_, b), number in pairs.items() if b == kind)
+        for name, value in (("precision", hit / predicted if predicted else 0.0), ("recall", hit / actual),
+                            ("f1", 2 * hit / (actual + predicted))):
+            out[f"weighted_{name}"] += value * actual / total
     return out
 
 
@@ -111,7 +126,10 @@ def least_squares(df: DataFrame, label: str):
 def kmeans(df: DataFrame, k: int = 2, seed: int = 42):
     """k-means run to a fixed point (no centre moves), so centres are the means of
     their points and every point is nearest its own centre."""
-    return KMeans(k=k, seed=seed, maxIter=1000, tol=0.0).fit(df)
+    model = KMeans(k=k, seed=seed, maxIter=KMEANS_ROUNDS, tol=0.0).fit(df)
+    if model.summary.numIter >= KMEANS_ROUNDS:
+        raise RuntimeError(f"centres still move after {KMEANS_ROUNDS} rounds")
+    return model
 
 
 def silhouette(predictions: DataFrame) -> float:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -117,7 +118,7 @@ def near(p: DataFrame, field: str, first: str, second: str, slop: int = 2) -> Da
 
 def fuzzy_edits(word: str, similarity: float) -> int:
     """Edits allowed for a fuzzy word: ``min(2, floor((1 - similarity) * length))``."""
-    return min(2, math.floor((1.0 - similarity) * len(word)))
+    return min(2, math.floor((1 - Decimal(str(similarity))) * len(word)))
 
 
 def _swaps(word: str) -> list[str]:

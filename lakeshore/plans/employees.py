@@ -169,13 +169,19 @@ LOAD_SCHEMA = ("employee_id bigint, department string, lastname string, years_wi
                "hiredate date, jobtitle string, salary decimal(38,0), managerid bigint")
 
 
-def checked_load(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+def checked_load(spark: SparkSession, path: str, sep: str = "|", out: str | None = None) -> DataFrame:
     """Bulk-load delimited employee lines (first line of each file is the header).
 
-    Returns the accepted rows; see ``checked_load_parts`` for the rejects and
-    the counts.
+    Returns the accepted rows. With ``out``, they are stored there as
+    ``accepted``, beside the ``rejected`` lines with their reasons and a
+    ``report`` of both counts.
     """
-    return accepted(checked_load_parts(spark, path, sep))
+    parsed = checked_load_parts(spark, path, sep)
+    if out is None:
+        return accepted(parsed)
+    for name, part in (("accepted", accepted), ("rejected", rejected), ("report", load_report)):
+        part(parsed).write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/accepted")
 
 
 def checked_load_parts(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:

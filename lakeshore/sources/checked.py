@@ -13,18 +13,17 @@ from lakeshore.functions.columns import split_list
 
 
 def read_lines_after_header(spark: SparkSession, path: str) -> DataFrame:
-    """Lines (``value``) of text files, the first line of each file dropped as its header.
+    """Lines (``value``) of text files, whole and with blank ones, the first line of each file dropped as its header.
 
-    The CSV reader drops a file's first line only in the task that reads the
-    start of that file, so large files still split across tasks. Quoting and
-    separators are switched off so each line arrives whole (a line holding
-    the control character U+0001 is cut there). Blank lines are skipped.
+    Rows of a scan are numbered in reading order, so a file's header is the
+    lowest number in the block at its start, and large files still split
+    across tasks.
     """
-    return (spark.read.schema("value string")
-            .options(header=True, sep="\u0001", quote="\u0000", escape="\u0000", comment="\u0000",
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE",
-                     nullValue="\u0000", emptyValue="")
-            .csv(path))
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"))
+    headers = lines.groupBy("_file").agg(F.min(F.when(F.col("_block") == 0, F.col("_row"))).alias("_row"))
+    return lines.join(headers, ["_file", "_row"], "left_anti").select("value")
 
 
 def _parse(cell: Column, dt: T.DataType) -> tuple[Column, Column]:

@@ -27,14 +27,15 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, multi_line: bool = False) -> DataFrame:
     """CSV read with a declared schema applied by position.
 
-    An empty cell is NULL; a cell that does not parse as its column's type
+    With ``multi_line``, quoted cells may hold line breaks; each file is then
+    read by one task, so large inputs should come as many files. An empty cell is NULL; a cell that does not parse as its column's type
     becomes NULL and the rest of the row is kept.
     """
     return (spark.read.schema(schema)
-            .options(header=header, enforceSchema=True, mode="PERMISSIVE", escape='"',
+            .options(header=header, multiLine=multi_line, enforceSchema=True, mode="PERMISSIVE", escape='"',
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             .csv(path))
 

@@ -57,3 +57,8 @@ def test_ratio_true_and_truncating(spark):
     df = spark.createDataFrame([(7, 2), (-7, 2), (1, 0)], "a int, b int")
     assert [r[0] for r in df.select(ratio("a", "b")).collect()] == [3.5, -3.5, None]
     assert [r[0] for r in df.select(ratio("a", "b", integer=True)).collect()] == [3, -3, None]
+
+
+def test_truncating_division_is_exact_beyond_doubles(spark):
+    row = spark.sql("SELECT 9007199254740993L AS a, 1L AS b").select(ratio("a", "b", integer=True)).first()
+    assert row[0] == 9007199254740993

@@ -69,3 +69,9 @@ def test_keyed_split_depends_only_on_the_key(spark):
     assert sorted(r.id for r in a_train.collect()) == sorted(r.id for r in b_train.collect())
     assert a_train.join(a_test, "k").count() == 0
     assert 0.6 < a_train.count() / 2000 < 0.8
+
+
+def test_seeded_split_does_not_depend_on_partitioning(spark):
+    rows = spark.range(1000).selectExpr("id % 400 AS a", "cast(id % 7 AS string) AS b")
+    splits = [ml.seeded_split(rows.repartition(n), 0.7, 3)[0].groupBy("a", "b").count().collect() for n in (1, 7)]
+    assert sorted(splits[0]) == sorted(splits[1]) and sum(r["count"] for r in splits[0]) in range(695, 706)

@@ -4,6 +4,8 @@ import uuid
 import pytest
 from pyspark.sql import types as T
 
+from lakeshore.sources.checked import read_lines_after_header
+from lakeshore.sources.files import read_csv_typed
 from lakeshore.sources import catalog, checked, files, jdbc
 from lakeshore.streaming import batches
 
@@ -115,3 +117,17 @@ def test_typed_csv_reads_quoted_multiline_values(spark, scratch):
     assert [tuple(r) for r in rows] == [(1, 'two\nlines, and "quotes"'), (2, None)]
     strings = files.read_csv_strings(spark, f"{scratch}/q.csv").collect()
     assert [tuple(r) for r in strings] == [("1", 'two\nlines, and "quotes"'), ("2", None)]
+
+
+def test_checked_lines_arrive_whole(spark, scratch):
+    # Invented lines, one with a control character and one blank.
+    with open(f"{scratch}/lines.txt", "w") as file:
+        file.write("id|name\n1|a\x01b\n\n2|c\n")
+    assert [r.value for r in read_lines_after_header(spark, f"{scratch}/lines.txt").collect()] == ["1|a\x01b", "", "2|c"]
+
+
+def test_typed_csv_keeps_quoted_line_breaks(spark, scratch):
+    with open(f"{scratch}/rows.csv", "w") as file:
+        file.write('id,name\n1,"a\nb"\n2,c\n')
+    rows = read_csv_typed(spark, f"{scratch}/rows.csv", "id int, name string", multi_line=True).collect()
+    assert [tuple(r) for r in rows] == [(1, "a\nb"), (2, "c")]
