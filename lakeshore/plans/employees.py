@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import latest_by_key
-from lakeshore.sources.checked import accepted, load_checked, read_lines_after_header
+from lakeshore.sources.checked import accepted, load_checked, load_report, read_lines_after_header, rejected
 from lakeshore.sources.keyed import merge_keyed_table, save_keyed_table, upsert, write_keyed
 from lakeshore.tables import read_table
 
