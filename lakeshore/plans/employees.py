@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import latest_by_key
@@ -72,6 +72,22 @@ def merge_into_store(name: str, writes: DataFrame, new_name: str, buckets: int =
     return merge_keyed_table(name, ok, ["employee_id"], WRITE_ORDER, new_name, buckets, location)
 
 
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per version of an employee, with the span of time in which it held.
+
+    A write whose state columns equal those of the write before continues its version.
+    """
+    rest = [c for c in WRITE_COLUMNS if c not in ("employee_id", "written_at")]
+    known = _writes(spark, data_dir).filter(F.col("employee_id").isNotNull())
+    writes = latest_by_key(known, ["employee_id", "written_at"], rest, rest)
+    by_time = Window.partitionBy("employee_id").orderBy("written_at")
+    state = F.struct(*STATE_COLUMNS[1:])
+    versions = writes.withColumn("_before", F.lag(state).over(by_time)).where(~F.col("_before").eqNullSafe(state))
+    until = F.lead("written_at").over(by_time)
+    return versions.select("employee_id", F.col("written_at").alias("valid_from"), until.alias("valid_to"),
+                           until.isNull().alias("is_current"), *STATE_COLUMNS[1:])
+
+
 def current_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per employee id with its current department, title, salary and so on.
 
@@ -239,3 +255,15 @@ SELECT gender, employee_id, department, firstname, lastname, b_mon, b_day, b_yea
 """
 
 DEPARTMENT_HEADCOUNT_SQL = f"SELECT department, COUNT(*) AS employees FROM ({_CURRENT_SQL}) GROUP BY department"
+
+HISTORY_SQL = f"""
+WITH writes AS (SELECT * FROM employee_writes WHERE employee_id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY employee_id, written_at
+                  ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in WRITE_COLUMNS[1:-1])}) = 1),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY written_at) AS place FROM writes),
+versions AS (SELECT b.* FROM numbered b LEFT JOIN numbered a ON a.employee_id = b.employee_id AND a.place = b.place - 1
+             WHERE a.place IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in STATE_COLUMNS[1:])})
+SELECT employee_id, written_at AS valid_from, lead(written_at) OVER w AS valid_to, lead(written_at) OVER w IS NULL AS is_current,
+       {", ".join(STATE_COLUMNS[1:])}
+FROM versions WINDOW w AS (PARTITION BY employee_id ORDER BY written_at)
+"""

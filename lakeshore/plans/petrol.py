@@ -20,15 +20,28 @@ def _write(df: DataFrame, out: str | None) -> DataFrame:
     return df
 
 
-def volume_by_distributor(petrol: DataFrame, out: str | None = None) -> DataFrame:
-    """Total outgoing volume per distributor name; suppliers sharing a name are one group."""
-    return _write(sum_by(petrol, "distributer_name", "vol_out", "total_vol_out"), out)
+def _totals(petrol: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Outgoing volume per name. With ``names``, volumes are summed per id before they are joined."""
+    if names is not None:
+        petrol = sum_by(petrol, "distributer_id", "vol_out", "vol_out").join(names, "distributer_id")
+    return sum_by(petrol, "distributer_name", "vol_out", "total_vol_out")
 
 
-def top_distributors(petrol: DataFrame, k: int = 10, out: str | None = None) -> DataFrame:
-    """The ``k`` names with the largest total outgoing volume (NULL totals last, ties by name)."""
-    totals = sum_by(petrol, "distributer_name", "vol_out", "total_vol_out")
-    best = top_k(totals, [F.desc_nulls_last("total_vol_out"), F.asc_nulls_last("distributer_name")], k)
+def volume_by_distributor(petrol: DataFrame, out: str | None = None, names: DataFrame | None = None) -> DataFrame:
+    """Total outgoing volume per distributor name; suppliers sharing a name are one group.
+
+    Where ``petrol`` lacks the names, ``names`` gives the ``distributer_name`` of each ``distributer_id``.
+    """
+    return _write(_totals(petrol, names), out)
+
+
+def top_distributors(petrol: DataFrame, k: int = 10, out: str | None = None,
+                     names: DataFrame | None = None) -> DataFrame:
+    """The ``k`` names with the largest total outgoing volume (NULL totals last, ties by name).
+
+    ``names`` is as in ``volume_by_distributor``.
+    """
+    best = top_k(_totals(petrol, names), [F.desc_nulls_last("total_vol_out"), F.asc_nulls_last("distributer_name")], k)
     return _write(best, out)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import to_int
@@ -57,6 +57,39 @@ def treatment_counts(spark: SparkSession, data_dir: str, out: str | None = None)
     return df
 
 
+def treatment_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respondents per country and the share of them who answered Yes to treatment."""
+    number = F.count(F.lit(1))
+    return _survey(spark, data_dir).groupBy("country").agg(
+        number.alias("n_respondents"), (F.count_if(F.col("treatment") == "Yes") / number).alias("yes_share"))
+
+
+# Questions whose answers may go together with treatment: all but free text and the time of answering.
+QUESTIONS = [c for c in COLUMNS if c not in ("timestamp", "age", "comments", "treatment")]
+
+
+def treatment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions by the strength of association (Cramer's V) of their answers with treatment.
+
+    One pass counts every question's answers by treatment; all that follows works on those counts.
+    """
+    answers = F.array(*(F.struct(F.lit(q).alias("question"), F.col(q).alias("answer")) for q in QUESTIONS))
+    cells = _survey(spark, data_dir).select("treatment", F.inline(answers)).groupBy("question", "answer", "treatment").count()
+
+    def total(*keys: str):
+        return F.sum("count").over(Window.partitionBy("question", *keys))
+
+    # The squared deviations of all cells, empty ones too, add up to n * (sum of count^2 / (row * column) - 1).
+    part = F.col("count") * F.col("count") / (total("answer") * total("treatment"))
+    per = cells.select("*", part.alias("part"), total().alias("n")).groupBy("question", "n").agg(
+        F.sum("part").alias("parts"), F.count_distinct(F.struct("answer")).alias("a"), F.count_distinct(F.struct("treatment")).alias("t"))
+    degrees = (F.col("a") - 1) * (F.col("t") - 1)
+    chi_squared = F.when(degrees == 0, 0.0).otherwise(F.greatest(F.col("n") * (F.col("parts") - 1), F.lit(0.0)))
+    return per.select("question", chi_squared.alias("chi_squared"), degrees.alias("degrees"), F.when(
+        degrees > 0, F.sqrt(chi_squared / (F.col("n") * F.least(F.col("a") - 1, F.col("t") - 1)))).alias("cramers_v")).orderBy(
+            F.desc_nulls_last("cramers_v"), "question")
+
+
 def keyed_self_join(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Two column projections joined back on (timestamp, age, state).
 
@@ -129,3 +162,23 @@ FROM t GROUP BY treatment
 
 NTH_ROW_SQL = "SELECT * FROM survey ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in COLUMNS) + \
     " LIMIT 1 OFFSET 12"
+
+TREATMENT_SHARE_SQL = """
+SELECT country, COUNT(*) AS n_respondents, COUNT(*) FILTER (treatment = 'Yes') / COUNT(*) AS yes_share
+FROM survey GROUP BY country
+"""
+
+TREATMENT_DRIVERS_SQL = f"""
+WITH answers AS (UNPIVOT (SELECT treatment AS sought, {", ".join(QUESTIONS)} FROM survey)
+                 ON {", ".join(QUESTIONS)} INTO NAME question VALUE answer),
+r AS (SELECT question, answer, COUNT(*) AS r FROM answers GROUP BY ALL),
+c AS (SELECT question, sought, COUNT(*) AS c FROM answers GROUP BY ALL),
+o AS (SELECT question, answer, sought, COUNT(*) AS o FROM answers GROUP BY ALL),
+cells AS (SELECT question, answer, sought, COALESCE(o, 0) AS o, r * c / (SELECT COUNT(*) FROM survey) AS e
+          FROM r JOIN c USING (question) LEFT JOIN o USING (question, answer, sought)),
+sums AS (SELECT question, SUM((o - e) * (o - e) / e) AS x, COUNT(DISTINCT answer) - 1 AS a, COUNT(DISTINCT sought) - 1 AS t
+         FROM cells GROUP BY question)
+SELECT question, x AS chi_squared, a * t AS degrees,
+       CASE WHEN a * t > 0 THEN sqrt(x / ((SELECT COUNT(*) FROM survey) * least(a, t))) END AS cramers_v
+FROM sums ORDER BY cramers_v DESC NULLS LAST, question
+"""

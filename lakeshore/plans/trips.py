@@ -6,7 +6,7 @@ job counts trips.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import count_by, secondary_sort, summarize_by
@@ -46,6 +46,42 @@ def start_hour(date: Column | str) -> Column:
     return F.regexp_extract(c, r" (\d{1,2}):\d{2}\z", 1).try_cast("int")
 
 
+def trip_time(date: Column | str) -> Column:
+    """An ``M/D/YYYY H:MM`` text date as a time without a zone; NULL where it can't be read."""
+    c = F.col(date) if isinstance(date, str) else date
+    month, day, year, hour, minute = (
+        F.regexp_extract(c, _DATE + r" (\d{1,2}):(\d{2})\z", i).try_cast("int") for i in range(1, 6))
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+
+
+def daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and their difference per station and day of distinct trips.
+
+    An end without a terminal or a readable date drops out alone; the trip's other end counts.
+    """
+    df = distinct_trips(spark, data_dir, ["start_terminal", "start_date", "end_terminal", "end_date"])
+    ends = [F.struct(F.col(f"{end}_terminal").alias("station_id"), trip_time(f"{end}_date").cast("date").alias("day"),
+                     F.lit(out).alias("departures"), F.lit(1 - out).alias("arrivals"))
+            for end, out in (("start", 1), ("end", 0))]
+    flow = df.select(F.inline(F.array(*ends))).dropna().groupBy("station_id", "day").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    return flow.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that start at another terminal than the bike's previous trip ended at, so
+    that somebody moved the bike in between, with the minutes that it was idle."""
+    df = distinct_trips(spark, data_dir, ["bike_no", "start_date", "start_terminal", "end_date", "end_terminal"])
+    timed = df.select("trip_id", "bike_no", "start_terminal", "end_terminal", trip_time("start_date").alias("started"),
+                      trip_time("end_date").alias("ended")).where("started is not null")
+    before = F.lag(F.struct("trip_id", "end_terminal", "ended")).over(
+        Window.partitionBy("bike_no").orderBy("started", "trip_id"))
+    return timed.withColumn("before", before).where("before.end_terminal <> start_terminal").select(
+        "trip_id", "bike_no", F.col("before.trip_id").alias("previous_trip_id"),
+        F.col("before.end_terminal").alias("moved_from"), F.col("start_terminal").alias("moved_to"),
+        F.expr("cast(cast(started - before.ended as interval minute) as bigint)").alias("idle_minutes"))
+
+
 def hourly_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips per start hour of day and subscriber type."""
     df = distinct_trips(spark, data_dir, ["start_date", "subscriber_type"])
@@ -142,3 +178,22 @@ FROM (SELECT DISTINCT * FROM trips) GROUP BY 1, 2
 """
 
 TOTAL_SORT_SQL = "SELECT * FROM trips ORDER BY duration, trip_id"
+
+DAILY_NET_FLOW_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trips),
+ends AS (SELECT start_terminal AS station_id, CAST(try_strptime(start_date, '%m/%d/%Y %H:%M') AS DATE) AS day, 1 AS d, 0 AS a FROM t
+         UNION ALL SELECT end_terminal, CAST(try_strptime(end_date, '%m/%d/%Y %H:%M') AS DATE), 0, 1 FROM t)
+SELECT station_id, day, CAST(SUM(d) AS BIGINT) AS departures, CAST(SUM(a) AS BIGINT) AS arrivals,
+       CAST(SUM(a) - SUM(d) AS BIGINT) AS net_flow
+FROM ends WHERE station_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL
+"""
+
+BIKE_RELOCATIONS_SQL = """
+WITH t AS (SELECT DISTINCT *, try_strptime(start_date, '%m/%d/%Y %H:%M') AS started,
+                  try_strptime(end_date, '%m/%d/%Y %H:%M') AS ended FROM trips),
+chain AS (SELECT *, lag(trip_id) OVER w AS previous_trip_id, lag(end_terminal) OVER w AS moved_from, lag(ended) OVER w AS stopped
+          FROM t WHERE started IS NOT NULL WINDOW w AS (PARTITION BY bike_no ORDER BY started, trip_id))
+SELECT trip_id, bike_no, previous_trip_id, moved_from, start_terminal AS moved_to,
+       date_diff('minute', stopped, started) AS idle_minutes
+FROM chain WHERE moved_from <> start_terminal
+"""

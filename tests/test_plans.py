@@ -36,6 +36,11 @@ CASES = [
     (trips.duration_summary_by_station, trips.DURATION_SUMMARY_SQL),
     (trips.monthly_by_subscriber, trips.MONTHLY_BY_SUBSCRIBER_SQL),
     (trips.total_sort, trips.TOTAL_SORT_SQL),
+    (trips.daily_net_flow, trips.DAILY_NET_FLOW_SQL),
+    (trips.bike_relocations, trips.BIKE_RELOCATIONS_SQL),
+    (employees.history, employees.HISTORY_SQL),
+    (survey.treatment_share_by_country, survey.TREATMENT_SHARE_SQL),
+    (survey.treatment_drivers, survey.TREATMENT_DRIVERS_SQL),
     (survey.state_filter, survey.STATE_FILTER_SQL),
     (survey.duplicates, survey.DUPLICATES_SQL),
     (survey.state_union_abroad, survey.STATE_UNION_ABROAD_SQL),
