@@ -3,6 +3,8 @@ regression, least-squares price fit, label indexing and k-means."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,14 @@ def symboling_logistic_regression(spark: SparkSession, data_dir: str, seed: int
         "n_test bigint, accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double")
 
 
+def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars with a price and all of its terms, and these as ``features``."""
+    cars = _cars(spark, data_dir).select("make", *PRICE_TERMS, "price").dropna(subset=["price", *PRICE_TERMS])
+    return ml.assemble(cars, PRICE_TERMS)
+
+
 def _price_fit(spark: SparkSession, data_dir: str):
-    cars = _cars(spark, data_dir).select("price", *PRICE_TERMS).dropna()
-    rows = ml.assemble(cars.withColumn("price", F.col("price").cast("double")), PRICE_TERMS)
-    return ml.least_squares(rows, "price")
+    return ml.least_squares(_priced(spark, data_dir).withColumn("price", F.col("price").cast("double")), "price")
 
 
 def price_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +75,16 @@ def price_regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "n_rows bigint, rmse double, r2 double")
 
 
+def price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted price and residual of every car in the price fit, to find cars priced far
+    from their specifications. The fit's iterations and objective history are logged."""
+    model = _price_fit(spark, data_dir)
+    logging.getLogger(__name__).info("price fit: %d iterations, objective history %s",
+                                     model.summary.totalIterations, list(model.summary.objectiveHistory))
+    return model.setPredictionCol("predicted").transform(_priced(spark, data_dir)).select(
+        "make", *PRICE_TERMS, "price", "predicted", (F.col("price") - F.col("predicted")).alias("residual"))
+
+
 def car_kmeans(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 42) -> DataFrame:
     """k-means over (horsepower, city_mpg, price): per cluster its size, centre and
     the silhouette of the whole clustering."""

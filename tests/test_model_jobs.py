@@ -104,3 +104,14 @@ def test_single_model_auc_report_matches_the_comparison(spark, data):
     table = {r.model: r.auc for r in nephritis.model_auc(spark, data).collect()}
     one = nephritis.test_auc(spark, data, "decision_tree").first()
     assert one.model == "decision_tree" and abs(one.auc - table["decision_tree"]) < 1e-12
+
+
+def test_price_residuals_sum_to_zero_and_agree_with_the_summary(spark, data_root, caplog):
+    folder = os.path.join(data_root, "sf0.01")
+    with caplog.at_level("INFO"):
+        rows = cars.price_residuals(spark, folder).collect()
+    summary = cars.price_regression_summary(spark, folder).first()
+    assert len(rows) == summary.n_rows
+    assert abs(sum(r.residual for r in rows)) < 1e-3
+    assert abs((sum(r.residual ** 2 for r in rows) / len(rows)) ** 0.5 - summary.rmse) < 1e-6 * summary.rmse
+    assert "objective history" in caplog.text
