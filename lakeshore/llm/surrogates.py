@@ -1,9 +1,11 @@
 """Personal data in text, replaced by surrogates.
 
 E-mail addresses, telephone, card, account and social-security numbers, network
-addresses and names after a title are detected. Each gets a replacement derived
-from a secret key and its value, so one person keeps one surrogate in all
-documents and spellings. Replacements keep the type, the format, the script and
+addresses and names after a title are detected; the words of such a name are then
+also replaced wherever else they stand in that text. Each value gets a replacement
+derived from a secret key and itself, so it keeps one surrogate in all documents and
+spellings. Given and family names are values of their own, which lets a person be
+followed from "Mrs. Ana Lopez" to "Lopez". Replacements keep the type, the format, the script and
 the gender that a title gives. Surrogates are checked over the whole corpus: where
 two values would get the same one, or one that really occurs, the later values are
 derived again.
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm.spans import match_texts
 from lakeshore.session import checkpoint_root
 
+NAME = r"\p{Lu}\p{Ll}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа)"
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|господин)"
@@ -28,7 +31,7 @@ PATTERNS = {
     "security": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)*",
+    "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {NAME}(?:[ -]{NAME})*",
 }
 ANY = "|".join(PATTERNS.values())
 #: What stays in front of a replaced name or telephone number.
@@ -61,14 +64,35 @@ def kind_of(entity: Column) -> Column:
 
 def canonical(kind: Column, entity: Column) -> Column:
     """One spelling for all ways to write a value: lower case for addresses, digits
-    alone for numbers, gender and name without the title for people."""
-    name = F.lower(F.regexp_replace(entity, TITLE, ""))
+    alone for numbers. Names have ``name_parts`` instead."""
     return (F.when(kind == "email", F.lower(entity)).when(kind == "address", entity)
             .when(kind == "account", F.regexp_replace(entity, " ", ""))
-            .when(kind == "person", F.concat(F.when(entity.rlike(rf"^{FEMALE}"), "f:").otherwise("m:"), name))
             .otherwise(F.regexp_replace(F.regexp_replace(entity, COUNTRY, ""), "[^0-9]", "")))
 
 
+def name_parts(entity: Column) -> Column:
+    """The words of a name after a title, as an array of ``(kind, value, word)``.
+
+    The first of several names is a given name, whose value starts with the gender;
+    the others are family names. Both halves of a hyphenated name are of one kind.
+    """
+    gender = F.when(entity.rlike(rf"^{FEMALE}"), "f:").otherwise("m:")
+    names = F.split(F.regexp_replace(entity, TITLE, ""), " ")
+
+    def halves(name: Column, i: Column) -> Column:
+        given = (i == 0) & (F.size(names) > 1)
+        return F.transform(F.split(name, "-"), lambda word: F.struct(
+            F.when(given, "given").otherwise("family").alias("kind"),
+            F.concat(F.when(given, gender).otherwise(""), F.lower(word)).alias("value"), word.alias("word")))
+    return F.flatten(F.transform(names, halves))
+
+
+def mention_pattern(names: Column) -> Column:
+    """``ANY``, or a run of the words in ``names`` that is no part of an e-mail address."""
+    word = F.concat(F.lit(r"(?![A-Za-z0-9._%+-]*+@)(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})"), word, F.lit("(?:[ -]"), word, F.lit(")*"))
+
+
 def _byte(digest: Column, i: Column) -> Column:
     return F.conv(F.substring(digest, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
@@ -91,15 +115,24 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighed), F.lit(0), lambda a, b: a + b)
 
 
-def _person(value: Column, digest: Column, attempt: Column) -> Column:
-    def named(script: str) -> Column:
-        def pick(words: str, i: Column) -> Column:
-            return F.get(F.split(F.lit(words), " "), _byte(digest, i) % len(words.split()))
-        given = F.when(value.startswith("f:"), pick(GIVEN[script, "f"], F.lit(0))).otherwise(pick(GIVEN[script, "m"], F.lit(0)))
+def _name(kind: Column, value: Column, digest: Column, attempt: Column) -> Column:
+    def pick(words: str, i: Column) -> Column:
+        return F.get(F.split(F.lit(words), " "), _byte(digest, i) % len(words.split()))
+
+    def given(script: str) -> Column:
+        def joined(gender: str) -> Column:
+            # Later attempts make double names, as there are few single ones.
+            return F.array_join(F.array_distinct(F.transform(
+                F.sequence(F.lit(0), attempt), lambda i: pick(GIVEN[script, gender], i))), "-")
+        return F.when(value.startswith("f:"), joined("f")).otherwise(joined("m"))
+
+    def family(script: str) -> Column:
         parts = F.transform(F.sequence(F.lit(1), 3 + F.floor(attempt / 4).cast("int")), lambda i: pick(SYLLABLES[script], i))
-        ending = F.when(value.startswith("f:") & F.lit(script == "cyrillic"), "а").otherwise("")
-        family = F.concat(F.initcap(F.array_join(parts, "")), ending)
-        return F.when(value.contains(" "), F.concat(given, F.lit(" "), family)).otherwise(family)
+        ending = F.when(value.endswith("а") & F.lit(script == "cyrillic"), "а").otherwise("")
+        return F.concat(F.initcap(F.array_join(parts, "")), ending)
+
+    def named(script: str) -> Column:
+        return F.when(kind == "given", given(script)).otherwise(family(script))
     return F.when(value.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
 
@@ -114,11 +147,11 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     return (F.when(kind == "email", F.concat(F.substring(swapped, F.lit(1), F.length(value) - F.length(domain)), domain))
             .when(kind == "address", host)
             .when(kind == "card", F.concat(body, check.cast("string")))
-            .when(kind == "person", _person(value, digest, attempt)).otherwise(swapped))
+            .when(kind.isin("given", "family"), _name(kind, value, digest, attempt)).otherwise(swapped))
 
 
 def in_format(kind: Column, entity: Column, replacement: Column) -> Column:
-    """A surrogate written as the detected text was: same punctuation, spacing, capitals and title."""
+    """A surrogate written as the detected text was: same punctuation, spacing and capitals."""
     signs = F.split(F.when(kind == "email", replacement).otherwise(F.regexp_replace(replacement, "[^A-Za-z0-9]", "")), "")
 
     def step(state: Column, char: Column) -> Column:
@@ -131,9 +164,7 @@ def in_format(kind: Column, entity: Column, replacement: Column) -> Column:
     country = F.when(kind == "phone", F.regexp_extract(entity, COUNTRY, 0)).otherwise("")
     start = F.struct(F.lit(0).alias("at"), country.alias("out"))
     rest = F.substring(entity, F.length(country) + 1, F.length(entity))
-    return (F.when(kind == "address", replacement)
-            .when(kind == "person", F.concat(F.regexp_extract(entity, TITLE, 0), replacement))
-            .otherwise(F.aggregate(F.split(rest, ""), start, step)["out"]))
+    return F.when(kind == "address", replacement).otherwise(F.aggregate(F.split(rest, ""), start, step)["out"])
 
 
 def repeated_attempts(values: DataFrame, key: str) -> DataFrame:
@@ -163,6 +194,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
     the replaced values in order.
 
     Equal values of one type get equal surrogates, different values different ones.
+    In a text with titled names, their words count as names in all other places too,
+    as long as they are spelt with the same capitals and ending.
     A null text stays null and replaces nothing; text around the values is
     untouched. Columns named ``replaced`` or starting with ``_pii_`` are replaced or
     dropped. Keep ``key`` secret: with it, guesses of a value can be checked.
@@ -173,14 +206,36 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
         likely |= F.col(text).contains(sign)
     none = F.array().cast("array<string>")
     rows = docs.drop("replaced").withColumn("_pii_found", F.when(likely, match_texts(F.col(text), ANY)).otherwise(none))
-    typed = F.transform("_pii_found", lambda e: F.struct(kind_of(e).alias("kind"), e.alias("entity")))
+    titled = F.filter("_pii_found", lambda e: e.rlike(TITLE))
+    # Sorted, so that a word which is both counts as a family name where it stands alone.
+    rows = rows.withColumn("_pii_names", F.when(F.size(titled) > 0, F.array_sort(F.array_distinct(
+        F.flatten(F.transform(titled, name_parts))))))
+    rows = rows.withColumn("_pii_pattern", F.when(
+        F.col("_pii_names").isNotNull(), mention_pattern(F.array_distinct(F.col("_pii_names.word")))))
+    rows = rows.withColumn("_pii_found", F.when(F.col("_pii_pattern").isNotNull(), F.regexp_extract_all(
+        F.col(text), F.col("_pii_pattern"), F.lit(0))).otherwise(F.col("_pii_found")))
+
+    def mentioned(entity: Column) -> Column:
+        return F.transform(F.split(entity, "[ -]"), lambda word: F.get(
+            F.filter("_pii_names", lambda name: name["word"] == word), F.lit(0)))
+
+    def parts(kind: Column, entity: Column) -> Column:
+        return (F.when(kind != "person", F.array(F.struct(
+                    kind.alias("kind"), canonical(kind, entity).alias("value"), entity.alias("word"))))
+                .when(entity.rlike(TITLE), name_parts(entity)).otherwise(mentioned(entity)))
+
+    def kind_here(entity: Column) -> Column:
+        bare = F.col("_pii_names").isNotNull() & entity.rlike(rf"^{NAME}(?:[ -]{NAME})*$")
+        return F.when(bare, "person").otherwise(kind_of(entity))
+
+    typed = F.transform("_pii_found", lambda e: F.struct(kind_here(e).alias("kind"), e.alias("entity")))
     typed = F.transform(typed, lambda e: F.struct(
-        e["kind"].alias("kind"), e["entity"].alias("entity"), canonical(e["kind"], e["entity"]).alias("value")))
+        e["kind"].alias("kind"), e["entity"].alias("entity"), parts(e["kind"], e["entity"]).alias("parts")))
     rows = rows.withColumn("_pii_typed", F.when(F.size("_pii_found") > 0, typed))
 
     values = rows.where(F.size("_pii_found") > 0).select(
         F.xxhash64(text).alias("_pii_row"), F.explode("_pii_typed").alias("e")).where("e.kind is not null").select(
-            "_pii_row", "e.kind", "e.value").distinct().checkpoint()
+            "_pii_row", F.explode("e.parts").alias("e")).select("_pii_row", "e.kind", "e.value").distinct().checkpoint()
     again = repeated_attempts(values, key)
     entries = F.struct(F.concat_ws(":", "kind", "value").alias("name"), "attempt")
     by_row = (values.join(again, ["kind", "value"]).groupBy("_pii_row")
@@ -192,16 +247,25 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
     else:
         rows = rows.withColumn("_pii_again", F.lit(None).cast("map<string,int>"))
 
+    def drawn(part: Column) -> Column:
+        attempt = F.coalesce(F.element_at("_pii_again", F.concat_ws(":", part["kind"], part["value"])), F.lit(0))
+        return surrogate(part["kind"], part["value"], attempt, key)
+
+    def renamed(e: Column) -> Column:
+        title = F.regexp_extract(e["entity"], TITLE, 0)
+        gaps = F.split(F.substring(e["entity"], F.length(title) + 1, F.length(e["entity"])), NAME, -1)
+        return F.concat(title, F.array_join(F.zip_with(
+            gaps, F.transform(e["parts"], drawn), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""))
+
     def written(e: Column) -> Column:
-        attempt = F.coalesce(F.element_at("_pii_again", F.concat_ws(":", e["kind"], e["value"])), F.lit(0))
-        return F.when(e["kind"].isNull(), e["entity"]).otherwise(
-            in_format(e["kind"], e["entity"], surrogate(e["kind"], e["value"], attempt, key)))
+        return (F.when(e["kind"].isNull(), e["entity"]).when(e["kind"] == "person", renamed(e))
+                .otherwise(in_format(e["kind"], e["entity"], drawn(F.get(e["parts"], F.lit(0))))))
 
-    pieces = F.zip_with(F.split(text, ANY, -1), F.transform("_pii_typed", written),
-                        lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    gaps = F.when(F.col("_pii_pattern").isNotNull(), F.split(text, F.col("_pii_pattern"), -1)).otherwise(F.split(text, ANY, -1))
+    pieces = F.zip_with(gaps, F.transform("_pii_typed", written), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     return (rows.withColumn(text, F.when(F.size("_pii_found") > 0, F.array_join(pieces, "")).otherwise(F.col(text)))
             .withColumn("replaced", F.coalesce(F.array_compact(F.transform("_pii_typed", lambda e: e["kind"])), none))
-            .drop("_pii_found", "_pii_typed", "_pii_again", "_pii_row"))
+            .drop("_pii_found", "_pii_names", "_pii_pattern", "_pii_typed", "_pii_again", "_pii_row"))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "lakeshore") -> DataFrame:
