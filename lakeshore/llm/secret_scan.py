@@ -42,14 +42,13 @@ def random_samples(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.lit(True).alias("is_random"))
 
 
-def ordinary_samples(docs: DataFrame, text: str = "text", max_documents: int = 2000) -> DataFrame:
-    """Words and identifiers of up to ``max_documents`` documents that hold no
-    pattern-matched secret, chosen by the hash of their text."""
+def ordinary_samples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Words and identifiers of all documents that hold no pattern-matched secret.
+    Copies of a text count once, so no group of them outweighs the others."""
     clean = docs.where(~F.col(text).rlike(f"{ASSIGN}|{ACCESS}|{HEX}"))
-    chosen = clean.select(text).orderBy(F.xxhash64(text), text).limit(max_documents)
     words = F.array_distinct(match_texts(F.col(text), "[A-Za-z0-9+/_=-]{5,}"))
     forms = F.explode(F.concat(words, F.transform(words, F.upper)))  # constants are written in capitals
-    return chosen.select(forms.alias("value"), F.lit(False).alias("is_random"))
+    return clean.select(text).distinct().select(forms.alias("value"), F.lit(False).alias("is_random"))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -61,12 +60,14 @@ def train(samples: DataFrame) -> list[float]:
     """
     chars = F.split("value", "")
     pairs = F.zip_with(chars, F.slice(chars, F.lit(2), F.size(chars)), lambda a, b: F.ascii(a) * CODES + F.ascii(b))
-    counted = (samples.where(F.length("value") > 1).select("is_random", F.explode(pairs).alias("pair"))
-               .where("pair is not null").groupBy("is_random", "pair").count().collect())
+    # Words repeat, so they are counted before they are taken apart.
+    values = samples.where(F.length("value") > 1).groupBy("is_random", "value").agg(F.count("*").alias("times"))
+    counted = (values.select("is_random", "times", F.explode(pairs).alias("pair"))
+               .where(F.col("pair").between(0, CODES * CODES - 1))
+               .groupBy("is_random", "pair").agg(F.sum("times").alias("times")).collect())
     tables = {kind: [1.0] * (CODES * CODES) for kind in (True, False)}
     for row in counted:
-        if 0 <= row.pair < CODES * CODES:
-            tables[row.is_random][row.pair] += row["count"]
+        tables[row.is_random][row.pair] += row.times
     ratio = []
     for first in range(CODES):
         rows = {kind: table[first * CODES:(first + 1) * CODES] for kind, table in tables.items()}
