@@ -16,11 +16,11 @@ from lakeshore.session import checkpoint_root, work_dir
 BROADCAST_IDS = 1_000_000
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less those whose id is in ``ids``."""
+def _without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` less those whose ``key`` is in ``ids``."""
     checkpoint_root(docs.sparkSession)
     ids = ids.distinct().checkpoint()
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +32,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
-    Rows that repeat an id count as one document; texts without words all stay."""
-    groups = near_duplicates(docs).checkpoint()
-    firsts = _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return firsts
-    return _without(firsts, repeated).union(firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    Rows that share an id but not a text are documents of their own; texts without
+    words all stay."""
+    checkpoint_root(spark)
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:
+        # Rows are numbered in the order of their ids, and stored so that the numbers stay.
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        rows = ordered.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return _without(rows, groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "_row").drop("_row")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeshore.llm import bpe_tree, chat, lattice, ngram_join, packing
 
 
@@ -93,3 +94,11 @@ def test_conversations_read_back(spark):
 
 def test_word_hashes_of_an_empty_batch():
     assert [len(part) for part in ngram_join.gram_sets(pa.array([], pa.string()), 4)] == [0, 1]
+
+
+def test_documents_that_share_an_id_are_told_apart(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(1, first), (2, first), (2, second), (2, third), (None, third), (3, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, first), (2, second), (2, third), (3, ""), (3, "")]
