@@ -29,7 +29,7 @@ from lakeshore.session import checkpoint_root
 CAPACITY = 4096
 #: Closes every document.
 END_ID = 1
-#: Groups of large pieces.
+#: Most groups of large pieces; few pieces make fewer groups, of four or more where there are as many.
 GROUPS = 48
 #: Shares of a sequence above which a piece may count as large; the share that
 #: gives the fewest sequences is used.
@@ -138,10 +138,11 @@ def grouped_plan(histogram: dict[int, int], capacity: int, small: int) -> list[P
 
     large = [(length, histogram[length]) for length in sorted(histogram) if small < length <= capacity]
     total = sum(number for _, number in large)
-    if total >= 4 * GROUPS:
+    if total:
+        number_of_groups = min(GROUPS, max(1, total // 4))
         lengths = np.array([length for length, _ in large])
         ends = np.cumsum([number for _, number in large])
-        cuts = [round(total * (i + 1) / GROUPS) for i in range(GROUPS)]
+        cuts = [round(total * (i + 1) / number_of_groups) for i in range(number_of_groups)]
         grid = max(1, capacity // 512)
         tops = lengths[np.searchsorted(ends, cuts)]
         sizes, members = np.unique(-(-tops // grid), return_inverse=True)

@@ -102,3 +102,17 @@ def test_documents_that_share_an_id_are_told_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == [(1, first), (2, second), (2, third), (3, ""), (3, "")]
+
+
+def test_few_large_pieces_are_grouped_too(monkeypatch):
+    solved = []
+    solve = packing.configurations
+    monkeypatch.setattr(packing, "configurations", lambda *given: solved.append(solve(*given)) or solved[-1])
+    for histogram in ({60: 1}, {60: 20, 40: 20}, {51: 3, 30: 7, 5: 9}, {100: 2}):
+        places = packing.plan(histogram, 100)
+        filled = {}
+        for length, start, end, sequence, width, _ in places:
+            for i in range(end - start):
+                filled[sequence + i % width] = filled.get(sequence + i % width, 0) + length
+        assert max(filled.values()) <= 100 and sum(filled.values()) == sum(k * n for k, n in histogram.items())
+    assert any(solved)
