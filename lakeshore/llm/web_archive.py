@@ -62,7 +62,9 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             description = {
                 "status": status, "headers": headers, "title": html.unescape(title[1]).strip() if title else None,
                 "links": [html.unescape(next(filter(None, found), "")) for found in LINK.findall(visible)]}
-            of_payload = digest(payload.encode())
+            if source["archive_headers"] is not None:
+                description["archive_headers"] = source["archive_headers"]
+            of_payload = source["source_digest"] or digest(payload.encode())
             for kind, content_type, block in (
                     ("metadata", "application/json", json.dumps(description, ensure_ascii=False)),
                     ("conversion", "text/plain", plain_text(payload))):
@@ -80,12 +82,17 @@ def derivatives(responses: DataFrame) -> DataFrame:
     """Two records for each row of ``responses``: ``metadata`` and ``conversion``.
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` and ``block``, the HTTP
-    response as text. New record ids depend on the source's id and the kind alone, so a
+    response as text. It may have ``source_digest``, the digest of the payload's own
+    bytes, and ``archive_headers``, the header lines of its archive record as text. Both
+    are carried over unchanged, the headers in the metadata record. Where no digest is
+    given, that of the payload in UTF-8 is taken. New record ids depend on the source's id and the kind alone, so a
     repeated run gives the same ones; repeated rows give repeated records. A null or
     empty block gives a description without status and an empty text. Nulls in other
     columns are kept. Other columns are ignored.
     """
-    return responses.select("record_id", "target_uri", "date", "block").mapInArrow(_derive, RECORD)
+    given = [F.col(name) if name in responses.columns else F.lit(None).cast("string").alias(name)
+             for name in ("source_digest", "archive_headers")]
+    return responses.select("record_id", "target_uri", "date", "block", *given).mapInArrow(_derive, RECORD)
 
 
 def archive_text(records: DataFrame) -> DataFrame:
