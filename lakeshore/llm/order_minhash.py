@@ -2,7 +2,8 @@
 distance, because they keep which word pairs occur and in which order.
 
 Every word with its successor is a k-mer, numbered by its occurrence in the
-text so that repeats count. The minimal k-mer of each of ``2 * COMPONENTS``
+text so that repeats count. Very long words, as in encoded data or scripts without
+spaces, are read as overlapping pieces, so that an edit changes only those near it. The minimal k-mer of each of ``2 * COMPONENTS``
 hash ranges is selected; two neighbouring ranges make a component, whose two
 k-mers are hashed in the order in which they stand in the text.
 """
@@ -17,6 +18,10 @@ COMPONENTS = 64
 #: Ideographs count as words of their own; other words end at white space.
 WORD = r"\p{IsIdeographic}|[^\s\p{IsIdeographic}]+"
 
+#: Most characters of a word that is kept whole, and the pieces of longer ones, one from each character on.
+LONGEST = 64
+PIECE = r"(?s)(?=(.{8}))."
+
 #: Low bits that hold a position in the text; the bits above hold a hash.
 POSITION_BITS = 28
 #: Shifts of a 63-bit selection entry that leave its hash range, and its component.
@@ -35,6 +40,10 @@ def fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint"
     """
     words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
     frame = docs.withColumn("_omh_words", words)
+    cut = F.flatten(F.transform("_omh_words", lambda word: F.when(
+        F.length(word) > LONGEST, F.regexp_extract_all(word, F.lit(PIECE), F.lit(1))).otherwise(F.array(word))))
+    frame = frame.withColumn("_omh_words", F.when(
+        F.exists("_omh_words", lambda word: F.length(word) > LONGEST), cut).otherwise(F.col("_omh_words")))
     pairs = F.transform("_omh_words", lambda word, i: F.shiftleft(
         F.xxhash64(word, F.get("_omh_words", i + 1)), POSITION_BITS).bitwiseOR(i.cast("long")))
     frame = frame.withColumn("_omh_pairs", F.sort_array(pairs))
