@@ -87,21 +87,28 @@ def _positions_by_term(p: DataFrame, field: str, words: Sequence[str]) -> DataFr
         F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("pos"))
 
 
-def phrase(p: DataFrame, field: str, text: str) -> DataFrame:
-    """Documents holding the phrase's tokens at consecutive positions: ``(doc_id)``."""
-    words = query_tokens(text)
+def adjacent(positions: Column, words: Sequence[str]) -> Column:
+    """True where ``positions``, a map from words to their positions, has all ``words``
+    side by side and in order. No words are never adjacent."""
     if not words:
-        return p.filter(F.lit(False)).select("doc_id")
-    per_doc = _positions_by_term(p, field, words)
-    first = F.coalesce(F.col("pos")[words[0]], F.array().cast("array<int>"))
+        return F.lit(False)
+    nowhere = F.array().cast("array<int>")
 
     def continues(start: Column) -> Column:
         ok = F.lit(True)
         for i, w in enumerate(words[1:], start=1):
-            ok = ok & F.coalesce(F.array_contains(F.col("pos")[w], start + F.lit(i)), F.lit(False))
+            ok = ok & F.array_contains(F.coalesce(positions[w], nowhere), start + F.lit(i))
         return ok
 
-    return per_doc.filter(F.exists(first, continues)).select("doc_id")
+    return F.exists(F.coalesce(positions[words[0]], nowhere), continues)
+
+
+def phrase(p: DataFrame, field: str, text: str) -> DataFrame:
+    """Documents holding the phrase's tokens at consecutive positions: ``(doc_id)``."""
+    words = query_tokens(text)
+    if not words:
+        return p.filter(F.lit(False)).select("doc_id")
+    return _positions_by_term(p, field, words).filter(adjacent(F.col("pos"), words)).select("doc_id")
 
 
 def near(p: DataFrame, field: str, first: str, second: str, slop: int = 2) -> DataFrame:
@@ -125,26 +132,31 @@ def _swaps(word: str) -> list[str]:
     return sorted({word[:i] + word[i + 1] + word[i] + word[i + 2:] for i in range(len(word) - 1)} - {word})
 
 
+def within_edits(c: Column | str, word: str, similarity: float) -> Column:
+    """True where a term is within the edits that ``similarity`` allows for ``word``.
+
+    Edits are insertions, deletions and substitutions; swapping two neighbouring
+    characters of the word costs one.
+    """
+    k = fuzzy_edits(word, similarity)
+    d = F.levenshtein(c, F.lit(word), k)
+    ok = (d >= 0) & (d <= k)
+    if k >= 1:
+        for s in _swaps(word):
+            ds = F.levenshtein(c, F.lit(s), k - 1)
+            ok = ok | ((ds >= 0) & (ds <= k - 1))
+    return ok
+
+
 def fuzzy_terms(p: DataFrame, field: str, word: str, similarity: float = 0.75) -> DataFrame:
     """Distinct terms of a field within the allowed edits of ``word``: ``(term)``.
 
-    Edits are insertions, deletions and substitutions; swapping two
-    neighbouring characters of the word costs one. Only the field's distinct
-    terms are compared, not every posting.
+    Only the field's distinct terms are compared, not every posting.
     """
     toks = query_tokens(word)
     if len(toks) != 1:
         return p.filter(F.lit(False)).select("term")
-    w = toks[0]
-    k = fuzzy_edits(w, similarity)
-    terms = p.filter(F.col("field") == field).select("term").distinct()
-    d = F.levenshtein("term", F.lit(w), k)
-    ok = (d >= 0) & (d <= k)
-    if k >= 1:
-        for s in _swaps(w):
-            ds = F.levenshtein("term", F.lit(s), k - 1)
-            ok = ok | ((ds >= 0) & (ds <= k - 1))
-    return terms.filter(ok)
+    return p.filter(F.col("field") == field).select("term").distinct().filter(within_edits("term", toks[0], similarity))
 
 
 def fuzzy(p: DataFrame, field: str, word: str, similarity: float = 0.75) -> DataFrame:
@@ -207,21 +219,26 @@ def boolean(p: DataFrame, clauses: Sequence[Clause | Sequence[Clause]], mode: st
     return per_doc.filter(F.col("_groups") >= need).select("doc_id", "matched")
 
 
-def _n_docs(docs: DataFrame) -> Column:
+def document_count(docs: DataFrame) -> Column:
+    """The number of documents, as a subquery."""
     return docs.select(F.count(F.lit(1)).cast("double")).scalar()
 
 
+def word_score(n_docs: Column) -> Column:
+    """TF-IDF of a word in a field, from ``tf``, ``df`` and ``field_len``."""
+    idf = F.lit(1.0) + F.log(n_docs / (F.col("df") + F.lit(1.0)))
+    return F.sqrt(F.col("tf").cast("double")) * idf * idf / F.sqrt(F.col("field_len").cast("double"))
+
+
 def boosted(p: DataFrame, docs: DataFrame, clauses: Sequence[tuple[str, str, float]]) -> DataFrame:
     """Relevance over weighted term clauses; scores add. Ordered by score, then id.
 
     Document frequencies come from the same single pass over the postings.
     """
     hits = clause_hits(p, [(i, i, f, w, b) for i, (f, w, b) in enumerate(clauses)])
-    dfs = hits.groupBy("idx").agg(F.count(F.lit(1)).cast("double").alias("df"))
-    idf = F.lit(1.0) + F.log(_n_docs(docs) / (F.col("df") + F.lit(1.0)))
-    score = F.col("boost") * F.sqrt(F.col("tf").cast("double")) * idf * idf / F.sqrt(
-        F.col("field_len").cast("double"))
-    scored = hits.join(dfs, "idx").select("doc_id", score.alias("score"))
+    dfs = hits.groupBy("idx").agg(F.count(F.lit(1)).alias("df"))  # one row for each clause
+    scored = hits.join(F.broadcast(dfs), "idx").select(
+        "doc_id", (F.col("boost") * word_score(document_count(docs))).alias("score"))
     return (scored.groupBy("doc_id").agg(F.sum("score").alias("score"))
             .orderBy(F.desc("score"), F.asc("doc_id")))
 
@@ -230,10 +247,8 @@ def scored_term(p: DataFrame, docs: DataFrame, field: str, word: str, boost: flo
     """``(doc_id, score)`` of one clause under TF-IDF."""
     hits = term(p, field, word)
     df = hits.select(F.count(F.lit(1)).cast("double")).scalar()
-    idf = F.lit(1.0) + F.log(_n_docs(docs) / (df + F.lit(1.0)))
-    score = F.lit(float(boost)) * F.sqrt(F.col("tf").cast("double")) * idf * idf / F.sqrt(
-        F.col("field_len").cast("double"))
-    return hits.select("doc_id", score.alias("score"))
+    score = F.lit(float(boost)) * word_score(document_count(docs))
+    return hits.withColumn("df", df).select("doc_id", score.alias("score"))
 
 
 def page(hits: DataFrame, start: int = 0, rows: int = 10) -> DataFrame:

@@ -80,6 +80,7 @@ CASES = [
     (films.all_of_search, films.ALL_OF_SQL),
     (films.boosted_search, films.BOOSTED_SQL),
     (films.search_page, films.SEARCH_PAGE_SQL),
+    (films.ranked_search, films.RANKED_SEARCH_SQL),
     (cars.symboling_label_index, cars.SYMBOLING_LABEL_INDEX_SQL),
 ]
 
