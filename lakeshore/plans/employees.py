@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import latest_by_key
-from lakeshore.sources.checked import accepted, load_checked, load_report, read_lines_after_header, rejected
+from lakeshore.sources.checked import accepted, load_checked, read_lines_after_header, store_checked
 from lakeshore.sources.keyed import merge_keyed_table, save_keyed_table, upsert, write_keyed
 from lakeshore.tables import read_table
 
@@ -188,16 +188,11 @@ LOAD_SCHEMA = ("employee_id bigint, department string, lastname string, years_wi
 def checked_load(spark: SparkSession, path: str, sep: str = "|", out: str | None = None) -> DataFrame:
     """Bulk-load delimited employee lines (first line of each file is the header).
 
-    Returns the accepted rows. With ``out``, they are stored there as
-    ``accepted``, beside the ``rejected`` lines with their reasons and a
-    ``report`` of both counts.
+    Returns the accepted rows. With ``out``, they are stored there beside the rejected
+    lines with their reasons and a ``report`` of both counts (see ``store_checked``).
     """
     parsed = checked_load_parts(spark, path, sep)
-    if out is None:
-        return accepted(parsed)
-    for name, part in (("accepted", accepted), ("rejected", rejected), ("report", load_report)):
-        part(parsed).write.parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/accepted")
+    return store_checked(parsed, out) if out else accepted(parsed)
 
 
 def checked_load_parts(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:

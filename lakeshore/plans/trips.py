@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import count_by, secondary_sort, summarize_by
+from lakeshore.session import work_dir
 from lakeshore.sources.catalog import save_table
 from lakeshore.sources.files import read_csv_typed, write_parquet
+from lakeshore.streaming.batches import read_totals, running_counts, stream_files
 from lakeshore.tables import read_table
 
 # Month, day and year of an ``M/D/YYYY H:MM`` date.
@@ -82,6 +84,42 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("cast(cast(started - before.ended as interval minute) as bigint)").alias("idle_minutes"))
 
 
+TRIP_SCHEMA = """trip_id bigint, duration int, start_date string, start_station string, start_terminal bigint,
+end_date string, end_station string, end_terminal bigint, bike_no int, subscriber_type string, zip_code string"""
+
+
+def hourly_demand(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
+                  files_per_batch: int = 1000) -> DataFrame:
+    """Departures per station and clock hour, from Parquet files of trips arriving in a folder.
+
+    Reads what has arrived since the last run with the same ``out`` and ``checkpoint``
+    and returns the totals of all runs. Trips may arrive repeated, late and in any
+    order. Those without a start terminal or a readable start date are left out. For a
+    board that stays up to date, start ``running_counts`` over ``departures`` with an
+    interval.
+    """
+    base = work_dir(spark, "hourly-demand")
+    out, checkpoint = out or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    stream = departures(stream_files(spark, folder, TRIP_SCHEMA, "parquet", files_per_batch))
+    running_counts(stream, ["station_id", "hour"], "trip_id", out, checkpoint).awaitTermination()
+    totals = read_totals(spark, out, ["station_id", "hour"])
+    return totals.select("station_id", "hour", F.col("total").alias("departures"))
+
+
+def departures(trips: DataFrame) -> DataFrame:
+    """``trip_id``, ``station_id`` and ``hour`` of every trip whose start is known."""
+    started = trip_time("start_date")
+    hour = F.make_timestamp_ntz(F.year(started), F.month(started), F.day(started), F.hour(started), F.lit(0), F.lit(0))
+    return trips.select("trip_id", F.col("start_terminal").alias("station_id"), hour.alias("hour")).dropna()
+
+
+HOURLY_DEMAND_SQL = """
+SELECT start_terminal AS station_id, date_trunc('hour', strptime(start_date, '%-m/%-d/%Y %-H:%M')) AS hour,
+       COUNT(DISTINCT trip_id) AS departures
+FROM trips WHERE start_terminal IS NOT NULL AND TRY_STRPTIME(start_date, '%-m/%-d/%Y %-H:%M') IS NOT NULL GROUP BY ALL
+"""
+
+
 def hourly_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips per start hour of day and subscriber type."""
     df = distinct_trips(spark, data_dir, ["start_date", "subscriber_type"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +82,21 @@ def load_report(parsed: DataFrame) -> DataFrame:
     """One row with the numbers of accepted and rejected lines."""
     return parsed.agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
                       F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+
+
+def store_checked(parsed: DataFrame, out: str) -> DataFrame:
+    """Store parsed lines and return the accepted rows.
+
+    The lines are parsed and written once, to ``<out>/lines``, where the folders
+    ``outcome=accepted`` and ``outcome=rejected`` keep them apart. ``<out>/report`` gets
+    the numbers of both, counted on the way.
+    """
+    counts = Observation()
+    good = F.col("reason").isNull()
+    (parsed.observe(counts, F.count_if(good).alias("accepted"), F.count_if(~good).alias("rejected"))
+        .withColumn("line", F.when(~good, F.col("line")))
+        .withColumn("outcome", F.when(good, "accepted").otherwise("rejected"))
+        .write.partitionBy("outcome").parquet(f"{out}/lines"))
+    spark = parsed.sparkSession
+    spark.createDataFrame([(counts.get["accepted"], counts.get["rejected"])], "accepted bigint, rejected bigint").coalesce(1).write.parquet(f"{out}/report")
+    return spark.read.schema(parsed.schema).parquet(f"{out}/lines/outcome=accepted").drop("reason", "line")

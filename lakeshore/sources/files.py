@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 ITEM_SEP = "\x02"
 # Text written for a NULL value in delimited text output.
 NULL_TEXT = "\\N"
+# A code point that Unicode keeps from ever being a character, so no text holds it.
+NO_CHARACTER = "\uffff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,12 +43,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
 
 
 def split_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
-                    item_sep: str = "|", value: str = "value") -> DataFrame:
+                    item_sep: str = "|", value: str = "value", is_cut: str | None = None) -> DataFrame:
     """Split unquoted delimited lines into typed columns by position.
 
     Every separator splits (there is no quoting), extra fields are lost and
     missing ones are NULL. Integer cells that are not whole numbers become
-    NULL; list columns are split on ``item_sep``.
+    NULL; list columns are split on ``item_sep``. With ``is_cut``, a column of
+    that name tells whether a line had extra fields.
     """
     from lakeshore.functions.columns import split_list, whole_number
 
@@ -64,15 +67,30 @@ def split_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
         else:
             c = cell.try_cast(dt)
         cols.append(c.alias(field.name))
+    if is_cut:
+        cols.append((F.size(fields) > len(schema.fields)).alias(is_cut))
     return lines.select(*cols)
 
 
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row (``value``) per line, without the first line of every file and without
+    blank lines, in one scan. Large files are still read in parallel parts."""
+    return (spark.read.schema("value string")
+            .options(header=True, enforceSchema=True, sep=NO_CHARACTER, quote="", escape=NO_CHARACTER, nullValue=NO_CHARACTER,
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
-                   item_sep: str = "|") -> DataFrame:
-    """Read unquoted delimited text with a declared schema (see ``split_delimited``)."""
+                   item_sep: str = "|", header: bool = False, is_cut: str | None = None) -> DataFrame:
+    """Read unquoted delimited text with a declared schema (see ``split_delimited``).
+
+    With ``header``, the first line of every file is skipped, and so are blank lines.
+    """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    return split_delimited(spark.read.text(path), schema, sep, item_sep)
+    lines = read_data_lines(spark, path) if header else spark.read.text(path)
+    return split_delimited(lines, schema, sep, item_sep, is_cut=is_cut)
 
 
 def _as_text(c: Column, dt: T.DataType, item_sep: str, null_text: str) -> Column:

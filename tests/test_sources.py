@@ -4,9 +4,11 @@ import uuid
 import pytest
 from pyspark.sql import types as T
 
+from lakeshore.plans import movie_ratings
+from lakeshore.session import unique_name
+from lakeshore.sources import catalog, checked, files, jdbc
 from lakeshore.sources.checked import read_lines_after_header
 from lakeshore.sources.files import read_csv_typed
-from lakeshore.sources import catalog, checked, files, jdbc
 from lakeshore.streaming import batches
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -53,6 +55,11 @@ def test_checked_load_sets_aside_bad_lines(spark, scratch):
     assert set(bad) == {"|hiredate|jobtitle|salary|managerid", lines[10], lines[11], lines[13]}
     report = checked.load_report(parsed).first()
     assert (report.accepted, report.rejected) == (9, 4)
+    stored = checked.store_checked(parsed, f"{scratch}/out")
+    assert stored.schema == ok.schema and stored.exceptAll(ok).isEmpty() and stored.count() == 9
+    assert spark.read.parquet(f"{scratch}/out/report").first() == report
+    kept = spark.read.parquet(f"{scratch}/out/lines").where("outcome = 'rejected'")
+    assert {r.line: r.reason for r in kept.collect()} == bad
 
 
 def test_catalog_append_twice_and_refuse_existing(spark, scratch):
@@ -131,3 +138,22 @@ def test_typed_csv_keeps_quoted_line_breaks(spark, scratch):
         file.write('id,name\n1,"a\nb"\n2,c\n')
     rows = read_csv_typed(spark, f"{scratch}/rows.csv", "id int, name string", multi_line=True).collect()
     assert [tuple(r) for r in rows] == [(1, "a\nb"), (2, "c")]
+
+
+def test_site_load_counts_rows_while_it_writes_them(spark, scratch):
+    files = {"movies/a": ["movie_id,title,genres", '1,"Heat" (1995),Action|Crime', "2,Rock, The (1996),Action", "x,  spaced ,"],
+             "movies/b": ["movie_id,title,genres"], "movies/c": ["movie_id,title,genres", "movie_id,title,genres"],
+             "ratings/a": ["user_id,movie_id,rating,timestamp", "1,2,4.5,100", "1,2,4.5,100", ",2,good,"],
+             "users/a": ["user_id,gender,age,occupation,zip_code", "1,M,,3,00501", "2,,old,3,\\N,,"]}
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}.txt", "w") as out:
+            out.write("\n".join(lines) + "\n")
+    names = {kind: unique_name(kind) for kind in ("movies", "ratings", "users")}
+    for load in (1, 2):
+        report = {tuple(r) for r in movie_ratings.load_site(spark, scratch, names).collect()}
+        assert report == {("movies", 4, 1), ("ratings", 3, 0), ("users", 2, 1)}
+        assert [spark.table(name).count() for name in names.values()] == [4 * load, 3 * load, 2 * load]
+    movies = {(r.movie_id, r.title, tuple(r.genres)) for r in spark.table(names["movies"]).collect()}
+    assert movies == {(1, '"Heat" (1995)', ("Action", "Crime")), (2, "Rock", (" The (1996)",)), (None, "  spaced ", ("",)), (None, "title", ("genres",))}
+    assert {tuple(r) for r in spark.table(names["users"]).collect()} == {(1, "M", None, 3, "00501"), (2, "", None, 3, "\\N")}

@@ -1,10 +1,16 @@
 import os
+import random
+import time
+from collections import Counter
+from datetime import datetime
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from lakeshore.streaming import jobs
+from lakeshore.plans import trips
+from lakeshore.streaming import batches, jobs
 
 
 def stage(folder, files):
@@ -69,3 +75,74 @@ def test_plain_text_files_take_their_own_names(spark, scratch):
                    ("two.txt", "c", 1)]
     table = sorted(tuple(r) for r in jobs.lines_table(spark, src, fmt="text").collect())
     assert table == [("one.txt", 0, ""), ("one.txt", 0, "a b a"), ("two.txt", 1, "a c")]
+
+
+def invented_trips(n, seed=3):
+    rng = random.Random(seed)
+    rows = [(i, f"{rng.randint(1, 2)}/{rng.randint(28, 30)}/2020 {rng.randint(8, 9)}:{rng.randint(0, 59):02d}", rng.choice([70, 70, 5, None])) for i in range(n)]
+    rows[3] = (3, "soon", 70)
+    return rows + rng.choices(rows, k=n // 3)
+
+
+def plain_demand(rows):
+    counts = Counter()
+    for _, date, station in set(rows):
+        try:
+            counts[station, datetime.strptime(date, "%m/%d/%Y %H:%M").replace(minute=0)] += station is not None
+        except ValueError:
+            pass
+    return {key: n for key, n in counts.items() if n}
+
+
+def drop_trips(spark, folder, rows, files):
+    table = spark.createDataFrame(rows, "trip_id long, start_date string, start_terminal long")
+    table.repartition(files).write.mode("append").parquet(folder)
+
+
+def test_station_demand_does_not_depend_on_order_batches_or_restarts(spark, scratch):
+    rows = invented_trips(300)
+    results = []
+    for run, (per_batch, pauses) in enumerate([(100, [0, 400]), (1, [0, 400]), (2, [0, 90, 100, 400])]):
+        shuffled = random.Random(run).sample(rows, len(rows))
+        folder, out, checkpoint = (f"{scratch}/{run}/{name}" for name in ("in", "out", "checkpoint"))
+        for start, end in zip(pauses, pauses[1:]):
+            drop_trips(spark, folder, shuffled[start:end], 3)
+            board = trips.hourly_demand(spark, folder, out, checkpoint, per_batch)
+        results.append({(r.station_id, r.hour): r.departures for r in board.collect()})
+    assert results == [plain_demand(rows)] * 3
+
+
+def test_a_batch_replayed_after_a_crash_counts_once(spark, scratch, monkeypatch):
+    rows = invented_trips(100)
+    folder, out, checkpoint = (f"{scratch}/{name}" for name in ("in", "out", "checkpoint"))
+    drop_trips(spark, folder, rows, 2)
+    write_batch, written = batches.write_batch, []
+
+    def write_then_crash(*batch):
+        write_batch(*batch)
+        written.append(batch[2])
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(batches, "write_batch", write_then_crash)
+    with pytest.raises(Exception, match="made up"):
+        trips.hourly_demand(spark, folder, out, checkpoint)
+    monkeypatch.undo()
+    board = trips.hourly_demand(spark, folder, out, checkpoint)
+    assert written == [0] and {(r.station_id, r.hour): r.departures for r in board.collect()} == plain_demand(rows)
+
+
+def test_timed_run_takes_files_that_arrive_later(spark, scratch):
+    folder, out = f"{scratch}/in", f"{scratch}/out"
+    stage(folder, [("f1", ["a b"])])
+    query = batches.batch_word_count(jobs.line_stream(spark, folder), out, f"{scratch}/checkpoint", interval="1 second")
+    try:
+        for number, files in enumerate([None, [("f1", ["a b"]), ("f2", ["c"])]]):
+            if files:
+                stage(folder, files)
+            end = time.time() + 60
+            while time.time() < end and not os.path.exists(f"{out}/batch={number}/_SUCCESS"):
+                time.sleep(0.2)
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(r.word for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
