@@ -13,13 +13,15 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.ml.feature import FeatureHasher, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bins of the seeded split's draw.
 SPLIT_BINS = 10_000
-#: Rounds after which k-means counts as not settling.
-KMEANS_ROUNDS = 100_000
+#: Copies of a row that one task makes in a row.
+COPIES_AT_ONCE = 100_000
+#: Rounds after which k-means, or a logistic regression, counts as not settling.
+KMEANS_ROUNDS, LOGISTIC_ROUNDS = 100_000, 10_000
 
 
 def hash_features(df: DataFrame, columns: Sequence[str], size: int = 1024, out: str = "features") -> DataFrame:
@@ -45,22 +47,38 @@ def label_indexer(df: DataFrame, column: str, out: str = "label", invalid: str =
 def seeded_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Split rows into training and test sets with a fixed seed.
 
-    A row's draw is a hash of the seed, its columns and its number among equal
-    rows, so the split does not depend on partitioning or row order. The cut is
-    the draw's ``train_share`` quantile over ``SPLIT_BINS`` bins, which makes
-    the training share exact up to one bin.
+    Equal rows are counted, and of each kind of row the whole part of its share goes to
+    training. One copy remains where the share is not whole. It joins if a hash of the
+    seed and the row, over its fraction, is below a cut that makes the training share of
+    all rows exact up to one of ``SPLIT_BINS`` bins. The split does not depend on
+    partitioning or row order.
     """
-    content = F.xxhash64(*df.columns)
-    copy = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
-    drawn = df.withColumn("_content", content).withColumn("_bin", F.pmod(
-        F.xxhash64(F.lit(seed), "_content", copy), F.lit(SPLIT_BINS))).drop("_content")
-    counts = sorted((row._bin, row["count"]) for row in drawn.groupBy("_bin").count().collect())
-    wanted, cut = round(train_share * sum(number for _, number in counts)), 0
-    for place, number in counts:
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    share = F.col("_copies") * F.lit(train_share)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(SPLIT_BINS))
+    fraction = share - F.floor(share)
+    kinds = df.groupBy(*columns).agg(F.count("*").alias("_copies")).select(
+        *columns, "_copies", F.floor(share).alias("_sure"),
+        F.when(fraction > 1e-9, F.least(F.floor(draw / fraction), F.lit(1000 * SPLIT_BINS))).alias("_bin"))
+    counts = kinds.groupBy("_bin").agg(F.count("*").alias("kinds"), F.sum("_copies").alias("copies"), F.sum("_sure").alias("sure")).collect()
+    wanted, cut = round(train_share * sum(row.copies for row in counts)) - sum(row.sure for row in counts), 0
+    for place, number in sorted((row._bin, row.kinds) for row in counts if row._bin is not None):
         if wanted < number / 2:
             break
         wanted, cut = wanted - number, place + 1
-    return drawn.filter(F.col("_bin") < cut).drop("_bin"), drawn.filter(F.col("_bin") >= cut).drop("_bin")
+    trained = F.col("_sure") + F.coalesce((F.col("_bin") < cut).cast("bigint"), F.lit(0))
+    return _repeated(kinds, trained, df.columns), _repeated(kinds, F.col("_copies") - trained, df.columns)
+
+
+def _repeated(rows: DataFrame, times: Column, columns: Sequence[str]) -> DataFrame:
+    """Every row as often as ``times`` says. Many copies are made in parts, which are
+    dealt out to all tasks."""
+    parts = F.sequence(F.lit(0), F.floor((F.col("_times") - 1) / COPIES_AT_ONCE))
+    dealt = rows.withColumn("_times", times).where("_times > 0").withColumn("_part", F.explode(parts))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    here = F.least(F.lit(COPIES_AT_ONCE), F.col("_times") - F.col("_part") * COPIES_AT_ONCE).cast("int")
+    return (dealt.repartition(tasks, "_part", *[f"`{c}`" for c in columns])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), here))).select(*[f"`{c}`" for c in columns]))
 
 
 def keyed_split(df: DataFrame, key: str | list[str], train_share: float = 0.7,
@@ -112,8 +130,11 @@ def class_metrics(predictions: DataFrame, label: str = "label") -> dict[str, flo
 
 
 def logistic_regression(train: DataFrame, label: str = "label"):
-    """Multinomial logistic regression without regularisation."""
-    return LogisticRegression(family="multinomial", regParam=0.0, labelCol=label, maxIter=100).fit(train)
+    """Multinomial logistic regression without regularisation, run until it settles."""
+    model = LogisticRegression(family="multinomial", regParam=0.0, labelCol=label, maxIter=LOGISTIC_ROUNDS).fit(train)
+    if model.summary.totalIterations >= LOGISTIC_ROUNDS:
+        raise RuntimeError(f"coefficients still move after {LOGISTIC_ROUNDS} rounds")
+    return model
 
 
 def least_squares(df: DataFrame, label: str):

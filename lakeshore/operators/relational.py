@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.numbering import numbered
+
+#: Last row that ``nth_row`` finds by gathering all rows before it.
+NEAR_TOP = 10_000
+
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -71,10 +76,16 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def nth_row(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The ``n``-th row (1-based) in the given order; empty when there are fewer."""
+    """The ``n``-th row (1-based) in the given order; empty when there are fewer.
+
+    Near the top, every task sends its first ``n`` rows. Further down, rows are sorted
+    by ranges and only the ranges' sizes are gathered, so no task sees ``n`` rows.
+    """
     if n < 1:
         raise ValueError("n counts from 1")
-    return df.orderBy(*order).offset(n - 1).limit(1)
+    if n <= NEAR_TOP:
+        return df.orderBy(*order).offset(n - 1).limit(1)
+    return numbered(df, *order, name="_place").where(F.col("_place") == n - 1).select(df.columns)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -41,7 +41,7 @@ def symboling_logistic_regression(spark: SparkSession, data_dir: str, seed: int
     cars = _cars(spark, data_dir).withColumn("symboling_text", F.col("symboling").cast("string"))
     cars = cars.filter(F.col("symboling_text").isNotNull())
     indexed = ml.label_indexer(cars, "symboling_text").transform(cars)
-    train, test = ml.seeded_split(ml.hash_features(indexed, RISK_FEATURES, size=4096), 0.7, seed)
+    train, test = (ml.hash_features(part, RISK_FEATURES, size=4096) for part in ml.seeded_split(indexed, 0.7, seed))
     pred = ml.logistic_regression(train).transform(test)
     m = ml.class_metrics(pred)
     n_test = test.count()

@@ -7,6 +7,8 @@ seeded split with a 70% training share.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ def prepared_split(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[
     """Hashed features, indexed label and the seeded training/test split."""
     d = read_table(spark, data_dir, "diagnosis").select(*INPUTS)
     indexed = ml.label_indexer(d, "nephritis_dx").transform(d)
-    return ml.seeded_split(ml.hash_features(indexed, FEATURES, size=256), 0.7, seed)
+    train, test = ml.seeded_split(indexed, 0.7, seed)
+    return ml.hash_features(train, FEATURES, size=256), ml.hash_features(test, FEATURES, size=256)
 
 
 def _predict(kind: str, train: DataFrame, test: DataFrame, seed: int, trees: int) -> DataFrame:
@@ -31,9 +34,11 @@ def _predict(kind: str, train: DataFrame, test: DataFrame, seed: int, trees: int
 
 
 def predictions(spark: SparkSession, data_dir: str, kind: str, seed: int = 42, trees: int = 1) -> DataFrame:
-    """Test rows with ``label``, ``prediction`` and ``probability`` of label 1.0."""
+    """Test rows with ``label``, ``prediction`` and ``probability`` of label 1.0. The
+    area under the ROC curve of these predictions is logged."""
     train, test = prepared_split(spark, data_dir, seed)
     pred = _predict(kind, train, test, seed, trees)
+    logging.getLogger(__name__).info("%s: area under the ROC curve %s", kind, ml.auc(pred))
     return pred.select(*INPUTS, "label", "prediction", F.col("p1").alias("probability"))
 
 

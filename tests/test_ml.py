@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from lakeshore.operators import ml
+from lakeshore.operators import ml, recommend
 
 
 def test_seeded_split_share_is_exact_and_repeatable(spark):
@@ -75,3 +75,27 @@ def test_seeded_split_does_not_depend_on_partitioning(spark):
     rows = spark.range(1000).selectExpr("id % 400 AS a", "cast(id % 7 AS string) AS b")
     splits = [ml.seeded_split(rows.repartition(n), 0.7, 3)[0].groupBy("a", "b").count().collect() for n in (1, 7)]
     assert sorted(splits[0]) == sorted(splits[1]) and sum(r["count"] for r in splits[0]) in range(695, 706)
+
+
+def test_seeded_split_counts_copies_instead_of_numbering_them(spark, monkeypatch):
+    monkeypatch.setattr(ml, "COPIES_AT_ONCE", 100)
+    rows = spark.range(3000).selectExpr("if(id < 2000, -1, id % 100) AS a", "if(id % 3 = 0 and id > 2000, null, 'x') AS b")
+    train, test = ml.seeded_split(rows, 0.7, 3)
+    assert train.union(test).exceptAll(rows).isEmpty() and train.count() + test.count() == 3000
+    assert abs(train.count() - 2100) <= 2 and train.where("a = -1").count() in (1400, 1401)
+    assert "Window" not in train._jdf.queryExecution().toString()
+    assert [part.count() for part in ml.seeded_split(rows.where("false"))] == [0, 0]
+
+
+def test_recommended_items_are_the_best_unseen_ones(spark):
+    rng = np.random.default_rng(2)
+    pairs = {(int(u), int(i)) for u in range(30) for i in rng.choice(25, 1 + u % 24, replace=False)}
+    ratings = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u, i in pairs], "u int, i int, rating float")
+    model = recommend.fit_ratings(ratings, "u", "i", "rating")
+    users, items = ({r.id: np.array(r.features) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    got = {}
+    for row in recommend.unseen_top_k(model, ratings.select("u", "i"), 4).orderBy("user", "rank").collect():
+        got.setdefault(row.user, []).append(row["item"])
+    for user, factors in users.items():
+        best = sorted((i for i in items if (user, i) not in pairs), key=lambda i: -(factors @ items[i]))
+        assert got[user] == best[:4]

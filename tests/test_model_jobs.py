@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from lakeshore.plans import cars, nephritis, stations
+from lakeshore.plans import cars, movie_ratings, nephritis, stations
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +115,29 @@ def test_price_residuals_sum_to_zero_and_agree_with_the_summary(spark, data_root
     assert abs(sum(r.residual for r in rows)) < 1e-3
     assert abs((sum(r.residual ** 2 for r in rows) / len(rows)) ** 0.5 - summary.rmse) < 1e-6 * summary.rmse
     assert "objective history" in caplog.text
+
+
+def test_auc_of_the_fitted_model_is_logged(spark, data, caplog):
+    with caplog.at_level("INFO"):
+        rows = nephritis.decision_tree(spark, data).collect()
+    logged = float(caplog.text.split("decision_tree: area under the ROC curve ")[1].split()[0])
+    assert abs(logged - brute_auc([r.label for r in rows], [r.probability for r in rows])) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_recommendations_obey_their_laws(spark, data_root, folder, caplog):
+    path = os.path.join(data_root, folder)
+    with caplog.at_level("INFO"):
+        rows = movie_ratings.recommendations(spark, path).toPandas()
+    error, of_mean = (float(part.split()[0].rstrip(",")) for part in caplog.text.split("root mean squared error ")[1].split("mean rating "))
+    ratings = spark.read.parquet(f"{path}/ratings.parquet").toPandas()
+    latest = movie_ratings.latest_ratings(spark, path).where("rating is not null").toPandas()
+    seen = ratings.groupby("user_id").movie_id.agg(set)
+    films, titles = set(latest.movie_id), dict(spark.read.parquet(f"{path}/movies.parquet").select("movie_id", "title").collect())
+    assert error < of_mean and abs(of_mean - latest.rating.astype(float).std(ddof=0)) < 1e-5
+    assert set(rows.user_id) == {u for u in latest.user_id if films - seen[u]}
+    for user, own in rows.sort_values("rank").groupby("user_id"):
+        assert own["rank"].tolist() == list(range(1, min(10, len(films - seen[user])) + 1))
+        assert len(set(own.movie_id)) == len(own) and set(own.movie_id) <= films - seen[user]
+        assert np.isfinite(own.predicted).all() and own.predicted.is_monotonic_decreasing
+        assert own.title.tolist() == [titles.get(m) for m in own.movie_id]

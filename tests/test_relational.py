@@ -3,6 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from lakeshore.operators import relational
 from lakeshore.operators.matrix import matmul
 from lakeshore.operators.relational import (duplicate_report, has_items, latest_by_key, nth_row, secondary_sort,
                                             sum_by, top_k)
@@ -97,3 +98,13 @@ def test_matmul_matches_brute_force_with_repeated_cells(spark):
     a = spark.createDataFrame(a_cells, "i long, j long, v double")
     b = spark.createDataFrame(b_cells, "j long, k long, v double")
     assert {(r.i, r.k): r.v for r in matmul(a, b).collect()} == want
+
+
+def test_a_row_far_down_is_found_by_counting_ranges(spark, monkeypatch):
+    monkeypatch.setattr(relational, "NEAR_TOP", 5)
+    df = spark.range(5000).selectExpr("id * 7919 % 5000 AS x", "id", "if(id % 50 = 0, null, id % 3) AS y").repartition(6)
+    order = [F.asc_nulls_first("y"), F.desc("x")]
+    wanted = df.orderBy(*order).collect()
+    for n in (6, 101, 2500, 5000):
+        assert nth_row(df, n, order).collect() == [wanted[n - 1]]
+    assert nth_row(df, 5001, order).count() == 0
