@@ -28,6 +28,9 @@ from lakeshore.functions.text import SEARCH_TOKEN, search_tokens
 # Positions skipped between two values of a multi-valued field.
 VALUE_GAP = 100
 
+# Characters of a term that the index of shortened starts looks at.
+START = 8
+
 _TOKEN_RE = regex.compile(SEARCH_TOKEN)
 
 
@@ -148,20 +151,47 @@ def within_edits(c: Column | str, word: str, similarity: float) -> Column:
     return ok
 
 
-def fuzzy_terms(p: DataFrame, field: str, word: str, similarity: float = 0.75) -> DataFrame:
+def _shortened(terms: Column) -> Column:
+    """Every term of an array, and each with one character left out."""
+    def without_one(t: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.char_length(t)), lambda i: i < F.char_length(t))
+        return F.transform(places, lambda i: F.concat(F.substring(t, F.lit(1), i), F.substring(t, i + 2, F.char_length(t))))
+
+    return F.array_distinct(F.concat(terms, F.flatten(F.transform(terms, without_one))))
+
+
+def shortened_starts(term: Column) -> Column:
+    """The start of a term, also with one or two characters left out. Terms within two
+    edits of each other have one of these in common."""
+    return _shortened(_shortened(F.array(F.substring(term, 1, START))))
+
+
+def fuzzy_index(p: DataFrame) -> DataFrame:
+    """``(field, start, term)`` for the shortened starts of all terms. Stored in this
+    order, it lets a fuzzy search read a few row groups instead of comparing all terms."""
+    terms = p.select("field", "term").distinct()
+    return terms.select("field", F.explode(shortened_starts(F.col("term"))).alias("start"), "term")
+
+
+def fuzzy_terms(p: DataFrame, field: str, word: str, similarity: float = 0.75, index: DataFrame | None = None) -> DataFrame:
     """Distinct terms of a field within the allowed edits of ``word``: ``(term)``.
 
-    Only the field's distinct terms are compared, not every posting.
+    With a ``fuzzy_index``, only terms that share a shortened start with the word are
+    compared; without one, all distinct terms of the field.
     """
     toks = query_tokens(word)
     if len(toks) != 1:
         return p.filter(F.lit(False)).select("term")
+    if index is not None:
+        starts = p.sparkSession.range(1).select(shortened_starts(F.lit(toks[0]))).first()[0]
+        near = index.filter((F.col("field") == field) & F.col("start").isin(starts))
+        return near.filter(within_edits("term", toks[0], similarity)).select("term").distinct()
     return p.filter(F.col("field") == field).select("term").distinct().filter(within_edits("term", toks[0], similarity))
 
 
-def fuzzy(p: DataFrame, field: str, word: str, similarity: float = 0.75) -> DataFrame:
+def fuzzy(p: DataFrame, field: str, word: str, similarity: float = 0.75, index: DataFrame | None = None) -> DataFrame:
     """Documents whose field holds a token within the allowed edits of ``word``: ``(doc_id)``."""
-    terms = fuzzy_terms(p, field, word, similarity)
+    terms = fuzzy_terms(p, field, word, similarity, index)
     hits = p.filter(F.col("field") == field).join(terms, "term", "left_semi")
     return hits.select("doc_id").distinct()
 

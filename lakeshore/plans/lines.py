@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.text import ranked_word_count, word_count
+from lakeshore.operators.text import keywords, ranked_word_count, word_count
 from lakeshore.session import unique_name, work_dir
 from lakeshore.sources.catalog import save_table, table_stats
 from lakeshore.sources.files import write_pairs
@@ -40,6 +40,11 @@ def ranked_z_words(spark: SparkSession, data_dir: str, out: str | None = None) -
     return df
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best characterise each text file: frequent in it, rare in others."""
+    return keywords(read_table(spark, data_dir, "text_lines").select("file_name", "line"), "file_name", "line", k)
+
+
 def he_she_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of lines holding both `` he `` and `` she `` (case-sensitive).
 
@@ -80,6 +85,14 @@ SELECT word, COUNT(*) AS count FROM (
   FROM text_lines) WHERE word <> '' AND starts_with(word, 'z') GROUP BY word
 """
 
+FILE_KEYWORDS_SQL = r"""
+WITH words AS (SELECT file_name, unnest(regexp_split_to_array(lower(translate(line, ',.|():''?-!;', '')), '[ \t]')) AS word FROM text_lines),
+counts AS (SELECT file_name, word, COUNT(*) AS tf FROM words WHERE word <> '' GROUP BY ALL),
+scored AS (SELECT *, round(tf * ln((SELECT COUNT(DISTINCT file_name) FROM counts) / COUNT(*) OVER (PARTITION BY word)), 6) AS score FROM counts)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank, word, tf, score
+FROM scored QUALIFY rank <= 10
+"""
+
 HE_SHE_SQL = """
 SELECT COUNT(line) AS matches FROM text_lines WHERE contains(line, ' she ') AND contains(line, ' he ')
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import to_int
 from lakeshore.operators.relational import count_by, duplicate_report, nth_row, summarize_by
-from lakeshore.sources.files import split_delimited, write_csv
+from lakeshore.sources.files import read_csv_by_name, split_delimited, write_csv
 from lakeshore.tables import read_table
 
 # The survey's columns in table order.
@@ -132,6 +132,14 @@ def parse_raw_lines(lines: DataFrame, header: str, value: str = "value") -> Data
     return split_delimited(rows, schema, sep=",")
 
 
+def load_exports(spark: SparkSession, path: str) -> DataFrame:
+    """All survey CSV exports of a folder as one table of text columns, each value under
+    the name that its own file's header gives it."""
+    return read_csv_by_name(spark, path, COLUMNS)
+
+
+ALL_ROWS_SQL = "SELECT * FROM survey"
+
 STATE_FILTER_SQL = "SELECT * FROM survey WHERE state = 'AL'"
 
 DUPLICATES_SQL = """

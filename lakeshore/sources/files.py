@@ -6,6 +6,8 @@ its own part file, so writes are parallel unless a single file is requested.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line; every column is read as text."""
-    return spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV with a header line; every column is read as text.
+
+    Without ``multi_line``, cells may not hold line breaks, and large files are read in
+    parallel parts.
+    """
+    return spark.read.options(header=True, inferSchema=False, multiLine=multi_line, escape='"').csv(path)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], width: int | None = None) -> DataFrame:
+    """The named columns of CSV files that each have a header line and an order of their own.
+
+    Every value goes to the column that its own file's header names, whatever the
+    name's case. All columns are text; an empty or missing cell is empty text. Cells may
+    hold line breaks, so each file is read by one task. ``width`` is the most columns
+    that a file has, if some have more than the named ones.
+    """
+    cells = [f"c{i}" for i in range(width or len(columns))]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in cells)).options(multiLine=True, escape='"').csv(path)
+            .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")))
+    headers = rows.groupBy("file").agg(F.min_by(F.transform("cells", F.lower), "row").alias("header"), F.min("row").alias("header_row"))
+    found = [F.coalesce(F.try_element_at("cells", F.array_position("header", name.lower()).cast("int")), F.lit("")).alias(name)
+             for name in columns]
+    return rows.join(headers, "file").where("row > header_row").select(*found)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -140,9 +163,10 @@ def write_pairs(df: DataFrame, path: str, style: str = "tab") -> None:
     """Replace a folder with key-value text lines.
 
     ``style`` is ``tab`` (``key<TAB>value``), ``paren`` (``(key,value)``) or
-    ``comma`` (all columns joined by commas, e.g. ``i,k,value``).
+    ``comma`` (all columns joined by commas, e.g. ``i,k,value``). NULL is
+    written as empty text.
     """
-    cols = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    cols = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
     if style == "tab":
         line = F.concat_ws("\t", *cols)
     elif style == "paren":

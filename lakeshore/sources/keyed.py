@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import latest_by_key
@@ -77,3 +77,42 @@ def merge_keyed_table(table: str, updates: DataFrame, keys: Sequence[str], order
     """Merge new writes into a bucketed keyed table, storing the result as ``new_name``
     bucketed the same way (see ``merged_rows``)."""
     return save_keyed_table(merged_rows(table, updates, keys, order), new_name, keys, buckets, location)
+
+
+def _sliced(df: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+    """``df`` with the partition columns of a sliced table: how many slices there are,
+    and which one a key is in."""
+    return df.withColumn("slices", F.lit(slices)).withColumn("slice", F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int"))
+
+
+def save_slices(df: DataFrame, path: str, keys: Sequence[str], slices: int) -> None:
+    """Store a keyed table in a new folder, cut into ``slices`` by a hash of its key, so
+    that ``merge_slices`` can change it in place."""
+    sliced = _sliced(df, keys, slices)
+    sliced.repartition("slice").write.partitionBy("slices", "slice").parquet(path)
+
+
+def read_slices(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a sliced table."""
+    return spark.read.parquet(path).drop("slices", "slice")
+
+
+def merge_slices(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
+    """Merge new writes into a sliced table; returns how many slices they touched.
+
+    Only touched slices are read and written again, so a small batch costs as much as
+    the slices it falls into. A merge that was cut short can be repeated: the latest
+    write wins, however often it is merged.
+    """
+    stored = spark.read.parquet(path)
+    slices = stored.select("slices").first()
+    if slices is None:
+        raise ValueError(f"{path} holds no rows, so its number of slices is unknown")
+    new = _sliced(updates.select(*[c for c in stored.columns if c not in ("slices", "slice")]), keys, slices[0])
+    touched = [row.slice for row in new.select("slice").distinct().collect()]
+    if touched:
+        old = stored.where(F.col("slice").isin(touched))
+        merged = upsert(old, new, [*keys, "slices", "slice"], order)
+        merged.repartition("slice").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "slices", "slice").parquet(path)
+    return len(touched)

@@ -2,6 +2,7 @@
 products or nested-loop joins, and top-k jobs planned as per-task top-k."""
 
 import os
+import re
 
 import pytest
 
@@ -38,3 +39,8 @@ def test_hot_key_reductions_aggregate_before_the_shuffle(spark, data_root):
     for job in (employees.current_state, movie_ratings.latest_ratings, lines.words, stations.degrees):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan
+
+
+def test_keywords_are_cut_to_the_best_before_the_shuffle(spark, data_root):
+    plan = lines.file_keywords(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit.*Final.*Exchange hashpartitioning\(file_name.*WindowGroupLimit.*Partial", plan, re.DOTALL)

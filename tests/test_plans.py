@@ -52,6 +52,7 @@ CASES = [
     (lines.a_initial_words, lines.A_INITIAL_SQL),
     (lines.ranked_z_words, lines.RANKED_Z_SQL),
     (lines.he_she_lines, lines.HE_SHE_SQL),
+    (lines.file_keywords, lines.FILE_KEYWORDS_SQL),
     (stations.station_graph, stations.STATION_GRAPH_SQL),
     (stations.in_degrees, stations.IN_DEGREES_SQL),
     (stations.out_degrees, stations.OUT_DEGREES_SQL),

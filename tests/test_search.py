@@ -1,4 +1,5 @@
 import math
+import random
 
 from lakeshore.operators import search
 
@@ -89,3 +90,20 @@ def test_page_counts_all_hits(spark):
     p = search.postings(d, "id", FIELDS)
     page = search.page(search.scored_term(p, d, "genre", "drama"), start=20, rows=10).collect()
     assert len(page) == 5 and all(r.num_found == 25 for r in page)
+
+
+def test_fuzzy_index_gives_the_same_hits_without_comparing_every_term(spark):
+    rng = random.Random(4)
+    near = ["2005", "ab", "a", "superman", "supermarket", "extraordinarily"]
+    words = {"".join(rng.choices("ab25", k=rng.randint(1, 5))) for _ in range(300)}
+    for word in near * 60:
+        for _ in range(rng.randint(0, 3)):
+            i = rng.randrange(len(word) + 1)
+            word = rng.choice([word[:i] + "x" + word[i:], word[:i] + word[i + 1:], word[:i] + "y" + word[i + 1:], word[:i] + word[i:i + 2][::-1] + word[i + 2:]])
+        words.add(word or "a")
+    p = spark.createDataFrame([("name", w) for w in words] + [("genre", "2005")], "field string, term string").cache()
+    index = search.fuzzy_index(p).cache()
+    for word in near:
+        for similarity in (0.5, 0.75):
+            plain, indexed = ({r.term for r in search.fuzzy_terms(p, "name", word, similarity, i).collect()} for i in (None, index))
+            assert plain == indexed and plain

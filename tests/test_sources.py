@@ -2,11 +2,12 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.plans import movie_ratings
 from lakeshore.session import unique_name
-from lakeshore.sources import catalog, checked, files, jdbc
+from lakeshore.sources import catalog, checked, files, jdbc, keyed
 from lakeshore.sources.checked import read_lines_after_header
 from lakeshore.sources.files import read_csv_typed
 from lakeshore.streaming import batches
@@ -157,3 +158,45 @@ def test_site_load_counts_rows_while_it_writes_them(spark, scratch):
     movies = {(r.movie_id, r.title, tuple(r.genres)) for r in spark.table(names["movies"]).collect()}
     assert movies == {(1, '"Heat" (1995)', ("Action", "Crime")), (2, "Rock", (" The (1996)",)), (None, "  spaced ", ("",)), (None, "title", ("genres",))}
     assert {tuple(r) for r in spark.table(names["users"]).collect()} == {(1, "M", None, 3, "00501"), (2, "", None, 3, "\\N")}
+
+
+def test_exports_with_their_own_column_order_load_by_name(spark, scratch):
+    # Invented answers with quotes, commas and a line break.
+    texts = {"a": 'Name,Note,Age\n"Lee, A","says ""hi""\nthere",3\n,NA, 4 \n', "b": "age,extra,name,note\n5,x,Kim,\n", "c": "Note,Name,Age\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    rows = files.read_csv_by_name(spark, scratch, ["name", "age", "note"], width=4).collect()
+    assert sorted(map(tuple, rows)) == [("", " 4 ", "NA"), ("Kim", "5", ""), ("Lee, A", "3", 'says "hi"\nthere')]
+
+
+def test_pair_text_keeps_the_place_of_nulls(spark, scratch):
+    files.write_pairs(spark.createDataFrame([(1, None, 3)], "a int, b int, c int"), f"{scratch}/p", "comma")
+    assert [r.value for r in spark.read.text(f"{scratch}/p").collect()] == ["1,,3"]
+
+
+def test_merge_rewrites_only_the_slices_it_touches(spark, scratch):
+    def stored_files():
+        return {os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+                for folder, _, names in os.walk(f"{scratch}/t") for name in names if name.endswith(".parquet")}
+
+    base = spark.range(4000).selectExpr("id AS k", "1 AS t", "'old' AS v")
+    keyed.save_slices(base, f"{scratch}/t", ["k"], 64)
+    before = stored_files()
+    updates = spark.createDataFrame([(k, 2, "new") for k in [5, 5, 4000, 17]] + [(9, 0, "stale")], "k long, t int, v string")
+    for _ in range(2):
+        touched = keyed.merge_slices(spark, f"{scratch}/t", updates, ["k"], ["t"])
+        after = stored_files()
+        assert touched <= 4 and len(after) == 64 and sum(after.get(path) == time for path, time in before.items()) == 64 - touched
+        wanted = keyed.upsert(base, updates, ["k"], ["t"])
+        assert keyed.read_slices(spark, f"{scratch}/t").exceptAll(wanted).isEmpty() and wanted.count() == 4001
+
+
+def test_import_ranges_stay_balanced_with_gaps_and_outliers(spark):
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    ids = [*range(900), *range(10**6, 10**6 + 300), -10**15, 10**17, *[777] * 5]
+    spark.createDataFrame([(i,) for i in ids] + [(None,)], "id long").write.jdbc(url, "t", properties=DERBY)
+    got = jdbc.read_jdbc(spark, url, "t", DERBY, "id", 8)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert got.rdd.getNumPartitions() <= 8 and max(sizes) <= 2 * len(ids) / 8 + 1
+    assert sorted(r.id for r in got.where("id is not null").collect()) == sorted(ids) and got.count() == len(ids) + 1
