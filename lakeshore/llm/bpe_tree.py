@@ -3,10 +3,11 @@ exactly, and decoding.
 
 A text longer than ``PART`` code points is cut into parts wherever the count
 falls, in the middle of a word too. The parts are encoded as rows of their own, on
-any executor. Neighbouring encodings are then joined in a tree: a window around
-each join is encoded afresh, and grows until it repeats tokens of the left part
-and of the right part at the places where they have them. From there on both
-sides stand as they are.
+any executor. As white space ends every token, all that lies between the first and
+the last white space of a part stands as it is. The stretches across the cuts, which
+are as long as the text is unsplit there, are joined in a tree: a window around each
+join is encoded afresh, and grows until it repeats tokens of the left part and of the
+right part at the places where they have them. From there on both sides stand.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 from tokenizers import Tokenizer
 
+from lakeshore.llm.batches import text_slices
 from lakeshore.llm.word_encoder import word_encoder
 
 #: Code points of text that are encoded as one part.
@@ -28,6 +30,8 @@ PART = 32_768
 #: Code points at a cut that may read differently once the other side is there: a
 #: special token's name, a composed letter or a contraction can lie across it.
 MARGIN = 32
+#: Code points of a stretch across cuts that is encoded at once instead of joined.
+SHORT = 1024
 
 Tokens = np.ndarray
 """Rows of id, start and end; positions are code points of the whole text."""
@@ -95,39 +99,69 @@ def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(ids.astype("<u4").tobytes())])
 
 
-def _encode_batches(path: str, text: str, output: str, rows: int = 4000):
+def _encode_batches(path: str, text: str, output: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
-        for whole in batches:
-            for at in range(0, whole.num_rows, rows):
-                batch = whole.slice(at, rows)
-                ids = _packed(*encoder.encode(batch[text]))
-                kept = [name for name in batch.schema.names if name != text]
-                yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), ids], [*kept, output])
+        for batch in text_slices(batches, text):
+            ids = _packed(*encoder.encode(batch[text]))
+            kept = [name for name in batch.schema.names if name != text]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), ids], [*kept, output])
     return run
 
 
+def _edges(text: str) -> tuple[int, int]:
+    """The places of the first and the last white space, or twice the text's length."""
+    found = [at for at in (text.find(" "), text.find("\n"), text.rfind(" "), text.rfind("\n")) if at >= 0]
+    return min(found, default=len(text)), max(found, default=len(text))
+
+
+PART_SCHEMA = "_text_key string, part int, ids binary, head string, head_tokens binary, tail string, tail_tokens binary"
+
+
 def _encode_parts(path: str):
+    """Ids between the outer white spaces of each part, and the text beyond them, with
+    its tokens where it is long. A part without white space is all ``head``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_encoder(path).tokenizer
-        for batch in batches:
-            tokens = [tokens_of(tokenizer, text).astype("<i4").tobytes() for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.binary())], [*batch.schema.names, "tokens"])
+        encoder = word_encoder(path)
+        for batch in text_slices(batches, size=1 << 20):
+            texts = batch["text"].to_pylist()
+            edges = [_edges(text) for text in texts]
+            inner = _packed(*encoder.encode(pa.array([text[a:b] for text, (a, b) in zip(texts, edges, strict=True)], pa.string())))
+            columns = [batch["_text_key"], batch["part"], inner]
+            for ends in ([text[:a] for text, (a, _) in zip(texts, edges, strict=True)], [text[b:] for text, (_, b) in zip(texts, edges, strict=True)]):
+                tokens = [tokens_of(encoder.tokenizer, end).astype("<i4").tobytes() if len(end) > SHORT else None for end in ends]
+                columns += [pa.array(ends, pa.string()), pa.array(tokens, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["_text_key", "part", "ids", "head", "head_tokens", "tail", "tail_tokens"])
     return run
 
 
+def stretch_ids(tokenizer: Tokenizer, pieces: list[tuple[str, bytes | None]]) -> bytes:
+    """Ids of the text that the pieces make together, from their tokens."""
+    text = "".join(piece for piece, _ in pieces)
+    if len(text) <= SHORT:
+        tokens = tokens_of(tokenizer, text)
+    else:
+        cuts = np.cumsum([0, *(len(piece) for piece, _ in pieces)]).tolist()
+        parts = [np.frombuffer(known, "<i4").reshape(-1, 3).astype(np.int64) + [0, at, at] if known else tokens_of(tokenizer, piece, at)
+                 for (piece, known), at in zip(pieces, cuts, strict=False)]
+        tokens = join_parts(tokenizer, text, parts, cuts)
+    return tokens[:, 0].astype("<u4").tobytes()
+
+
 def _join_rows(path: str, output: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_encoder(path).tokenizer
         for batch in batches:
-            for row in batch.to_pylist():
-                texts = [part["text"] for part in row["parts"]]
-                cuts = np.cumsum([0, *map(len, texts)]).tolist()
-                parts = [np.frombuffer(part["tokens"], "<i4").reshape(-1, 3).astype(np.int64) + [0, at, at]
-                         for part, at in zip(row["parts"], cuts, strict=False)]
-                ids = join_parts(tokenizer, "".join(texts), parts, cuts)[:, 0].astype("<u4").tobytes()
+            for at in range(batch.num_rows):
+                row, done, across = batch.slice(at, 1).to_pylist()[0], [], []
+                for part in row["parts"]:
+                    across.append((part["head"], part["head_tokens"]))
+                    if part["tail"]:
+                        done += [stretch_ids(tokenizer, across), part["ids"]]
+                        across = [(part["tail"], part["tail_tokens"])]
+                done.append(stretch_ids(tokenizer, across))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["_text_key"]]), pa.array([ids], pa.binary())], ["_text_key", output])
+                    [pa.array([row["_text_key"]]), pa.array([b"".join(done)], pa.binary())], ["_text_key", output])
     return run
 
 
@@ -149,8 +183,8 @@ def encode(docs: DataFrame, path: str, text: str = "text", output: str = "ids",
     keyed = rows.where(is_long).withColumn("_text_key", F.sha2(text, 256))
     pieces = F.posexplode(F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{part}}}"), F.lit(0))).alias("part", "text")
     parts = keyed.dropDuplicates(["_text_key"]).select("_text_key", pieces).repartition(F.col("_text_key"), F.col("part"))
-    parts = parts.mapInArrow(_encode_parts(path), StructType([*parts.schema.fields]).add("tokens", BinaryType()))
-    joined = (parts.groupBy("_text_key").agg(F.sort_array(F.collect_list(F.struct("part", "text", "tokens"))).alias("parts"))
+    parts = parts.mapInArrow(_encode_parts(path), PART_SCHEMA)
+    joined = (parts.groupBy("_text_key").agg(F.sort_array(F.collect_list(F.struct(*parts.columns[1:]))).alias("parts"))
               .mapInArrow(_join_rows(path, output), StructType().add("_text_key", StringType()).add(output, BinaryType())))
     long = keyed.drop(text).join(joined, "_text_key").drop("_text_key")
     return short.unionByName(long)
@@ -164,13 +198,11 @@ def decode(rows: DataFrame, path: str, ids: str = "ids", output: str = "decoded"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_encoder(path).tokenizer
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                packed = [np.frombuffer(value or b"", "<u4").tolist() for value in batch[ids].to_pylist()]
-                kept = [name for name in batch.schema.names if name != ids]
-                texts = pa.array(tokenizer.decode_batch(packed, skip_special_tokens=False), pa.string())
-                yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), texts], [*kept, output])
+        for batch in text_slices(batches, ids, 1 << 20):
+            packed = [np.frombuffer(value or b"", "<u4").tolist() for value in batch[ids].to_pylist()]
+            kept = [name for name in batch.schema.names if name != ids]
+            texts = pa.array(tokenizer.decode_batch(packed, skip_special_tokens=False), pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), texts], [*kept, output])
 
     return rows.mapInArrow(run, schema)
 

@@ -31,9 +31,9 @@ CAPACITY = 4096
 END_ID = 1
 #: Most groups of large pieces; few pieces make fewer groups, of four or more where there are as many.
 GROUPS = 48
-#: Shares of a sequence above which a piece may count as large; the share that
-#: gives the fewest sequences is used.
-LARGE = (1 / 4, 1 / 2)
+#: Share of a sequence above which a piece counts as large. At most two such pieces go
+#: into a sequence, which leaves the small ones enough room to fill.
+LARGE = 1 / 3
 
 Placement = tuple[int, int, int, int, int, int]
 """Length, first number and end number of its pieces placed here, first sequence,
@@ -89,12 +89,7 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Placement]:
     """Places for ``histogram[length]`` pieces of each length, numbered from 0."""
-    plans = (grouped_plan(histogram, capacity, int(share * capacity)) for share in LARGE)
-    return min(plans, key=lambda places: max((sequence + width for *_, sequence, width, _ in places), default=0))
-
-
-def grouped_plan(histogram: dict[int, int], capacity: int, small: int) -> list[Placement]:
-    """Places when pieces longer than ``small`` are grouped."""
+    small = int(LARGE * capacity)
     used: dict[int, int] = defaultdict(int)
     placements: list[Placement] = []
     free: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free tokens: (first sequence, number of sequences)

@@ -14,6 +14,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: Texts of these characters may be lower-cased before they are split.
 PLAIN_TEXT = "^[\n !-;=-~À-ÖØ-öø-ÿ‐-‧]*$"
+#: Memory of a word in the cache besides its characters and ids.
+ENTRY_BYTES = 250
 #: A lower-case word and the punctuation after it, which the tokenizer takes apart.
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
@@ -23,12 +25,12 @@ class WordEncoder:
     tokenizer that lower-cases and never joins text across white space.
 
     White space ends every token, so a text's ids are its words' ids in a row.
-    Words met before come from a cache of at most ``max_words`` entries, which is
-    emptied when full. Words beyond plain Latin letters and punctuation go to the
-    tokenizer as they are.
+    Words met before come from a cache, which is emptied when it takes more than about
+    ``max_bytes``. Words beyond plain Latin letters and punctuation go to the tokenizer
+    as they are.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_bytes: int = 32 << 20):
         with open(path, encoding="utf-8") as file:
             definition = json.load(file)
         definition["truncation"] = definition["padding"] = None
@@ -40,7 +42,7 @@ class WordEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.ends_word[number] = token.endswith("</w>")
-        self.max_words = max_words
+        self.max_bytes, self.used_bytes = max_bytes, 0
         self.known: dict[str, bytes] = {"": b""}
 
     def _merge(self, words: list[str]) -> None:
@@ -69,9 +71,11 @@ class WordEncoder:
         split = pc.split_pattern(texts, " ")
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.known) > self.max_words:
-            self.known = {"": b""}
-        self._learn([word for word in words if word not in self.known])
+        if self.used_bytes > self.max_bytes:
+            self.known, self.used_bytes = {"": b""}, 0
+        new = [word for word in words if word not in self.known]
+        self._learn(new)
+        self.used_bytes += sum(ENTRY_BYTES + 5 * len(word) for word in new)
         pieces = [self.known[word] for word in words]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pieces), np.uint32)
