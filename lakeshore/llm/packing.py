@@ -33,7 +33,7 @@ END_ID = 1
 GROUPS = 48
 #: Share of a sequence above which a piece counts as large. At most two such pieces go
 #: into a sequence, which leaves the small ones enough room to fill.
-LARGE = 1 / 3
+LARGE = 0.4
 
 Placement = tuple[int, int, int, int, int, int]
 """Length, first number and end number of its pieces placed here, first sequence,

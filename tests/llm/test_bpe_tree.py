@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from lakeshore.llm import bpe_tree
 
@@ -23,9 +24,10 @@ def test_round_trip_digests_of_short_long_and_unsplit_texts(spark, scratch):
                                        hashlib.sha256(decoded.encode()).hexdigest())
 
 
-def test_word_cache_is_emptied_when_full():
+def test_word_table_is_emptied_when_full():
     encoder = bpe_tree.word_encoder.__wrapped__(bpe_tree.tokenizer_file())
     encoder.max_bytes = 20_000
-    for start in range(0, 2000, 100):
-        encoder.encode(bpe_tree.pa.array([" ".join(f"w{i}" for i in range(start, start + 100))]))
-        assert len(encoder.known) < 600
+    for start in range(0, 4000, 100):
+        text = " ".join(f"w{chr(97 + i % 26)}{i}, é{chr(97 + i % 25)}b{chr(97 + i // 26 % 26)}!?" for i in range(start, start + 100))
+        assert encoder.encode(pa.array([text, None, ""]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words) < 1000
