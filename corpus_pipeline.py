@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm.ngram_join import near_duplicates
 from lakeshore.llm.packing import pack_table
 from lakeshore.llm.resampling import resample
-from lakeshore.llm.surrogates import replace_personal_data
+from lakeshore.llm.surrogates import replace_personal_data, session_key
 from lakeshore.session import checkpoint_root, work_dir
 
 #: Most document ids that are broadcast; beyond it they are joined by a shuffle.
@@ -47,7 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and ``n_chars`` brought up to date."""
-    replaced = replace_personal_data(docs, key=spark.conf.get("lakeshore.surrogate.key", "lakeshore"))
+    replaced = replace_personal_data(docs, session_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ added where one is there already.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,8 +32,18 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def role_line(role: str) -> str:
+    """A role as one line of the template."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n"
+
+
+def role_of(line: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(line))
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -53,14 +64,14 @@ def _assemble(path: str):
         for batch in batches:
             found = []
             for turns in batch["turns"].to_pylist():
-                parts = [part for turn in turns for part in (escape(turn["role"]) + "\n", escape(turn["text"]))]
+                parts = [part for turn in turns for part in (role_line(turn["role"]), escape(turn["text"]))]
                 encoded = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
                 segments, steps, at = [], [(0, 0)], 0
                 for turn, role, text in zip(turns, encoded[::2], encoded[1::2], strict=True):
                     segments += [[start], role, text, [end], line]
                     learned = int(turn["role"] == "assistant")
                     begin = at + 1 + len(role)
-                    steps += [(begin, learned), (begin + len(text) + 1, -learned)]  # the end mark is learned too
+                    steps += [(begin, learned), (begin + len(text), -learned)]
                     at = begin + len(text) + 1 + len(line)
                 # The mask is the running sum of the places where learning starts and stops.
                 change = np.zeros(at + 1, np.int8)
@@ -80,11 +91,10 @@ def format_conversations(turns: DataFrame, path: str) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns go by number, then
     role and text; repeated rows are turns of their own. A null role or text counts as
     empty, null numbers come first, and a null ``conv_id`` is a conversation like any
-    other. Line breaks in a role become spaces. Texts of the role ``assistant`` are
-    learned, with their end marks. Other columns are ignored. A conversation is one
+    other. Texts of the role ``assistant`` are learned, without the marks around them. Other columns are ignored. A conversation is one
     sequence, so its turns must fit into one task.
     """
-    row = F.struct("turn", F.regexp_replace(F.coalesce("role", F.lit("")), r"\n", " ").alias("role"),
+    row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                    F.coalesce("text", F.lit("")).alias("text"))
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
     return gathered.mapInArrow(_assemble(path), "conv_id long, ids binary, loss_mask binary")
@@ -104,14 +114,15 @@ def read_conversations(formatted: DataFrame, path: str) -> DataFrame:
             for packed, mask in zip(batch["ids"].to_pylist(), batch["loss_mask"].to_pylist(), strict=True):
                 ids, learned = np.frombuffer(packed, "<u4"), np.frombuffer(mask, np.int8) > 0
                 turns.append([])
-                loss, text = [], []
+                text = []
                 for a, b in zip(np.flatnonzero(ids == start), np.flatnonzero(ids == end), strict=True):
                     inside = decode(ids[a + 1:b])
                     role, _, said = inside.partition("\n")
-                    turns[-1].append({"role": unescape(role), "text": unescape(said)})
-                    loss.append(unescape(decode(ids[a + 1:b][learned[a + 1:b]])))
+                    turns[-1].append({"role": role_of(role), "text": unescape(said)})
                     text += [START, inside, END, "\n"]
-                losses.append("".join(loss))
+                # Each run of learned ids is one text.
+                edges = np.flatnonzero(np.diff(learned, prepend=False, append=False))
+                losses.append("".join(unescape(decode(ids[a:b])) for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 texts.append("".join(text))
             kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
             yield pa.RecordBatch.from_arrays(

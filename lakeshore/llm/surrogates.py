@@ -13,32 +13,44 @@ derived again.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.spans import match_texts
 from lakeshore.session import checkpoint_root
 
-NAME = r"\p{Lu}\p{Ll}+"
+#: One name: Lopez, LOPEZ, McDonald or O'Brien, but not the 's after it.
+NAME = r"\p{Lu}(?:\p{L}|['’](?=\p{Lu}))++"
+#: Small words within a name, which stay as they are.
+PARTICLE = r"(?:(?:de|del|della|da|di|du|la|las|los|le|van|von|der|den|zu|y) )"
+#: Names after a title, at most seven of them.
+NAMES = rf"{PARTICLE}{{0,3}}+{NAME}(?:[ -]{PARTICLE}{{0,3}}+{NAME}){{0,6}}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа)"
-MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|господин)"
-#: Patterns by type, in the order in which they are tried at one place.
+FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Dra|Госпожа|госпожа|Κυρία|κυρία)"
+MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|господин|Κύριος|κύριος)"
+ANYONE = r"(?:Dr|Doctor|Prof|Professor|Доктор|доктор)"
+TITLES = rf"(?:{FEMALE}|{MALE}|{ANYONE})"
+#: Patterns by type, in the order in which they are tried at one place. Repeated groups
+#: never give back what they took, so texts of any length can be searched. An e-mail
+#: address has at most 64 characters before the sign and 253 after it.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,24}(?![A-Za-z0-9])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?![A-Za-z0-9.-]{254})(?:[A-Za-z0-9-]++\.(?=[A-Za-z0-9]))++[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
     "card": r"(?<![\w.+-])[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})(?![\w-])",
     "security": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {NAME}(?:[ -]{NAME})*",
+    "person": rf"(?<!\p{{L}}){TITLES}\.? {NAMES}",
 }
 ANY = "|".join(PATTERNS.values())
 #: What stays in front of a replaced name or telephone number.
-TITLE = rf"^(?:{FEMALE}|{MALE})\.? "
+TITLE = rf"^{TITLES}\.? "
 COUNTRY = r"^\+\d{1,3}(?=[ .(-])"
 #: Every detected text holds one of these, which are quick to look for.
-SIGNS = ("@", "Mr", "Ms", "Miss", "Mme", "Madame", "Monsieur", "Frau", "Herr", "Señor", "Sr", "осподин", "оспожа")
+SIGNS = ("@", "Mr", "Ms", "Miss", "Mme", "Madame", "Monsieur", "Frau", "Herr", "Señor", "Sr", "Dr", "Doctor", "Prof",
+         "осподин", "оспожа", "октор", "υρία", "ύριος")
 
 #: Given names for surrogates, by script and gender.
 GIVEN = {
@@ -46,10 +58,13 @@ GIVEN = {
     ("latin", "m"): "Adrian Bruno Daniel Felix Hugo Ivan Leo Martin Oscar Paul Simon Victor",
     ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Полина София Таисия Юлия",
     ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Лев Максим Олег Павел Роман",
+    ("greek", "f"): "Άννα Δάφνη Ελένη Ζωή Ιωάννα Κατερίνα Λυδία Μαρία Νίκη Σοφία Φωτεινή Χλόη",
+    ("greek", "m"): "Αλέξης Γιώργος Δημήτρης Ηλίας Θωμάς Κώστας Λουκάς Μάρκος Νίκος Πέτρος Σπύρος Χάρης",
 }
 #: Syllables of family names, by script.
 SYLLABLES = {
     "latin": "bar bel bor dal den dor fal fen gar gol hal hin kar kel lan lor mar mil nor pel ran rov sal sen tal tor ven vil wal zan",
+    "greek": "βαλ βελ γαρ γελ δαλ δορ ζαν θελ καλ κορ λαν λορ μαλ μιλ ναρ νελ παλ περ ραν ροκ σαλ σεν ταλ τορ φαλ φιλ χαλ χορ ψαλ ψιλ",
     "cyrillic": "бар бел бор вал вен гар гол дал дор жар зан кал кор лан лор мар мил нор пел ран сал сен тал тор фал хан чер шан юр яр",
 }
 
@@ -73,15 +88,16 @@ def canonical(kind: Column, entity: Column) -> Column:
 def name_parts(entity: Column) -> Column:
     """The words of a name after a title, as an array of ``(kind, value, word)``.
 
-    The first of several names is a given name, whose value starts with the gender;
-    the others are family names. Both halves of a hyphenated name are of one kind.
+    The first of several names is a given name, whose value starts with the gender if
+    the title gives one; the others are family names. Both halves of a hyphenated name
+    are of one kind, and small words such as "de la" are no names.
     """
-    gender = F.when(entity.rlike(rf"^{FEMALE}"), "f:").otherwise("m:")
+    gender = F.when(entity.rlike(rf"^{FEMALE}"), "f:").when(entity.rlike(rf"^{MALE}"), "m:").otherwise("n:")
     names = F.split(F.regexp_replace(entity, TITLE, ""), " ")
 
     def halves(name: Column, i: Column) -> Column:
         given = (i == 0) & (F.size(names) > 1)
-        return F.transform(F.split(name, "-"), lambda word: F.struct(
+        return F.transform(F.regexp_extract_all(name, F.lit(NAME), F.lit(0)), lambda word: F.struct(
             F.when(given, "given").otherwise("family").alias("kind"),
             F.concat(F.when(given, gender).otherwise(""), F.lower(word)).alias("value"), word.alias("word")))
     return F.flatten(F.transform(names, halves))
@@ -89,8 +105,8 @@ def name_parts(entity: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """``ANY``, or a run of the words in ``names`` that is no part of an e-mail address."""
-    word = F.concat(F.lit(r"(?![A-Za-z0-9._%+-]*+@)(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
-    return F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})"), word, F.lit("(?:[ -]"), word, F.lit(")*"))
+    word = F.concat(F.lit(r"(?![A-Za-z0-9._%+-]{0,64}+@)(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})"), word, F.lit("(?:[ -]"), word, F.lit("){0,6}+"))
 
 
 def _byte(digest: Column, i: Column) -> Column:
@@ -116,24 +132,22 @@ def _check_sum(digits: Column) -> Column:
 
 
 def _name(kind: Column, value: Column, digest: Column, attempt: Column) -> Column:
-    def pick(words: str, i: Column) -> Column:
-        return F.get(F.split(F.lit(words), " "), _byte(digest, i) % len(words.split()))
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+    by_chance = F.when(_byte(digest, F.lit(60)) % 2 == 0, "f").otherwise("m")
+    gender = F.when(value.startswith("n:"), by_chance).otherwise(F.substring(value, 1, 1))
 
-    def given(script: str) -> Column:
-        def joined(gender: str) -> Column:
-            # Later attempts make double names, as there are few single ones.
-            return F.array_join(F.array_distinct(F.transform(
-                F.sequence(F.lit(0), attempt), lambda i: pick(GIVEN[script, gender], i))), "-")
-        return F.when(value.startswith("f:"), joined("f")).otherwise(joined("m"))
+    def listed(words: dict[str, str], name: Column) -> Column:
+        return F.split(F.element_at(F.create_map(*[F.lit(text) for entry in words.items() for text in entry]), name), " ")
 
-    def family(script: str) -> Column:
-        parts = F.transform(F.sequence(F.lit(1), 3 + F.floor(attempt / 4).cast("int")), lambda i: pick(SYLLABLES[script], i))
-        ending = F.when(value.endswith("а") & F.lit(script == "cyrillic"), "а").otherwise("")
-        return F.concat(F.initcap(F.array_join(parts, "")), ending)
+    def pick(words: Column, i: Column) -> Column:
+        return F.get(words, _byte(digest, i) % F.size(words))
 
-    def named(script: str) -> Column:
-        return F.when(kind == "given", given(script)).otherwise(family(script))
-    return F.when(value.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
+    given = listed({f"{script} {gender}": names for (script, gender), names in GIVEN.items()}, F.concat_ws(" ", script, gender))
+    # Later attempts make double names, as there are few single ones.
+    first = F.array_join(F.array_distinct(F.transform(F.sequence(F.lit(0), attempt), lambda i: pick(given, i))), "-")
+    parts = F.transform(F.sequence(F.lit(1), 3 + F.floor(attempt / 4).cast("int")), lambda i: pick(listed(SYLLABLES, script), i))
+    ending = F.when(value.endswith("а"), "а").otherwise("")
+    return F.when(kind == "given", first).otherwise(F.concat(F.initcap(F.array_join(parts, "")), ending))
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
@@ -178,7 +192,7 @@ def repeated_attempts(values: DataFrame, key: str) -> DataFrame:
     while True:
         drawn = F.lower(surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key))
         taken = state.select("kind", "value", drawn.alias("name"), F.lit(1).alias("drawn")).union(
-            state.select("kind", "value", F.lower(F.regexp_replace("value", "^[fm]:", "")), F.lit(0)))
+            state.select("kind", "value", F.lower(F.regexp_replace("value", "^[fmn]:", "")), F.lit(0)))
         # A real value owns its name before any surrogate does, then the first value that drew it.
         owner = F.min(F.struct("drawn", "value")).over(Window.partitionBy("kind", "name"))
         clashing = (taken.withColumn("owner", owner).where("drawn = 1 and (owner.drawn = 0 or owner.value <> value)")
@@ -195,7 +209,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
 
     Equal values of one type get equal surrogates, different values different ones.
     In a text with titled names, their words count as names in all other places too,
-    as long as they are spelt with the same capitals and ending.
+    as long as they are spelt with the same capitals and ending. People who are never
+    named with a title are not found.
     A null text stays null and replaces nothing; text around the values is
     untouched. Columns named ``replaced`` or starting with ``_pii_`` are replaced or
     dropped. Keep ``key`` secret: with it, guesses of a value can be checked.
@@ -225,7 +240,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
                 .when(entity.rlike(TITLE), name_parts(entity)).otherwise(mentioned(entity)))
 
     def kind_here(entity: Column) -> Column:
-        bare = F.col("_pii_names").isNotNull() & entity.rlike(rf"^{NAME}(?:[ -]{NAME})*$")
+        bare = F.col("_pii_names").isNotNull() & entity.rlike(rf"^{NAME}(?:[ -]{NAME})*+$")
         return F.when(bare, "person").otherwise(kind_of(entity))
 
     typed = F.transform("_pii_found", lambda e: F.struct(kind_here(e).alias("kind"), e.alias("entity")))
@@ -251,11 +266,15 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
         attempt = F.coalesce(F.element_at("_pii_again", F.concat_ws(":", part["kind"], part["value"])), F.lit(0))
         return surrogate(part["kind"], part["value"], attempt, key)
 
+    def in_capitals(part: Column) -> Column:
+        return F.get(F.transform(F.array(drawn(part)), lambda new: F.when(
+            part["word"] == F.upper(part["word"]), F.upper(new)).otherwise(new)), F.lit(0))
+
     def renamed(e: Column) -> Column:
         title = F.regexp_extract(e["entity"], TITLE, 0)
         gaps = F.split(F.substring(e["entity"], F.length(title) + 1, F.length(e["entity"])), NAME, -1)
         return F.concat(title, F.array_join(F.zip_with(
-            gaps, F.transform(e["parts"], drawn), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""))
+            gaps, F.transform(e["parts"], in_capitals), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""))
 
     def written(e: Column) -> Column:
         return (F.when(e["kind"].isNull(), e["entity"]).when(e["kind"] == "person", renamed(e))
@@ -268,11 +287,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
             .drop("_pii_found", "_pii_names", "_pii_pattern", "_pii_typed", "_pii_again", "_pii_row"))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "lakeshore") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret in the setting ``lakeshore.surrogate.key``, or else a new random one,
+    with which surrogates agree within one run only."""
+    return spark.conf.get("lakeshore.surrogate.key", None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """All documents with surrogates for personal data, and the number of each type replaced."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
 
     def number(kind: str) -> Column:
         return F.size(F.filter("replaced", lambda k: k == kind)).alias(f"n_{kind}")
 
-    return replace_personal_data(docs, key).select("doc_id", *map(number, PATTERNS), "text")
+    return replace_personal_data(docs, key or session_key(spark)).select("doc_id", *map(number, PATTERNS), "text")

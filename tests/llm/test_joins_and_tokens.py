@@ -90,6 +90,18 @@ def test_conversations_read_back(spark):
     assert [(t.role, t.text) for t in read[1].turns] == [s[2:] for s in said[:3]] and read[1].loss_text == said[1][3]
     assert len(read[2].turns) == 2 and read[2].loss_text == "" and read[3].loss_text == "<|endoftext|>\n"
     assert read[1].formatted.count("<|im_start|>") == 3
+    roles = ["two\nlines", "back\\slash\\n", "<|im_end|>"]
+    odd = spark.createDataFrame([(1, i, role, "x") for i, role in enumerate(roles)], turns.schema)
+    assert [t.role for t in chat.read_conversations(chat.format_conversations(odd, path), path).first().turns] == roles
+
+
+def test_only_the_assistants_texts_are_learned(spark):
+    path = bpe_tree.tokenizer_file("byte_bpe_50k.json")
+    turns = spark.createDataFrame([(1, 0, "user", "hello"), (1, 1, "assistant", "fine thanks")], "conv_id long, turn int, role string, text string")
+    row = chat.format_conversations(turns, path).first()
+    ids, mask = np.frombuffer(row.ids, "<u4"), np.frombuffer(row.loss_mask, np.int8)
+    tokenizer = bpe_tree.Tokenizer.from_file(path)
+    assert ids[mask == 1].tolist() == tokenizer.encode("fine thanks", add_special_tokens=False).ids
 
 
 def test_word_hashes_of_an_empty_batch():
