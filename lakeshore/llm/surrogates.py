@@ -14,6 +14,7 @@ derived again.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,14 +110,24 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})"), word, F.lit("(?:[ -]"), word, F.lit("){0,6}+"))
 
 
-def _byte(digest: Column, i: Column) -> Column:
-    return F.conv(F.substring(digest, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _letters(value: Column, digest: Column) -> Column:
+def _byte_values(digest: Column) -> Column:
+    """The 64 bytes of a hexadecimal digest as an array of numbers."""
+    return F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.conv(F.substring(digest, i * 2 + 1, F.lit(2)), 16, 10).cast("int"))
+
+
+def _byte(drawn: Column, i: Column) -> Column:
+    return F.get(drawn, i % 64)
+
+
+def _letters(value: Column, drawn: Column) -> Column:
     """Each letter or digit of ``value`` replaced by one of its own kind. A first digit is not 0."""
     def swapped(char: Column, i: Column) -> Column:
-        byte = _byte(digest, i)
+        byte = _byte(drawn, i)
         return (F.when(char.rlike("[0-9]"), F.when(i == 0, byte % 9 + 1).otherwise(byte % 10).cast("string"))
                 .when(char.rlike("[a-z]"), F.char(byte % 26 + 97)).when(char.rlike("[A-Z]"), F.char(byte % 26 + 65))
                 .otherwise(char))
@@ -131,16 +142,16 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighed), F.lit(0), lambda a, b: a + b)
 
 
-def _name(kind: Column, value: Column, digest: Column, attempt: Column) -> Column:
+def _name(kind: Column, value: Column, drawn: Column, attempt: Column) -> Column:
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    by_chance = F.when(_byte(digest, F.lit(60)) % 2 == 0, "f").otherwise("m")
+    by_chance = F.when(_byte(drawn, F.lit(60)) % 2 == 0, "f").otherwise("m")
     gender = F.when(value.startswith("n:"), by_chance).otherwise(F.substring(value, 1, 1))
 
     def listed(words: dict[str, str], name: Column) -> Column:
         return F.split(F.element_at(F.create_map(*[F.lit(text) for entry in words.items() for text in entry]), name), " ")
 
     def pick(words: Column, i: Column) -> Column:
-        return F.get(words, _byte(digest, i) % F.size(words))
+        return F.get(words, _byte(drawn, i) % F.size(words))
 
     given = listed({f"{script} {gender}": names for (script, gender), names in GIVEN.items()}, F.concat_ws(" ", script, gender))
     # Later attempts make double names, as there are few single ones.
@@ -152,16 +163,19 @@ def _name(kind: Column, value: Column, digest: Column, attempt: Column) -> Colum
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """Replacement of a canonical value; another ``attempt`` gives another one."""
+    def numbered(swapped: Column, drawn: Column) -> Column:
+        domain = F.regexp_extract(value, r"\.[^.]*$", 0)
+        host = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_byte(drawn, i) % 254 + 1).cast("string")), ".")
+        body = F.substring(swapped, F.lit(1), F.length(swapped) - 1)
+        check = (F.lit(10) - _check_sum(F.concat(body, F.lit("0"))) % 10) % 10
+        return (F.when(kind == "email", F.concat(F.substring(swapped, F.lit(1), F.length(value) - F.length(domain)), domain))
+                .when(kind == "address", host)
+                .when(kind == "card", F.concat(body, check.cast("string"))).otherwise(swapped))
+
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), value), 512)
-    swapped = _letters(value, digest)
-    domain = F.regexp_extract(value, r"\.[^.]*$", 0)
-    host = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_byte(digest, i) % 254 + 1).cast("string")), ".")
-    body = F.substring(swapped, F.lit(1), F.length(swapped) - 1)
-    check = (F.lit(10) - _check_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return (F.when(kind == "email", F.concat(F.substring(swapped, F.lit(1), F.length(value) - F.length(domain)), domain))
-            .when(kind == "address", host)
-            .when(kind == "card", F.concat(body, check.cast("string")))
-            .when(kind.isin("given", "family"), _name(kind, value, digest, attempt)).otherwise(swapped))
+    return _bound(_bound(digest, _byte_values), lambda drawn: F.when(
+        kind.isin("given", "family"), _name(kind, value, drawn, attempt)).otherwise(
+            _bound(_letters(value, drawn), lambda swapped: numbered(swapped, drawn))))
 
 
 def in_format(kind: Column, entity: Column, replacement: Column) -> Column:
@@ -243,14 +257,18 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
         bare = F.col("_pii_names").isNotNull() & entity.rlike(rf"^{NAME}(?:[ -]{NAME})*+$")
         return F.when(bare, "person").otherwise(kind_of(entity))
 
+    def name_of(part: Column) -> Column:
+        return F.concat_ws(":", part["kind"], part["value"])
+
     typed = F.transform("_pii_found", lambda e: F.struct(kind_here(e).alias("kind"), e.alias("entity")))
     typed = F.transform(typed, lambda e: F.struct(
         e["kind"].alias("kind"), e["entity"].alias("entity"), parts(e["kind"], e["entity"]).alias("parts")))
     rows = rows.withColumn("_pii_typed", F.when(F.size("_pii_found") > 0, typed))
 
-    values = rows.where(F.size("_pii_found") > 0).select(
-        F.xxhash64(text).alias("_pii_row"), F.explode("_pii_typed").alias("e")).where("e.kind is not null").select(
-            "_pii_row", F.explode("e.parts").alias("e")).select("_pii_row", "e.kind", "e.value").distinct().checkpoint()
+    # A plain explode would have a filter on its input, which Spark moves down to the scan
+    # together with the whole search.
+    values = rows.select(F.xxhash64(text).alias("_pii_row"), F.explode_outer("_pii_typed").alias("e")).where("e.kind is not null").select(
+        "_pii_row", F.explode_outer("e.parts").alias("e")).select("_pii_row", "e.kind", "e.value").distinct().checkpoint()
     again = repeated_attempts(values, key)
     entries = F.struct(F.concat_ws(":", "kind", "value").alias("name"), "attempt")
     by_row = (values.join(again, ["kind", "value"]).groupBy("_pii_row")
@@ -262,13 +280,21 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
     else:
         rows = rows.withColumn("_pii_again", F.lit(None).cast("map<string,int>"))
 
-    def drawn(part: Column) -> Column:
-        attempt = F.coalesce(F.element_at("_pii_again", F.concat_ws(":", part["kind"], part["value"])), F.lit(0))
-        return surrogate(part["kind"], part["value"], attempt, key)
+    def drawn(name: Column) -> Column:
+        kind = F.substring_index(name, ":", 1)
+        attempt = F.coalesce(F.element_at("_pii_again", name), F.lit(0))
+        return surrogate(kind, F.substring(name, F.length(kind) + 2, F.length(name)), attempt, key)
+
+    # Each value is replaced once, however often a text repeats it.
+    rows = rows.withColumn("_pii_values", F.array_distinct(F.transform(F.flatten(F.transform(
+        F.filter("_pii_typed", lambda e: e["kind"].isNotNull()), lambda e: e["parts"])), name_of)))
+    rows = rows.withColumn("_pii_new", F.map_from_arrays("_pii_values", F.transform("_pii_values", drawn)))
+
+    def replacement(part: Column) -> Column:
+        return F.element_at("_pii_new", name_of(part))
 
     def in_capitals(part: Column) -> Column:
-        return F.get(F.transform(F.array(drawn(part)), lambda new: F.when(
-            part["word"] == F.upper(part["word"]), F.upper(new)).otherwise(new)), F.lit(0))
+        return F.when(part["word"] == F.upper(part["word"]), F.upper(replacement(part))).otherwise(replacement(part))
 
     def renamed(e: Column) -> Column:
         title = F.regexp_extract(e["entity"], TITLE, 0)
@@ -278,13 +304,13 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", broadca
 
     def written(e: Column) -> Column:
         return (F.when(e["kind"].isNull(), e["entity"]).when(e["kind"] == "person", renamed(e))
-                .otherwise(in_format(e["kind"], e["entity"], drawn(F.get(e["parts"], F.lit(0))))))
+                .otherwise(in_format(e["kind"], e["entity"], replacement(F.get(e["parts"], F.lit(0))))))
 
     gaps = F.when(F.col("_pii_pattern").isNotNull(), F.split(text, F.col("_pii_pattern"), -1)).otherwise(F.split(text, ANY, -1))
     pieces = F.zip_with(gaps, F.transform("_pii_typed", written), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     return (rows.withColumn(text, F.when(F.size("_pii_found") > 0, F.array_join(pieces, "")).otherwise(F.col(text)))
             .withColumn("replaced", F.coalesce(F.array_compact(F.transform("_pii_typed", lambda e: e["kind"])), none))
-            .drop("_pii_found", "_pii_names", "_pii_pattern", "_pii_typed", "_pii_again", "_pii_row"))
+            .drop("_pii_found", "_pii_names", "_pii_pattern", "_pii_typed", "_pii_again", "_pii_row", "_pii_values", "_pii_new"))
 
 
 def session_key(spark: SparkSession) -> str:
