@@ -44,7 +44,9 @@ def fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint"
         F.length(word) > LONGEST, F.regexp_extract_all(word, F.lit(PIECE), F.lit(1))).otherwise(F.array(word))))
     frame = frame.withColumn("_omh_words", F.when(
         F.exists("_omh_words", lambda word: F.length(word) > LONGEST), cut).otherwise(F.col("_omh_words")))
-    pairs = F.transform("_omh_words", lambda word, i: F.shiftleft(
+    # The last word starts no pair, unless it is the only one.
+    leading = F.slice("_omh_words", F.lit(1), F.greatest(F.size("_omh_words") - 1, F.lit(1)))
+    pairs = F.transform(leading, lambda word, i: F.shiftleft(
         F.xxhash64(word, F.get("_omh_words", i + 1)), POSITION_BITS).bitwiseOR(i.cast("long")))
     frame = frame.withColumn("_omh_pairs", F.sort_array(pairs))
 
@@ -62,6 +64,7 @@ def fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint"
         F.shiftrightunsigned(F.xxhash64(F.shiftrightunsigned(p, POSITION_BITS), occurrence), POSITION_BITS + 1),
         POSITION_BITS).bitwiseOR(p.bitwiseAND(F.lit(mask))))
     frame = frame.withColumn("_omh_order", F.sort_array(numbered))
+
     def start(value: Column) -> Column:
         return F.shiftrightunsigned(value, COMPONENT_SHIFT).cast("int")
 
