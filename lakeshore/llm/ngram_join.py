@@ -1,14 +1,14 @@
 """Exact Jaccard self-join of documents on word n-grams, by vertical partitioning.
 
-All n-grams have one global order, that of their hashes. It is cut into
-fragments, and every document's set is cut with it.
+All n-grams have one global order, from rare to common ones: n-grams are counted over
+all documents, and the most frequent ones come last, by the power of two in their count.
 
-*Candidates.* The first fragment of a set is its prefix. It is long enough that two
-sets that link share several n-grams in it, so n-grams that very many sets have in
-their prefix may be passed over, unless a set has too many of those. Documents with no
-more than a common passage in common seldom meet that way. The sizes of 64 fragments
-rule out most others: where these differ by more in total than two linking sets can,
-the pair is dropped.
+*Candidates.* The first n-grams of a set are its prefix. Of two sets that link, the
+smaller one's short prefix and the larger one's longer prefix have an n-gram in common,
+and one is at most so much larger than the other, so sets only meet under an n-gram and
+a range of sizes. Common passages stand behind the prefixes, so documents with no more
+than these in common do not meet. The sizes of 64 fragments rule out most other pairs:
+where these differ by more in total than two linking sets can, the pair is dropped.
 
 *Counting.* Each fragment of a candidate pair is intersected by itself, and the
 partial overlaps are summed per pair.
@@ -21,14 +21,17 @@ pairs, and no component is lost.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.batches import text_slices
 from lakeshore.llm.word_hashes import mixed, word_hashes
 from lakeshore.operators.graph import connected_components
 from lakeshore.session import checkpoint_root
@@ -39,8 +42,13 @@ PROFILE = 64
 COUNTED_FRAGMENTS = 8
 #: Most document keys that are broadcast; beyond it, texts are fetched by a shuffle join.
 BROADCAST_KEYS = 1_000_000
-#: N-grams in the prefix of more sets than this are passed over where that loses nothing.
-COMMON = 10
+#: N-grams in fewer documents than this are all equally rare in the global order.
+COMMON = 8
+#: Most n-grams that are known as common, the most frequent ones. Any order gives the
+#: same links; this one saves comparisons.
+MOST_COMMON = 1_000_000
+#: N-grams that are counted before they leave a task.
+COUNTED_AT_ONCE = 8_000_000
 #: New links that are worth another round of draws.
 FEW = 1000
 BATCH_ROWS = 4000
@@ -81,54 +89,112 @@ def set_keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
                      for a, b in zip(bounds, bounds[1:], strict=False)], np.int64)
 
 
-def shared_in_prefix(size):
-    """N-grams that a set of some size and its partners of that size or more have in
-    common in their prefixes, if they link and overlap in as many."""
-    return F.floor(size / 20) + 3 if isinstance(size, Column) else size // 20 + 3
+def _counts(n: int, bits: int):
+    """How often n-grams occur, by the first ``bits`` of their hashes; the next 32 tell them apart."""
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        grams, counts = np.unique(np.concatenate(parts), return_counts=True)
+        bounds = np.searchsorted(grams, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(32))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(1 << bits, dtype=np.int32)),
+             pa.array([part.tobytes() for part in np.split(grams.astype("<u4"), bounds)], pa.binary()),
+             pa.array([part.tobytes() for part in np.split(counts.astype("<u4"), bounds)], pa.binary())],
+            ["bucket", "grams", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in text_slices(batches):
+            parts.append(gram_sets(batch["text"], n)[0] >> np.uint64(32 - bits))
+            held += len(parts[-1])
+            if held >= COUNTED_AT_ONCE:
+                yield packed(parts)
+                parts, held = [], 0
+        if held:
+            yield packed(parts)
+    return run
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    """The common n-grams of one bucket and the power of two in their counts."""
+    grams, counts = (np.concatenate([np.frombuffer(part, "<u4") for part in table[name].to_pylist()]) for name in ("grams", "counts"))
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order].astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[:len(grams)])
+    totals = np.add.reduceat(counts, starts) if len(starts) else counts
+    common = totals >= COMMON
+    bucket = np.int64(table["bucket"][0].as_py()) << 32
+    return pa.table({"gram": grams[starts][common].astype(np.int64) + bucket,
+                     "level": np.log2(totals[common]).astype(np.int32)})
+
+
+def common_grams(docs: DataFrame, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams in most documents, at most ``MOST_COMMON``, and their levels, in rising order."""
+    counted = (docs.select("text").mapInArrow(_counts(n, bits), "bucket int, grams binary, counts binary")
+               .groupBy("bucket").applyInArrow(_summed, "gram long, level int").checkpoint())
+    lowest, total = 64, 0
+    for level, number in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        total += number
+        if total > MOST_COMMON:
+            break
+        lowest = level
+    found = counted.where(F.col("level") >= lowest).toArrow()
+    grams = found["gram"].to_numpy().astype(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], found["level"].to_numpy().astype(np.uint64)[order]
+
+
+def in_global_order(grams: np.ndarray, bounds: np.ndarray, common: tuple[np.ndarray, np.ndarray], bits: int) -> np.ndarray:
+    """The n-grams of each set as numbers that rise in the global order."""
+    known, levels = common
+    ranked = grams >> np.uint64(6)
+    if len(known):
+        names = grams >> np.uint64(32 - bits)
+        at = np.minimum(np.searchsorted(known, names), len(known) - 1)
+        ranked |= np.where(known[at] == names, levels[at], np.uint64(0)) << np.uint64(58)
+    for a, b in zip(bounds, bounds[1:], strict=False):
+        ranked[a:b].sort()
+    return ranked
 
 
-def prefixes(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of each set's prefix, and how many sets' prefixes come before each.
+def prefix_lengths(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How long the prefix of a set is towards sets of its size or more, and towards
+    smaller ones.
 
-    A set of ``n`` that links shares at least ``n * percent / 100`` n-grams. The k-th of
-    them has all the later ones behind it, so it is among the first
-    ``n - n * percent / 100 + k`` on both sides.
+    Two sets of ``n`` and ``m`` that link share at least ``(n + m) * percent / (100 + percent)``
+    n-grams; the first of them has all others behind it.
     """
-    sizes = np.diff(bounds)
-    lengths = np.minimum(sizes, sizes + sizes * -percent // 100 + shared_in_prefix(sizes) + 1)
-    position = np.arange(len(grams)) - np.repeat(bounds[:-1], sizes)
-    return grams[position < np.repeat(lengths, sizes)], np.concatenate([[0], np.cumsum(lengths)])
+    short = sizes + -2 * percent * sizes // (100 + percent) + 1
+    return np.minimum(sizes, short), np.minimum(sizes, sizes + -percent * sizes // 100 + 1)
 
 
-def _sketches(n: int, percent: int):
+def _sketches(n: int, percent: int, common: Broadcast, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for whole in batches:
+        for whole in text_slices(batches):
             for at in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(at, BATCH_ROWS)
                 grams, bounds = gram_sets(batch["text"], n)
                 keys = set_keys(grams, bounds)
-                prefix, ends = prefixes(grams, bounds, percent)
                 new = np.zeros(len(keys), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
                 new &= ~np.fromiter((key in seen for key in keys.tolist()), bool, len(keys))
                 seen = set() if len(seen) > 1_000_000 else seen | set(keys.tolist())
-                lengths = np.diff(ends)
-                prefix = prefix[np.repeat(new, lengths)]
+                short, lengths = prefix_lengths(np.diff(bounds), percent)
+                position = np.arange(len(grams)) - np.repeat(bounds[:-1], np.diff(bounds))
+                prefix = in_global_order(grams, bounds, common.value, bits)[position < np.repeat(lengths * new, np.diff(bounds))]
                 ends = np.concatenate([[0], np.cumsum(lengths * new)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix.view(np.int64)))
                 places = np.repeat(np.arange(len(keys)), np.diff(bounds)) * PROFILE + (grams >> np.uint64(58)).astype(np.int64)
                 profile = np.bincount(places, minlength=len(keys) * PROFILE).clip(max=32767).astype(np.int16)
                 profiles = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * PROFILE, pa.int32()), pa.array(profile))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(keys), profiles, lists],
-                    ["doc_id", "n_grams", "set_key", "profile", "prefix"])
+                    [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(keys), profiles, lists, pa.array(short.astype(np.int32))],
+                    ["doc_id", "n_grams", "set_key", "profile", "prefix", "short"])
     return run
 
 
 def _fragments(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in text_slices(batches):
             for at in range(0, whole.num_rows, BATCH_ROWS):
                 grams, bounds = gram_sets(whole["text"].slice(at, BATCH_ROWS), n)
                 keys = set_keys(grams, bounds)
@@ -185,25 +251,28 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     others but never names a component unless all its members' ids are null. Other
     columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     docs = docs.select("doc_id", "text")
+    bits = min(24, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2)
+    common = spark.sparkContext.broadcast(common_grams(docs, n, bits))
     sketches = docs.mapInArrow(
-        _sketches(n, percent), "doc_id long, n_grams long, set_key long, profile array<short>, prefix array<long>").checkpoint()
+        _sketches(n, percent, common, bits),
+        "doc_id long, n_grams long, set_key long, profile array<short>, prefix array<long>, short int").checkpoint()
     members = sketches.select("doc_id", "n_grams", "set_key")
     sets = sketches.where(F.size("prefix") > 0).groupBy("set_key").agg(F.first("n_grams").alias("n"), F.first("profile").alias("profile")).checkpoint()
     side_a, side_b = (sets.toDF(side, f"n_{side}", f"profile_{side}") for side in "ab")
 
+    # Sizes are cut into ranges in which the largest is 100 / percent times the smallest.
+    # A set meets larger ones in its own range and the next one, by its short prefix.
     by_gram = Window.partitionBy("gram")
-    met = (sketches.select("set_key", F.explode("prefix").alias("gram"))
-           .select("gram", "set_key", F.count("*").over(by_gram).alias("members")).where("members > 1").checkpoint())
-    # A linking pair has so many n-grams in both prefixes. Only if as many of a set's are
-    # common could all of them be, on both sides; such sets still meet in common n-grams.
-    least = F.least(shared_in_prefix(F.floor(F.col("n") * percent / 100)), F.ceil(F.col("n") * percent / 100))
-    crowded = met.where(F.col("members") > COMMON)
-    exposed = crowded.select("gram", "set_key").distinct().groupBy("set_key").count().join(sets.select("set_key", "n"), "set_key").where(
-        F.col("count") >= least).select("set_key")
-    still = crowded.join(exposed, "set_key", "left_semi")
-    shared = met.where(F.col("members") <= COMMON).unionByName(still).select("gram", "set_key").distinct().checkpoint()
+    size_range = F.floor(F.log(F.col("n_grams").cast("double")) / math.log(100 / percent) + 1e-9)
+    met = (sketches.select("set_key", "short", size_range.alias("range"), F.posexplode("prefix").alias("at", "gram"))
+           .select("set_key", (F.col("at") < F.col("short")).alias("smaller"), "range", "gram"))
+    met = met.select("set_key", "smaller", F.explode(F.when(F.col("smaller"), F.array(
+        F.xxhash64("gram", "range"), F.xxhash64("gram", F.col("range") + 1))).otherwise(F.array(F.xxhash64("gram", "range")))).alias("gram"))
+    shared = (met.select("*", F.min("set_key").over(by_gram).alias("low"), F.max("set_key").over(by_gram).alias("high"), F.max("smaller").over(by_gram).alias("useful"))
+              .where("low < high and useful").select("gram", "set_key", "smaller").distinct().checkpoint())
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Distinct pairs whose sizes allow a link."""
@@ -213,7 +282,6 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         return connected_components(ends, links.toDF("src", "dst")).toDF("set_key", "class")
 
-    spark = docs.sparkSession
     tested = links = spark.createDataFrame([], "a long, b long")
     classes = spark.createDataFrame([], "set_key long, class long")
 
@@ -234,9 +302,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     def unconnected() -> DataFrame:
         """The sets under each n-gram where these are not all connected yet."""
-        classed = shared.join(classes, "set_key", "left").select("gram", "set_key", F.coalesce("class", "set_key").alias("class"))
+        classed = shared.join(classes, "set_key", "left").select("gram", "set_key", "smaller", F.coalesce("class", "set_key").alias("class"))
         return (classed.select("*", F.min("class").over(by_gram).alias("low"), F.max("class").over(by_gram).alias("high"))
-                .where("low < high").select("gram", "set_key", "class").distinct().checkpoint())
+                .where("low < high").select("gram", "set_key", "smaller", "class").distinct().checkpoint())
 
     # Under each n-gram one set is drawn, and each set is compared with the drawn one that
     # it shares most n-grams with. While that connects many, it is repeated with other
@@ -248,9 +316,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         going = compared(near.groupBy("set_key").agg(F.max(F.struct("count", "other")).alias("best")).select(
             F.col("set_key").alias("a"), F.col("best.other").alias("b")))
         turn, groups = turn + 1, unconnected()
-    left, right = (groups.toDF("gram", side, f"class_{side}").join(profiles, side)
+    left, right = (groups.toDF("gram", side, f"smaller_{side}", f"class_{side}").join(profiles, side)
                    for side, profiles in (("a", side_a), ("b", side_b)))
-    compared(left.join(right, "gram").where(F.expr("a < b and class_a <> class_b") & may_link(percent)).select("a", "b"))
+    compared(left.where("smaller_a").join(right, "gram").where(
+        F.expr("n_a <= n_b and class_a <> class_b") & may_link(percent)).select("a", "b"))
 
     joined = members.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")).checkpoint()
     names = joined.where("n_grams > 0").groupBy("class").agg(F.min("doc_id").alias("name"))
