@@ -298,7 +298,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             return False
         links = links.union(more)
         classes = connected(links).checkpoint()
-        return more.count() > max(FEW, number // 10)
+        return more.count() > max(FEW, number // 20)
 
     def unconnected() -> DataFrame:
         """The sets under each n-gram where these are not all connected yet."""
@@ -306,20 +306,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         return (classed.select("*", F.min("class").over(by_gram).alias("low"), F.max("class").over(by_gram).alias("high"))
                 .where("low < high").select("gram", "set_key", "smaller", "class").distinct().checkpoint())
 
-    # Under each n-gram one set is drawn, and each set is compared with the drawn one that
-    # it shares most n-grams with. While that connects many, it is repeated with other
-    # draws; then all pairs that are not connected are compared.
+    # Sets under an n-gram are put in random order and each is compared with the next one.
+    # While that connects many, it is repeated with other orders; then all pairs that are
+    # not connected are compared.
     turn, going, groups = 0, True, unconnected()
     while going:
-        drawn = F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "class")).over(by_gram)
-        near = groups.withColumn("drawn", drawn).where("drawn.class <> class").groupBy("set_key", F.col("drawn.set_key").alias("other")).count()
-        going = compared(near.groupBy("set_key").agg(F.max(F.struct("count", "other")).alias("best")).select(
-            F.col("set_key").alias("a"), F.col("best.other").alias("b")))
+        mixed_up = Window.partitionBy("gram").orderBy(F.xxhash64("set_key", "gram", F.lit(turn)))
+        going = compared(groups.select("set_key", "class", F.lead(F.struct("set_key", "class")).over(mixed_up).alias("next"))
+                         .where("next.class <> class").select(F.col("set_key").alias("a"), F.col("next.set_key").alias("b")))
         turn, groups = turn + 1, unconnected()
-    left, right = (groups.toDF("gram", side, f"smaller_{side}", f"class_{side}").join(profiles, side)
-                   for side, profiles in (("a", side_a), ("b", side_b)))
-    compared(left.where("smaller_a").join(right, "gram").where(
-        F.expr("n_a <= n_b and class_a <> class_b") & may_link(percent)).select("a", "b"))
+    # The largest class under an n-gram is not paired with itself.
+    largest = groups.groupBy("gram", "class").count().groupBy("gram").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+    left, right = (rows.toDF("gram", side, f"smaller_{side}", f"class_{side}").join(profiles, side) for side, rows, profiles in (
+        ("a", groups.join(largest, "gram").where("class <> largest").drop("largest"), side_a), ("b", groups, side_b)))
+    compared(left.join(right, "gram").where(
+        F.expr("class_a <> class_b and (smaller_a and n_a <= n_b or smaller_b and n_b <= n_a)") & may_link(percent)).select("a", "b"))
 
     joined = members.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")).checkpoint()
     names = joined.where("n_grams > 0").groupBy("class").agg(F.min("doc_id").alias("name"))
