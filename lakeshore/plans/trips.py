@@ -176,8 +176,7 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Trip CSV files (header line, RFC 4180 quoting) read with the declared schema.
 
     Empty cells and cells that do not parse as their column's type are NULL;
-    the rest of such a row is kept. Quoted cells may hold line breaks, so each file
-    is read by one task.
+    the rest of such a row is kept. Quoted cells may hold line breaks.
     """
     return read_csv_typed(spark, path, TRIP_CSV_SCHEMA, header=True, multi_line=True)
 

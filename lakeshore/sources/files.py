@@ -51,18 +51,39 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], wid
     return rows.join(headers, "file").where("row > header_row").select(*found)
 
 
+def files_to_read_whole(spark: SparkSession, path: str) -> list[str]:
+    """CSV files that cannot be cut at line ends: quoted cells may hold line breaks, or
+    lines are blank or end in different ways.
+
+    Quotes come in pairs, so a line break inside a cell leaves a line with an odd number.
+    """
+    ends_in_return = F.endswith("value", F.lit("\r"))
+    line = F.regexp_replace("value", "\r$", "")
+    odd = F.length(F.regexp_replace(line, '[^"]+', "")) % 2 == 1
+    unclear = F.bool_or(odd | line.rlike("^[\\x00-\\x20]+$") | line.contains("\r")) | (F.bool_or(ends_in_return) & ~F.bool_and(ends_in_return))
+    files = spark.read.text(path, lineSep="\n").groupBy(F.col("_metadata.file_path").alias("file")).agg(unclear.alias("unclear"))
+    return [row.file for row in files.where("unclear").collect()]
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                    header: bool = True, multi_line: bool = False) -> DataFrame:
     """CSV read with a declared schema applied by position.
 
-    With ``multi_line``, quoted cells may hold line breaks; each file is then
-    read by one task, so large inputs should come as many files. An empty cell is NULL; a cell that does not parse as its column's type
-    becomes NULL and the rest of the row is kept.
+    With ``multi_line``, quoted cells may hold line breaks. Files that may have such
+    cells are read by one task each, all others in parts. An empty cell is NULL; a cell
+    that does not parse as its column's type becomes NULL and the rest of the row is kept.
     """
-    return (spark.read.schema(schema)
-            .options(header=header, multiLine=multi_line, enforceSchema=True, mode="PERMISSIVE", escape='"',
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .csv(path))
+    def read(whole: bool) -> DataFrame:
+        return (spark.read.schema(schema)
+                .options(header=header, multiLine=whole, enforceSchema=True, mode="PERMISSIVE", escape='"',
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                .csv(path))
+
+    whole = files_to_read_whole(spark, path) if multi_line else []
+    if not whole:
+        return read(False)
+    is_whole = F.col("_metadata.file_path").isin(whole)
+    return read(True).where(is_whole).union(read(False).where(~is_whole))
 
 
 def split_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",

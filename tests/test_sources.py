@@ -200,3 +200,24 @@ def test_import_ranges_stay_balanced_with_gaps_and_outliers(spark):
     sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
     assert got.rdd.getNumPartitions() <= 8 and max(sizes) <= 2 * len(ids) / 8 + 1
     assert sorted(r.id for r in got.where("id is not null").collect()) == sorted(ids) and got.count() == len(ids) + 1
+
+
+def test_only_csv_files_with_line_breaks_in_cells_are_read_whole(spark, scratch):
+    # Files made up for the test, some with unusual line ends.
+    files_of = {"plain [1] a": '\n'.join(["id,name", *(f'{i},"a ""b"", {i}"' for i in range(2000))]), "broken": 'id,name\n1,"two\nlines"\nx, y \n',
+                "windows": 'id,name\r\n7,w\r\n8,\r\n', "blank": 'id,name\n5,"a\rb"\n', "empty": ""}
+    os.makedirs(f"{scratch}/rows")
+    for name, text in files_of.items():
+        with open(f"{scratch}/rows/{name}.csv", "w", newline="") as file:
+            file.write(text)
+    assert sorted(path.rpartition("/")[2] for path in files.files_to_read_whole(spark, f"{scratch}/rows")) == ["blank.csv", "broken.csv"]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        parts = read_csv_typed(spark, f"{scratch}/rows/plain*", "id int, name string", multi_line=True)
+        assert parts.rdd.getNumPartitions() > 4
+        rows = read_csv_typed(spark, f"{scratch}/rows", "id int, name string", multi_line=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(i, f'a "b", {i}') for i in range(2000)] + [(1, "two\nlines"), (None, " y "), (7, "w"), (8, None), (5, "a\rb")], key=str)
