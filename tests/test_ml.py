@@ -99,3 +99,15 @@ def test_recommended_items_are_the_best_unseen_ones(spark):
     for user, factors in users.items():
         best = sorted((i for i in items if (user, i) not in pairs), key=lambda i: -(factors @ items[i]))
         assert got[user] == best[:4]
+
+
+def test_recommended_items_do_not_depend_on_the_blocks(spark, monkeypatch):
+    ratings = spark.range(4000).selectExpr("cast(id % 90 AS int) AS u", "cast(id * 7 % 701 AS int) AS i", "cast(1 + id % 5 AS float) AS rating").distinct()
+    model, seen = recommend.fit_ratings(ratings, "u", "i", "rating"), ratings.select("u", "i").distinct()
+    whole = recommend.unseen_top_k(model, seen, 5).drop("predicted").collect()
+    monkeypatch.setattr(recommend, "ITEMS", 100)
+    monkeypatch.setattr(recommend, "USERS_AT_ONCE", 3)
+    parts = recommend.unseen_top_k(model, seen, 5)
+    assert len(whole) == 450 and sorted(whole) == sorted(parts.drop("predicted").collect())
+    ratings_of = {(r.u, r["i"]): r.rating for r in model.recommendForAllUsers(701).selectExpr("u", "inline(recommendations)").collect()}
+    assert all(r.predicted == ratings_of[r.user, r["item"]] for r in parts.collect())
