@@ -48,10 +48,12 @@ COMMON = 8
 #: same links; this one saves comparisons.
 MOST_COMMON = 1_000_000
 #: N-grams that are counted before they leave a task.
-COUNTED_AT_ONCE = 8_000_000
+COUNTED_AT_ONCE = 500_000
 #: New links that are worth another round of draws.
 FEW = 1000
 BATCH_ROWS = 4000
+#: Bytes of text that are cut into n-grams at a time.
+TEXT_AT_ONCE = 1 << 19
 
 _STEP, _ABSENT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -102,7 +104,7 @@ def _counts(n: int, bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=TEXT_AT_ONCE):
             parts.append(gram_sets(batch["text"], n)[0] >> np.uint64(32 - bits))
             held += len(parts[-1])
             if held >= COUNTED_AT_ONCE:
@@ -169,7 +171,7 @@ def prefix_lengths(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndar
 def _sketches(n: int, percent: int, common: Broadcast, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for whole in text_slices(batches):
+        for whole in text_slices(batches, size=TEXT_AT_ONCE):
             for at in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(at, BATCH_ROWS)
                 grams, bounds = gram_sets(batch["text"], n)
@@ -194,7 +196,7 @@ def _sketches(n: int, percent: int, common: Broadcast, bits: int):
 
 def _fragments(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in text_slices(batches):
+        for whole in text_slices(batches, size=TEXT_AT_ONCE):
             for at in range(0, whole.num_rows, BATCH_ROWS):
                 grams, bounds = gram_sets(whole["text"].slice(at, BATCH_ROWS), n)
                 keys = set_keys(grams, bounds)

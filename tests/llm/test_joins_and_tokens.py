@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +129,15 @@ def test_few_large_pieces_are_grouped_too(monkeypatch):
                 filled[sequence + i % width] = filled.get(sequence + i % width, 0) + length
         assert max(filled.values()) <= 100 and sum(filled.values()) == sum(k * n for k, n in histogram.items())
     assert any(solved)
+
+
+def test_counting_ngrams_takes_little_memory_whatever_the_batch_holds():
+    texts = [" ".join(str(word * 7919 % 100_003) for word in range(at, at + 20_000)) for at in range(0, 2_000_000, 20_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in ngram_join._counts(4, 8)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows >= 256 and peak < 40_000_000, peak
