@@ -8,7 +8,8 @@ smaller one's short prefix and the larger one's longer prefix have an n-gram in
 and one is at most so much larger than the other, so sets only meet under an n-gram and
 a range of sizes. Common passages stand behind the prefixes, so documents with no more
 than these in common do not meet. The sizes of 64 fragments rule out most other pairs:
-where these differ by more in total than two linking sets can, the pair is dropped.
+where these differ by more in total than two linking sets can, the pair is dropped. So do
+the first n-grams of both sets, when too few of them are shared for a link.
 
 *Counting.* Each fragment of a candidate pair is intersected by itself, and the
 partial overlaps are summed per pair.
@@ -38,6 +39,8 @@ from lakeshore.session import checkpoint_root
 
 #: Fragments whose sizes make a set's profile; 64 takes the top six bits of a hash.
 PROFILE = 64
+#: First n-grams in the global order that are compared before a pair is counted.
+HEAD = 32
 #: Fragments into which candidate pairs are cut for counting.
 COUNTED_FRAGMENTS = 8
 #: Most document keys that are broadcast; beyond it, texts are fetched by a shuffle join.
@@ -182,15 +185,18 @@ def _sketches(n: int, percent: int, common: Broadcast, bits: int):
                 seen = set() if len(seen) > 1_000_000 else seen | set(keys.tolist())
                 short, lengths = prefix_lengths(np.diff(bounds), percent)
                 position = np.arange(len(grams)) - np.repeat(bounds[:-1], np.diff(bounds))
-                prefix = in_global_order(grams, bounds, common.value, bits)[position < np.repeat(lengths * new, np.diff(bounds))]
-                ends = np.concatenate([[0], np.cumsum(lengths * new)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix.view(np.int64)))
+                ranked = in_global_order(grams, bounds, common.value, bits)
+                lists = []
+                for taken in (lengths * new, np.minimum(np.diff(bounds), HEAD) * new):
+                    first = ranked[position < np.repeat(taken, np.diff(bounds))]
+                    ends = np.concatenate([[0], np.cumsum(taken)])
+                    lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(first.view(np.int64))))
                 places = np.repeat(np.arange(len(keys)), np.diff(bounds)) * PROFILE + (grams >> np.uint64(58)).astype(np.int64)
                 profile = np.bincount(places, minlength=len(keys) * PROFILE).clip(max=32767).astype(np.int16)
                 profiles = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * PROFILE, pa.int32()), pa.array(profile))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(keys), profiles, lists, pa.array(short.astype(np.int32))],
-                    ["doc_id", "n_grams", "set_key", "profile", "prefix", "short"])
+                    [batch["doc_id"], pa.array(np.diff(bounds)), pa.array(keys), profiles, *lists, pa.array(short.astype(np.int32))],
+                    ["doc_id", "n_grams", "set_key", "profile", "prefix", "head", "short"])
     return run
 
 
@@ -223,6 +229,36 @@ def may_link(percent: int) -> Column:
     return (F.abs(F.col("n_a") - F.col("n_b")) <= most) & (apart <= most)
 
 
+def size_range(size: Column, percent: int) -> Column:
+    """The range of sizes that a set falls into; the largest size of a range is
+    100 / percent times the smallest."""
+    return F.floor(F.log(size.cast("double")) / math.log(100 / percent) + 1e-9)
+
+
+def meeting_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of sets of different classes that meet in ``groups`` and may link.
+
+    ``groups`` has ``gram`` (the hash of an n-gram and a range of sizes), ``set_key``,
+    ``smaller`` (whether the n-gram is in the short prefix) and ``class``; ``sets`` has
+    ``set_key``, ``n``, ``profile`` and ``head``. The largest class under an n-gram is not
+    paired with itself. Sets whose heads have n-grams in common meet under the first one
+    alone, so near copies do not meet once for each n-gram that they share.
+    """
+    largest = groups.groupBy("gram", "class").count().groupBy("gram").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+    rows = groups.join(sets, "set_key")
+    left, right = (rows.select("gram", F.col("set_key").alias(end), *(
+        F.col(name).alias(f"{name}_{end}") for name in ("smaller", "class", "n", "profile", "head"))) for end in "ab")
+    common = F.array_intersect("head_a", "head_b")
+    first = F.xxhash64(F.get(common, F.lit(0)), size_range(F.greatest("n_a", "n_b"), percent))
+    # All that is shared up to the end of the head that ends first is known; what follows may be shared.
+    after = F.when(F.element_at("head_a", -1) <= F.element_at("head_b", -1), F.col("n_a") - F.size("head_a")).otherwise(
+        F.col("n_b") - F.size("head_b"))
+    enough = (100 + percent) * (F.size(common) + after) >= percent * (F.col("n_a") + F.col("n_b"))
+    return left.join(largest, "gram").where("class_a <> largest").join(right, "gram").where(
+        F.expr("class_a <> class_b and (class_b = largest or a < b) and (smaller_a and n_a <= n_b or smaller_b and n_b <= n_a)")
+        & enough & ((F.size(common) == 0) | (F.col("gram") == first)) & may_link(percent)).select("a", "b")
+
+
 def counted_links(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set keys whose Jaccard similarity reaches ``percent``."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
@@ -260,16 +296,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     common = spark.sparkContext.broadcast(common_grams(docs, n, bits))
     sketches = docs.mapInArrow(
         _sketches(n, percent, common, bits),
-        "doc_id long, n_grams long, set_key long, profile array<short>, prefix array<long>, short int").checkpoint()
+        "doc_id long, n_grams long, set_key long, profile array<short>, prefix array<long>, head array<long>, short int").checkpoint()
     members = sketches.select("doc_id", "n_grams", "set_key")
     sets = sketches.where(F.size("prefix") > 0).groupBy("set_key").agg(F.first("n_grams").alias("n"), F.first("profile").alias("profile")).checkpoint()
     side_a, side_b = (sets.toDF(side, f"n_{side}", f"profile_{side}") for side in "ab")
 
-    # Sizes are cut into ranges in which the largest is 100 / percent times the smallest.
-    # A set meets larger ones in its own range and the next one, by its short prefix.
+    # A set meets larger ones in its own range of sizes and the next one, by its short prefix.
     by_gram = Window.partitionBy("gram")
-    size_range = F.floor(F.log(F.col("n_grams").cast("double")) / math.log(100 / percent) + 1e-9)
-    met = (sketches.select("set_key", "short", size_range.alias("range"), F.posexplode("prefix").alias("at", "gram"))
+    met = (sketches.select("set_key", "short", size_range(F.col("n_grams"), percent).alias("range"), F.posexplode("prefix").alias("at", "gram"))
            .select("set_key", (F.col("at") < F.col("short")).alias("smaller"), "range", "gram"))
     met = met.select("set_key", "smaller", F.explode(F.when(F.col("smaller"), F.array(
         F.xxhash64("gram", "range"), F.xxhash64("gram", F.col("range") + 1))).otherwise(F.array(F.xxhash64("gram", "range")))).alias("gram"))
@@ -287,20 +321,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     tested = links = spark.createDataFrame([], "a long, b long")
     classes = spark.createDataFrame([], "set_key long, class long")
 
-    def compared(pairs: DataFrame) -> bool:
-        """Count the pairs that are new; whether a good part of them link."""
-        nonlocal tested, links, classes
+    def compared(pairs: DataFrame) -> tuple[int, int]:
+        """Count the pairs that are new; how many these are, and how many of them link."""
+        nonlocal tested, links
         pairs = likely(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).join(tested, ["a", "b"], "left_anti"))
         number = pairs.count()
         if not number:
-            return False
+            return 0, 0
         tested = tested.union(pairs)
         more = counted_links(docs, members, pairs, n, percent).checkpoint()
-        if more.isEmpty():
-            return False
         links = links.union(more)
-        classes = connected(links).checkpoint()
-        return more.count() > max(FEW, number // 20)
+        return number, more.count()
 
     def unconnected() -> DataFrame:
         """The sets under each n-gram where these are not all connected yet."""
@@ -311,18 +342,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # Sets under an n-gram are put in random order and each is compared with the next one.
     # While that connects many, it is repeated with other orders; then all pairs that are
     # not connected are compared.
-    turn, going, groups = 0, True, unconnected()
+    turn, going, groups = 0, True, shared.withColumn("class", F.col("set_key"))
     while going:
         mixed_up = Window.partitionBy("gram").orderBy(F.xxhash64("set_key", "gram", F.lit(turn)))
-        going = compared(groups.select("set_key", "class", F.lead(F.struct("set_key", "class")).over(mixed_up).alias("next"))
-                         .where("next.class <> class").select(F.col("set_key").alias("a"), F.col("next.set_key").alias("b")))
-        turn, groups = turn + 1, unconnected()
-    # The largest class under an n-gram is not paired with itself.
-    largest = groups.groupBy("gram", "class").count().groupBy("gram").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
-    left, right = (rows.toDF("gram", side, f"smaller_{side}", f"class_{side}").join(profiles, side) for side, rows, profiles in (
-        ("a", groups.join(largest, "gram").where("class <> largest").drop("largest"), side_a), ("b", groups, side_b)))
-    compared(left.join(right, "gram").where(
-        F.expr("class_a <> class_b and (smaller_a and n_a <= n_b or smaller_b and n_b <= n_a)") & may_link(percent)).select("a", "b"))
+        number, found = compared(groups.select("set_key", "class", F.lead(F.struct("set_key", "class")).over(mixed_up).alias("next"))
+                                 .where("next.class <> class").select(F.col("set_key").alias("a"), F.col("next.set_key").alias("b")))
+        turn, going = turn + 1, found > max(FEW, number // 20)
+        if found > FEW:
+            classes = connected(links).checkpoint()
+            groups = unconnected()
+    # Two sets alone under an n-gram have been compared by then.
+    groups = groups.withColumn("met", F.count("*").over(by_gram)).where("met > 2").drop("met").checkpoint()
+    heads = (sketches.where(F.size("prefix") > 0).join(groups.select("set_key").distinct(), "set_key", "left_semi")
+             .groupBy("set_key").agg(F.first("n_grams").alias("n"), F.first("profile").alias("profile"), F.first("head").alias("head")))
+    compared(meeting_pairs(groups, heads, percent))
+    if not links.isEmpty():
+        classes = connected(links).checkpoint()
 
     joined = members.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")).checkpoint()
     names = joined.where("n_grams > 0").groupBy("class").agg(F.min("doc_id").alias("name"))

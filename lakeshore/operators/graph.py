@@ -356,17 +356,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     e = _freeze(_symmetric(undirected_pairs(edges).select("a", "b")))
     while True:
         e = _freeze(_small_star(_large_star(e)))
-        # A star: every edge joins a vertex without smaller neighbours to a
-        # vertex whose only neighbour it is.
-        deg = e.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("b").alias("lo"))
-        roots = deg.filter(F.col("lo") > F.col("a")).select(F.col("a").alias("r"))
-        leaves = deg.filter((F.col("n") == 1) & (F.col("lo") < F.col("a"))).select(
-            F.col("a").alias("l"), F.col("lo").alias("r"))
-        bad = (e.filter(F.col("a") < F.col("b"))
-               .join(roots, F.col("a") == F.col("r"), "left_anti")
-               .union(e.filter(F.col("a") < F.col("b")).join(
-                   leaves, (F.col("b") == F.col("l")) & (F.col("a") == F.col("r")), "left_anti")))
-        if bad.isEmpty():
+        # Stars: a vertex with a smaller neighbour has no other one.
+        ends = e.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("b").alias("low"))
+        if ends.filter((F.col("low") < F.col("a")) & (F.col("n") > 1)).isEmpty():
             break
     parent = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
     return (ids.join(parent, ids.id == parent.a, "left")

@@ -44,6 +44,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), c) for i, s, c in zip(ids, sets, components(ids, linked))}
 
 
+def test_near_copies_meet_once(spark):
+    heads = {1: range(10, 30), 2: range(10, 30), 3: range(10, 30), 4: [10, *range(40, 59)]}
+    sets = spark.createDataFrame([(key, 20, [0] * 64, list(head)) for key, head in heads.items()],
+                                 "set_key long, n long, profile array<short>, head array<long>")
+    under = spark.createDataFrame([(gram, key) for key, head in heads.items() for gram in (10, 11, 12) if gram in head], "gram long, set_key long")
+    groups = under.select(F.xxhash64("gram", ngram_join.size_range(F.lit(20), 80)).alias("gram"), "set_key",
+                          F.lit(True).alias("smaller"), F.col("set_key").alias("class"))
+    pairs = ngram_join.meeting_pairs(groups, sets, 80).collect()
+    assert sorted(tuple(sorted(pair)) for pair in pairs) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((30, 64))
