@@ -52,8 +52,9 @@ COMMON = 8
 MOST_COMMON = 1_000_000
 #: N-grams that are counted before they leave a task.
 COUNTED_AT_ONCE = 500_000
-#: New links that are worth another round of draws.
-FEW = 1000
+#: New links that are worth another round of draws. Sets that are still apart after the last
+#: round meet in all pairs, so even a few links to a large group of near copies save many.
+FEW = 50
 BATCH_ROWS = 4000
 #: Bytes of text that are cut into n-grams at a time.
 TEXT_AT_ONCE = 1 << 19

@@ -55,6 +55,25 @@ def test_near_copies_meet_once(spark):
     assert sorted(tuple(sorted(pair)) for pair in pairs) == [(1, 2), (1, 3), (2, 3)]
 
 
+def test_connected_near_copies_are_not_compared_again(spark, monkeypatch):
+    rng = random.Random(1)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for i in range(60):
+        copy = list(base)
+        copy[rng.randrange(120)] = f"other{i}"
+        rows.append((i, " ".join(copy)))
+    compared, count = [], ngram_join.counted_links
+
+    def counted(docs, members, pairs, n, percent):
+        compared.append(pairs.count())
+        return count(docs, members, pairs, n, percent)
+
+    monkeypatch.setattr(ngram_join, "counted_links", counted)
+    groups = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {row.component_id for row in groups} == {0}
+    assert len(compared) == 1, compared
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((30, 64))
