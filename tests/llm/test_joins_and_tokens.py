@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakeshore.llm import bpe_tree, chat, lattice, ngram_join, packing
+from lakeshore.llm import bpe_tree, chat, lattice, ngram_join, packing, resampling
 
 
 def word_sets(text, n):
@@ -171,3 +171,15 @@ def test_counting_ngrams_takes_little_memory_whatever_the_batch_holds():
     finally:
         tracemalloc.stop()
     assert rows >= 256 and peak < 40_000_000, peak
+
+
+def test_counting_words_for_quality_takes_little_memory_whatever_the_batch_holds():
+    texts = [" ".join(str(word * 7919 % 100_003) for word in range(at, at + 20_000)) for at in range(0, 2_000_000, 20_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "is_target": [True] * len(texts)})
+    tracemalloc.start()
+    try:
+        counted = sum(pa.compute.sum(part["raw"]).as_py() for part in resampling._count(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 2 * 2_000_000 - len(texts) and peak < 40_000_000, peak
