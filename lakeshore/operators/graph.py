station_three_cycles: send neighbour lists instead of every pair of edges

Symptom: Finding cycles shuffled one row for every pair of edges that meet at a station, far more rows than there are trips.
Evidence: On 2.2 million trips, 194 of the 264 MB shuffled were 22 million such pairs; they were then sorted to look up the closing edge.
Fix: A station sends each higher-ranked neighbour one list of the neighbours ranked above it, and that neighbour keeps those it has an edge with. Ranks keep the lists short, also at a hub.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1016 -> 760 s, shuffle 3.20 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 442 -> 344 MB; at 6 GB of input CPU 4118 -> 3235 s, shuffle 19.63 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 65 -> 39 s, peak JVM execution memory of a task 713 -> 617 MB; with hot keys, at 1 GB of input CPU 666 -> 540 s, shuffle 2.07 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 478 -> 253 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.session import checkpoint_root
@@ -119,13 +119,47 @@ def _ranked_pairs(pairs: DataFrame) -> DataFrame:
                     F.struct(F.coalesce("_dd", F.lit(0)).alias("d"), F.col("dst").alias("v")).alias("rd"))
 
 
+def _cycles_of_three(ranked: DataFrame) -> DataFrame:
+    """Cycles ``a -> b -> c -> a`` on three distinct vertices, each once, from its lowest-ranked vertex.
+
+    For each of its higher-ranked neighbours ``x``, a vertex sends ``x`` the list of those
+    ranked above ``x``, and ``x`` keeps the ones that it has an edge with. So one row per
+    vertex pair is shuffled, not one per pair of edges, and the ranks keep lists shorter
+    than the square root of twice the number of pairs.
+    """
+    # Half of the cycles rise in rank from b to c, the others do when all edges are turned around.
+    both_ways = ranked.select(F.inline(F.array(
+        F.struct(F.lit(False).alias("turned"), F.col("rs").alias("x"), F.col("rd").alias("y"), "w"),
+        F.struct(F.lit(True).alias("turned"), F.col("rd").alias("x"), F.col("rs").alias("y"), "w"))))
+    rises = F.col("x") < F.col("y")
+    pairs = both_ways.select("turned", F.least("x", "y")["v"].alias("low"), F.greatest("x", "y").alias("high"),
+                             F.when(rises, F.col("w")).alias("w_up"), F.when(~rises, F.col("w")).alias("w_down"))
+
+    def neighbours(w: str) -> Column:
+        return F.collect_list(F.when(F.col(w).isNotNull(), F.struct("high.v", w)))
+
+    from_the_top = Window.partitionBy("turned", "low").orderBy(F.desc("high"))
+    sent = (pairs.withColumn("back", neighbours("w_down").over(from_the_top))
+            .filter(F.col("w_up").isNotNull() & (F.size("back") > 0))
+            .select("turned", F.col("low").alias("a"), F.col("high.v").alias("b"), "w_up",
+                    F.map_from_entries("back").alias("back")))
+    onward = pairs.filter(F.col("w_up").isNotNull()).groupBy("turned", F.col("low").alias("b")).agg(
+        F.map_from_entries(neighbours("w_up")).alias("onward"))
+    closed = F.map_zip_with("back", "onward", lambda c, w_ca, w_bc: w_ca * w_bc)
+    found = (sent.join(onward, ["turned", "b"]).select("turned", "a", "b", "w_up", F.explode(closed).alias("c", "w"))
+             .filter(F.col("w").isNotNull()))
+    return found.select("a", F.when(F.col("turned"), F.col("c")).otherwise(F.col("b")).alias("b"),
+                        F.when(F.col("turned"), F.col("b")).otherwise(F.col("c")).alias("c"),
+                        (F.col("w_up") * F.col("w")).alias("walks"))
+
+
 def three_cycles(edges: DataFrame) -> DataFrame:
     """Closed directed walks ``a -> b -> c -> a`` with their multiplicity.
 
     One row per ordered triple (each rotation its own row); vertices need not
     differ. ``walks = m(a,b) * m(b,c) * m(c,a)`` where ``m`` counts parallel
     edges. Cycles on three distinct vertices are listed once, from their
-    lowest-ranked vertex (rank = undirected degree, then id), so the wedges
+    lowest-ranked vertex (rank = undirected degree, then id), so the edge pairs
     examined per vertex are bounded by its higher-ranked neighbours; the
     rotations are added afterwards.
     """
@@ -133,15 +167,7 @@ def three_cycles(edges: DataFrame) -> DataFrame:
     loops = pairs.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("x"), F.col("w").alias("wl"))
     proper = pairs.filter(F.col("src") != F.col("dst"))
 
-    ranked = _ranked_pairs(proper)
-    up = ranked.filter(F.col("rs") < F.col("rd")).select(
-        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w_ab"))
-    down = ranked.filter(F.col("rd") < F.col("rs")).select(
-        F.col("src").alias("c"), F.col("dst").alias("a"), F.col("w").alias("w_ca"))
-    wedges = up.join(down, "a").filter(F.col("b") != F.col("c"))
-    closing = proper.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("w").alias("w_bc"))
-    cycles = wedges.join(closing, ["b", "c"]).select(
-        "a", "b", "c", (F.col("w_ab") * F.col("w_bc") * F.col("w_ca")).alias("walks"))
+    cycles = _cycles_of_three(_ranked_pairs(proper))
 
     # Two vertices: a self-loop at x and edges both ways between x and y.
     two = proper.alias("p").join(

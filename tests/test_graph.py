@@ -230,3 +230,13 @@ def test_spanning_forest_depths_are_bfs_distances_from_the_smallest_id(spark):
         if r.parent is not None:
             assert r.parent in adj[k] and want[r.parent][1] == r.depth - 1
             assert r.parent == min(w for w in adj[k] if want[w][1] == r.depth - 1)
+
+
+def test_three_cycles_with_null_ends_repeats_loops_and_a_hub(spark):
+    # Vertex 0 is joined to all others both ways, some edges repeat, and some lack an end.
+    edges = [(0, x) for x in range(1, 9)] + [(x, 0) for x in range(1, 9)] * 2 + [(1, 2), (2, 1), (2, 3), (2, 3), (4, 4), (9, 9)]
+    m = Counter(edges)
+    want = {(a, b, c): w for a, b, c in itertools.product(range(10), repeat=3) if (w := m[(a, b)] * m[(b, c)] * m[(c, a)])}
+    e = spark.createDataFrame(edges + [(None, 1), (1, None), (None, None)], "src long, dst long")
+    assert {(r.a, r.b, r.c): r.walks for r in graph.three_cycles(e).collect()} == want
+    assert graph.three_cycles(e.limit(0)).isEmpty()

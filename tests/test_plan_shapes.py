@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from lakeshore.operators import graph
 from lakeshore.plans import employees, films, lines, movie_ratings, olympic, stations, survey, trips
 
 JOBS = [olympic.medals_by_country, olympic.shooting_triples, movie_ratings.top_ratings_in_genre,
@@ -44,3 +45,9 @@ def test_hot_key_reductions_aggregate_before_the_shuffle(spark, data_root):
 def test_keywords_are_cut_to_the_best_before_the_shuffle(spark, data_root):
     plan = lines.file_keywords(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"WindowGroupLimit.*Final.*Exchange hashpartitioning\(file_name.*WindowGroupLimit.*Partial", plan, re.DOTALL)
+
+
+def test_cycles_do_not_shuffle_every_pair_of_edges_at_a_station(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long")
+    plan = graph.three_cycles(edges)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(b#\d+L, c#", plan)
