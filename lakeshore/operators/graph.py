station_triangle_count: send neighbour lists instead of every pair of edges

Symptom: Counting triangles shuffled one row for every pair of edges that meet at a station, far more rows than there are trips.
Evidence: On 2.2 million trips, 226 of the 284 MB shuffled were 28 million such pairs, and the trips were joined with the stations twice, once for each direction of an edge.
Fix: A station sends each higher-ranked neighbour one list of the neighbours ranked above it, which that neighbour compares with its own. Both directions of an edge come from one pass; other graph jobs share this pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 738 -> 311 s, shuffle 3.06 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 573 -> 304 MB; at 6 GB of input CPU 3274 -> 1316 s, shuffle 19.57 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 86 -> 13 s, peak JVM execution memory of a task 674 -> 717 MB; with hot keys, at 1 GB of input CPU 560 -> 294 s, shuffle 1.98 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 575 -> 270 MB.

@@ -67,10 +67,9 @@ def weighted_pairs(edges: DataFrame) -> DataFrame:
 
 def undirected_pairs(edges: DataFrame) -> DataFrame:
     """The simple undirected graph: ``(a, b)`` in both directions, no self-loops."""
-    e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
-    both = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
-        e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-    return both.distinct()
+    both = edges.select(F.inline(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+                                         F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))))
+    return both.filter(F.col("a") != F.col("b")).distinct()
 
 
 # ---------------------------------------------------------------- degrees
@@ -194,10 +193,12 @@ def three_cycles(edges: DataFrame) -> DataFrame:
 def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of the simple undirected graph.
 
-    Edges are oriented from lower to higher rank (degree, then id) and each
-    triangle is found once at its lowest-ranked vertex, which bounds the
-    wedges per vertex by its higher-ranked neighbours. Vertices without
-    triangles get 0.
+    Edges are oriented from lower to higher rank (degree, then id). For each
+    of its higher-ranked neighbours ``v``, a vertex sends ``v`` the list of
+    those ranked above ``v``, and ``v`` keeps the ones that it has an edge
+    with, so each triangle is found once. One row per edge is shuffled, not
+    one per pair of edges, and the ranks keep lists shorter than the square
+    root of twice the number of edges. Vertices without triangles get 0.
     """
     und = undirected_pairs(edges)
     deg = und.groupBy(F.col("a").alias("v")).agg(F.count(F.lit(1)).alias("d"))
@@ -205,13 +206,14 @@ def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     rank_b = deg.select(F.col("v").alias("b"), F.struct(F.col("d"), F.col("v")).alias("rb"))
     oriented = (und.join(rank_a, "a").join(rank_b, "b").filter(F.col("ra") < F.col("rb"))
                 .select("a", "b", "rb"))
-    left = oriented.select(F.col("a").alias("u"), F.col("b").alias("v"), F.col("rb").alias("rv"))
-    right = oriented.select(F.col("a").alias("u"), F.col("b").alias("w"), F.col("rb").alias("rw"))
-    wedges = left.join(right, "u").filter(F.col("rv") < F.col("rw")).select("u", "v", "w")
-    closing = oriented.select(F.col("a").alias("v"), F.col("b").alias("w"))
-    tri = wedges.join(closing, ["v", "w"])
-    per_vertex = tri.select(F.explode(F.array("u", "v", "w")).alias("id")).groupBy("id").agg(
-        F.count(F.lit(1)).alias("count"))
+    from_the_top = Window.partitionBy("a").orderBy(F.desc("rb"))
+    sent = oriented.select(F.col("a").alias("u"), F.col("b").alias("v"), F.collect_list("b").over(from_the_top).alias("higher"))
+    above = oriented.groupBy(F.col("a").alias("v")).agg(F.collect_list("b").alias("above"))
+    found = sent.join(above, "v").select("u", "v", F.array_intersect("higher", "above").alias("ws"))
+    n = F.size("ws").cast("bigint")
+    corners = F.concat(F.array(F.struct(F.col("u").alias("id"), n.alias("n")), F.struct(F.col("v").alias("id"), n.alias("n"))),
+                       F.transform("ws", lambda w: F.struct(w.alias("id"), F.lit(1).cast("bigint").alias("n"))))
+    per_vertex = found.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("count"))
     return (vertices.select("id").distinct().join(per_vertex, "id", "left")
             .select("id", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 

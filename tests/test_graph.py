@@ -240,3 +240,11 @@ def test_three_cycles_with_null_ends_repeats_loops_and_a_hub(spark):
     e = spark.createDataFrame(edges + [(None, 1), (1, None), (None, None)], "src long, dst long")
     assert {(r.a, r.b, r.c): r.walks for r in graph.three_cycles(e).collect()} == want
     assert graph.three_cycles(e.limit(0)).isEmpty()
+
+
+def test_triangles_with_null_ends_repeats_loops_and_a_hub(spark):
+    edges = [(0, x) for x in range(1, 9)] + [(x, 0) for x in range(1, 9)] * 2 + [(1, 2), (2, 1), (2, 3), (2, 3), (4, 4)]
+    v, e = make(spark, [*range(10), 9], [*edges, (None, 1), (1, None), (None, None)])
+    want = {**dict.fromkeys(range(10), 0), 0: 2, 1: 1, 2: 2, 3: 1}
+    assert sorted(map(tuple, graph.triangle_count(v, e).collect())) == sorted(want.items())
+    assert {r["count"] for r in graph.triangle_count(v, e.limit(0)).collect()} == {0}

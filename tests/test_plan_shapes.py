@@ -47,7 +47,9 @@ def test_keywords_are_cut_to_the_best_before_the_shuffle(spark, data_root):
     assert re.search(r"WindowGroupLimit.*Final.*Exchange hashpartitioning\(file_name.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
-def test_cycles_do_not_shuffle_every_pair_of_edges_at_a_station(spark):
+def test_cycles_and_triangles_do_not_shuffle_every_pair_of_edges_at_a_station(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long")
-    plan = graph.three_cycles(edges)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search(r"Exchange hashpartitioning\(b#\d+L, c#", plan)
+    vertices = edges.select(edges.src.alias("id"))
+    for found in (graph.three_cycles(edges), graph.triangle_count(vertices, edges)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"Exchange hashpartitioning\((b#\d+L, c|v#\d+L, w)#", plan)
