read_trips_csv: read small CSV files once instead of twice

Symptom: Every CSV file was read twice, first to find cells with line breaks and then for its rows.
Evidence: For 2.2 million trips, 6.66 million rows were read: the table that the files are written from, the search and the rows.
Fix: The search only tells which files can be read in parts. A file that fits in one partition needs no parts, so it is read whole at once; only larger files are searched. In a small file that is not valid CSV because a quoted cell never closes, that cell now always runs on to the next quote; before, this depended on the number of quotes in the file's lines.
Effect: at 1 GB of input CPU 504 -> 388 s, shuffle 2.22 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 3.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 2206 -> 1746 s, shuffle 13.36 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 41.19 -> 22.31 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 435 -> 404 s, shuffle 2.22 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 3.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -6,6 +6,7 @@ its own part file, so writes are parallel unless a single file is requested.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,9 +52,16 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], wid
     return rows.join(headers, "file").where("row > header_row").select(*found)
 
 
-def files_to_read_whole(spark: SparkSession, path: str) -> list[str]:
+def read_partition_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one task reads, from ``spark.sql.files.maxPartitionBytes``."""
+    number, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)b?", spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def files_to_read_whole(spark: SparkSession, path: str, larger_than: int = 0) -> list[str]:
     """CSV files that cannot be cut at line ends: quoted cells may hold line breaks, or
-    lines are blank or end in different ways.
+    lines are blank or end in different ways. Only files of more than ``larger_than``
+    bytes are read and listed.
 
     Quotes come in pairs, so a line break inside a cell leaves a line with an odd number.
     """
@@ -61,7 +69,8 @@ def files_to_read_whole(spark: SparkSession, path: str) -> list[str]:
     line = F.regexp_replace("value", "\r$", "")
     odd = F.length(F.regexp_replace(line, '[^"]+', "")) % 2 == 1
     unclear = F.bool_or(odd | line.rlike("^[\\x00-\\x20]+$") | line.contains("\r")) | (F.bool_or(ends_in_return) & ~F.bool_and(ends_in_return))
-    files = spark.read.text(path, lineSep="\n").groupBy(F.col("_metadata.file_path").alias("file")).agg(unclear.alias("unclear"))
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > larger_than)
+    files = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(unclear.alias("unclear"))
     return [row.file for row in files.where("unclear").collect()]
 
 
@@ -69,9 +78,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                    header: bool = True, multi_line: bool = False) -> DataFrame:
     """CSV read with a declared schema applied by position.
 
-    With ``multi_line``, quoted cells may hold line breaks. Files that may have such
-    cells are read by one task each, all others in parts. An empty cell is NULL; a cell
-    that does not parse as its column's type becomes NULL and the rest of the row is kept.
+    With ``multi_line``, quoted cells may hold line breaks. A file that fits in one
+    partition is then read by one task. Larger files are searched for such cells first,
+    and those without any are read in parts. A quoted cell that is never closed runs on
+    to the next quote. An empty cell is NULL; a cell that does not parse as its column's
+    type becomes NULL and the rest of the row is kept.
     """
     def read(whole: bool) -> DataFrame:
         return (spark.read.schema(schema)
@@ -79,11 +90,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
                 .csv(path))
 
-    whole = files_to_read_whole(spark, path) if multi_line else []
-    if not whole:
+    if not multi_line:
         return read(False)
-    is_whole = F.col("_metadata.file_path").isin(whole)
-    return read(True).where(is_whole).union(read(False).where(~is_whole))
+    size = read_partition_bytes(spark)
+    whole = files_to_read_whole(spark, path, larger_than=size)
+    in_parts = (F.col("_metadata.file_size") > size) & ~F.col("_metadata.file_path").isin(whole)
+    return read(True).where(~in_parts).union(read(False).where(in_parts))
 
 
 def split_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",

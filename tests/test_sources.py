@@ -221,3 +221,31 @@ def test_only_csv_files_with_line_breaks_in_cells_are_read_whole(spark, scratch)
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted(map(tuple, rows), key=str) == sorted(
         [(i, f'a "b", {i}') for i in range(2000)] + [(1, "two\nlines"), (None, " y "), (7, "w"), (8, None), (5, "a\rb")], key=str)
+
+
+def test_csv_files_that_fit_in_one_partition_are_read_once(spark, scratch):
+    # Rows made up for the test, some with a line break in a cell.
+    rows = {"small": [(1, "a\nb"), (2, None)], "long": [(i, f"row {i}") for i in range(100, 400)],
+            "long_broken": [(i, f"row\n{i}") for i in range(400, 700)]}
+
+    def read(name, partition, group):
+        size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", partition)
+        spark.sparkContext.setJobGroup(group, "CSV files")
+        try:
+            found = read_csv_typed(spark, f"{scratch}/{name}", "id int, name string", multi_line=True)
+            status = spark.sparkContext.statusTracker()
+            stages = [s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+            tasks = sum(status.getStageInfo(s).numTasks for s in stages if status.getStageInfo(s))
+            return sorted(map(tuple, found.collect())), tasks
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+    for name, cells in rows.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write("id,name\n" + "".join(f'{i},"{text}"\n' if text else f"{i},\n" for i, text in cells))
+    want = sorted(row for cells in rows.values() for row in cells)
+    assert read("*.csv", "128MB", "fit") == (want, 0)
+    found, tasks = read("*.csv", "1k", "do not fit")
+    assert found == want and tasks > 0
