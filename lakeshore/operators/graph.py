station_three_cycles: collapse parallel trips once for ranks, cycles and loops

Symptom: The shuffled trips were read three times, and parallel trips were collapsed each time.
Evidence: On 2.2 million trips, the plan read the same 39 MB of shuffled trips for the ranks, the cycles and the self-loops.
Fix: The collapsed station pairs are checkpointed, as other graph jobs do, and all three start from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1016 -> 760 s, shuffle 3.20 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 442 -> 344 MB; at 6 GB of input CPU 4118 -> 3235 s, shuffle 19.63 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 65 -> 39 s, peak JVM execution memory of a task 713 -> 617 MB; with hot keys, at 1 GB of input CPU 666 -> 540 s, shuffle 2.07 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 478 -> 253 MB.

@@ -162,7 +162,8 @@ def three_cycles(edges: DataFrame) -> DataFrame:
     examined per vertex are bounded by its higher-ranked neighbours; the
     rotations are added afterwards.
     """
-    pairs = weighted_pairs(edges)
+    # Ranks, cycles and self-loops all start from these pairs, so the edges are collapsed only once.
+    pairs = _freeze(weighted_pairs(edges))
     loops = pairs.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("x"), F.col("w").alias("wl"))
     proper = pairs.filter(F.col("src") != F.col("dst"))
 

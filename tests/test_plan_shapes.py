@@ -53,3 +53,8 @@ def test_cycles_and_triangles_do_not_shuffle_every_pair_of_edges_at_a_station(sp
     for found in (graph.three_cycles(edges), graph.triangle_count(vertices, edges)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"Exchange hashpartitioning\((b#\d+L, c|v#\d+L, w)#", plan)
+
+
+def test_cycles_read_the_edges_only_once(spark, data_root):
+    plan = stations.three_cycles(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
